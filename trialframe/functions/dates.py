@@ -33,3 +33,11 @@ def parse_iso_date(c: Column | str) -> Column:
 def days_to_timestamp(days: Column | str) -> Column:
     """Fractional days since 1970-01-01 to a UTC timestamp, rounded to the second."""
     return F.timestamp_seconds(F.round(_col(days) * F.lit(86400.0)).cast("long"))
+
+
+def iso_date_sql(column: str) -> str:
+    """The same rule as :func:`parse_iso_date`, as a DuckDB SQL expression."""
+    return (
+        f"CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T.*)?', 's') "
+        f"THEN try_cast(substr({column}, 1, 10) AS DATE) END"
+    )

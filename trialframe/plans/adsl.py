@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.functions.codes import bin_values, map_codes, map_codes_default, yn_flag
-from trialframe.functions.dates import parse_iso_date
+from trialframe.functions.dates import iso_date_sql, parse_iso_date
 from trialframe.operators.columns import conditional_assign, rename_and_fill, rename_vars, select_vars
 from trialframe.operators.joins import merge_left
 from trialframe.operators.names import qcol
@@ -303,3 +303,123 @@ def population_flags_job(spark: SparkSession, folder: str) -> DataFrame:
     study = StudyFolder(spark, folder)
     subjects = supp_merge(study.table("dm").select(KEY), study.optional("suppdm"), "DM")
     return population_flags(subjects).select(KEY, *DEFAULT.flag_names.values())
+
+
+# --- reference SQL (DuckDB, over views named after the study tables) --------
+
+def age_group_sql(closed: str = "right") -> str:
+    op = "<=" if closed == "right" else "<"
+    return (
+        "CASE WHEN AGE IS NULL OR isnan(AGE) OR AGE < 0 THEN NULL "
+        f"WHEN AGE {op} 65 THEN '<65' WHEN AGE {op} 75 THEN '65-74' ELSE '75+' END"
+    )
+
+
+def arm_code_sql(column: str) -> str:
+    return (
+        f"CAST(CASE {column} WHEN 'Xanomeline High Dose' THEN 1 WHEN 'Xanomeline Low Dose' THEN 2 "
+        f"WHEN 'Placebo' THEN 3 WHEN 'Screen Failure' THEN 99 END AS INTEGER)"
+    )
+
+
+def subject_qualifiers_sql(names) -> str:
+    cols = ", ".join(f"arg_min(QVAL, _row_id) FILTER (WHERE QNAM = '{n}') AS {n}" for n in names)
+    return (
+        f"SELECT USUBJID, {cols} FROM suppdm WHERE RDOMAIN = 'DM' AND USUBJID IS NOT NULL "
+        "AND QNAM IS NOT NULL AND QVAL IS NOT NULL GROUP BY USUBJID"
+    )
+
+
+EXPOSURE_DATES_SQL = (
+    f"SELECT USUBJID, min({iso_date_sql('EXSTDTC')}) AS first_start, max({iso_date_sql('EXENDTC')}) AS last_end "
+    "FROM ex WHERE USUBJID IS NOT NULL GROUP BY USUBJID"
+)
+
+DISPOSITION_STATUS_SQL = (
+    f"SELECT _row_id, USUBJID, {iso_date_sql('DSSTDTC')} AS EOSDT, "
+    "CASE DSDECOD WHEN 'COMPLETED' THEN 'COMPLETED' WHEN 'ONGOING' THEN 'ONGOING' "
+    "WHEN 'SCREEN FAILURE' THEN 'NOT STARTED' ELSE 'DISCONTINUED' END AS EOSSTT, "
+    "CASE WHEN DSDECOD IN ('COMPLETED', 'ONGOING', 'SCREEN FAILURE') THEN '' ELSE DSDECOD END AS DCSREAS "
+    "FROM ds WHERE DSCAT = 'DISPOSITION EVENT'"
+)
+
+LATEST_DISPOSITION_SQL = (
+    "SELECT USUBJID, EOSSTT, EOSDT, DCSREAS FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY USUBJID ORDER BY EOSDT DESC NULLS LAST, _row_id) AS rn "
+    f"FROM ({DISPOSITION_STATUS_SQL}) WHERE USUBJID IS NOT NULL) WHERE rn = 1"
+)
+
+FLAG_QUALIFIERS = ["SAFETY", "ITT", "EFFICACY", "COMPLT8", "COMPLT16", "COMPLT24"]
+FLAG_TARGETS = ["SAFFL", "ITTFL", "EFFFL", "COMPFL8", "COMPFL16", "COMPFL24"]
+
+TREATMENT_DATES_SQL = (
+    f"WITH e AS ({EXPOSURE_DATES_SQL}) SELECT dm.USUBJID, e.first_start AS TRTSDT, e.last_end AS TRTEDT "
+    "FROM dm LEFT JOIN e ON dm.USUBJID = e.USUBJID"
+)
+
+END_OF_STUDY_SQL = (
+    f"WITH l AS ({LATEST_DISPOSITION_SQL}) SELECT dm.USUBJID, coalesce(l.EOSSTT, 'ONGOING') AS EOSSTT, "
+    "l.EOSDT, l.DCSREAS FROM dm LEFT JOIN l ON dm.USUBJID = l.USUBJID"
+)
+
+
+def _end_of_treatment_sql(require_reason: bool) -> str:
+    reason = "e.DCSREAS IS NOT NULL AND e.DCSREAS <> ''" if require_reason else "e.DCSREAS IS NOT NULL"
+    status = f"CASE WHEN q.COMPLT24 = 'Y' THEN 'COMPLETED' WHEN {reason} THEN 'DISCONTINUED' ELSE 'ONGOING' END"
+    return (
+        f"WITH l AS ({LATEST_DISPOSITION_SQL}), q AS ({subject_qualifiers_sql(['COMPLT24'])}), "
+        "e AS (SELECT dm.USUBJID, l.DCSREAS FROM dm LEFT JOIN l ON dm.USUBJID = l.USUBJID) "
+        f"SELECT e.USUBJID, {status} AS EOTSTT, "
+        f"CASE WHEN {status} = 'DISCONTINUED' THEN e.DCSREAS ELSE '' END AS DCTREAS "
+        "FROM e LEFT JOIN q ON e.USUBJID = q.USUBJID"
+    )
+
+
+END_OF_TREATMENT_SQL = _end_of_treatment_sql(False)
+END_OF_TREATMENT_WITH_REASON_SQL = _end_of_treatment_sql(True)
+
+TREATMENT_ARMS_SQL = (
+    f"SELECT USUBJID, ARM AS TRT01P, {arm_code_sql('ARM')} AS TRT01PN, "
+    f"ACTARM AS TRT01A, {arm_code_sql('ACTARM')} AS TRT01AN FROM dm"
+)
+
+AGE_GROUP_SQL = f"SELECT USUBJID, AGE, {age_group_sql('right')} AS AGEGRP1 FROM dm"
+AGE_GROUP_LEFT_CLOSED_SQL = f"SELECT USUBJID, AGE, {age_group_sql('left')} AS AGEGRP1 FROM dm"
+
+FULL_ANALYSIS_FLAG_SQL = (
+    f"WITH t AS ({TREATMENT_DATES_SQL}) SELECT USUBJID, CASE WHEN TRTSDT IS NOT NULL THEN 'Y' ELSE 'N' END AS FASFL FROM t"
+)
+
+POPULATION_FLAGS_SQL = (
+    f"WITH q AS ({subject_qualifiers_sql(FLAG_QUALIFIERS)}) SELECT dm.USUBJID, "
+    + ", ".join(f"coalesce(q.{s}, 'N') AS {t}" for s, t in zip(FLAG_QUALIFIERS, FLAG_TARGETS))
+    + " FROM dm LEFT JOIN q ON dm.USUBJID = q.USUBJID"
+)
+
+ADSL_SQL = (
+    f"WITH e AS ({EXPOSURE_DATES_SQL}), l AS ({LATEST_DISPOSITION_SQL}), "
+    f"q AS ({subject_qualifiers_sql(FLAG_QUALIFIERS)}), "
+    "b AS (SELECT dm.*, e.first_start AS TRTSDT, e.last_end AS TRTEDT, coalesce(l.EOSSTT, 'ONGOING') AS EOSSTT, "
+    "l.EOSDT, l.DCSREAS, " + ", ".join(f"q.{s} AS Q_{s}" for s in FLAG_QUALIFIERS) + " "
+    "FROM dm LEFT JOIN e ON dm.USUBJID = e.USUBJID LEFT JOIN l ON dm.USUBJID = l.USUBJID "
+    "LEFT JOIN q ON dm.USUBJID = q.USUBJID), "
+    "d AS (SELECT *, CASE WHEN Q_COMPLT24 = 'Y' THEN 'COMPLETED' WHEN DCSREAS IS NOT NULL THEN 'DISCONTINUED' "
+    "ELSE 'ONGOING' END AS EOTSTT FROM b) "
+    f"SELECT STUDYID, USUBJID, SUBJID, AGE, AGEU, {age_group_sql('right')} AS AGEGRP1, SEX, RACE, TRTSDT, TRTEDT, "
+    f"ARM AS TRT01P, {arm_code_sql('ARM')} AS TRT01PN, ACTARM AS TRT01A, {arm_code_sql('ACTARM')} AS TRT01AN, "
+    "CASE WHEN TRTSDT IS NOT NULL THEN 'Y' ELSE 'N' END AS FASFL, "
+    + ", ".join(f"coalesce(Q_{s}, 'N') AS {t}" for s, t in zip(FLAG_QUALIFIERS, FLAG_TARGETS))
+    + ", EOSSTT, EOSDT, DCSREAS, EOTSTT, CASE WHEN EOTSTT = 'DISCONTINUED' THEN DCSREAS ELSE '' END AS DCTREAS FROM d"
+)
+
+ADSL_BASIC_SQL = (
+    f"WITH e AS ({EXPOSURE_DATES_SQL}) SELECT STUDYID, dm.USUBJID, SUBJID, AGEU, AGE, "
+    f"{age_group_sql('right')} AS AGEGRP1, SEX, RACE, e.first_start AS TRTSDT, e.last_end AS TRTEDT, "
+    "ARM AS TRT01P, ACTARM AS TRT01A, CASE WHEN e.first_start IS NOT NULL THEN 'Y' ELSE 'N' END AS FASFL "
+    "FROM dm LEFT JOIN e ON dm.USUBJID = e.USUBJID"
+)
+
+ADSL_MINIMAL_SQL = (
+    f"WITH e AS ({EXPOSURE_DATES_SQL}) SELECT STUDYID, dm.USUBJID, SUBJID, AGEU, AGE, SEX, RACE, "
+    "e.first_start AS TRTSDT, e.last_end AS TRTEDT FROM dm LEFT JOIN e ON dm.USUBJID = e.USUBJID"
+)

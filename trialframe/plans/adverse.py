@@ -170,3 +170,76 @@ def count_distinct_approx_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def head_job(spark: SparkSession, folder: str) -> DataFrame:
     return head(StudyFolder(spark, folder).table("ae"), 5, "_row_id")
+
+
+# --- reference SQL (DuckDB, over views named after the study tables) --------
+
+AE_COLUMNS = [
+    "USUBJID", "AESEQ", "AETERM", "AEDECOD", "AEBODSYS", "AESEV", "AESER", "AEREL",
+    "AEOUT", "AESTDTC", "AEENDTC", "AESTDY", "_row_id", "_extracted_at",
+]
+DM_OTHER_COLUMNS = [
+    "SUBJID", "RFSTDTC", "RFENDTC", "SITEID", "AGE", "AGEU", "SEX", "RACE", "ETHNIC",
+    "ARMCD", "ARM", "ACTARMCD", "ACTARM", "COUNTRY", "DMDTC",
+]
+
+AE_LISTING_SQL = (
+    "SELECT ae.STUDYID AS STUDYID_x, ae.DOMAIN AS DOMAIN_x, "
+    + ", ".join(f"ae.{c}" for c in AE_COLUMNS)
+    + ", dm.STUDYID AS STUDYID_y, dm.DOMAIN AS DOMAIN_y, "
+    + ", ".join(f"dm.{c}" for c in DM_OTHER_COLUMNS)
+    + " FROM ae LEFT JOIN dm ON ae.USUBJID = dm.USUBJID"
+)
+
+_LISTING = "SELECT ae.USUBJID, ae.AEDECOD, ae.AESEV, ae._row_id, dm.ACTARM FROM ae LEFT JOIN dm ON ae.USUBJID = dm.USUBJID"
+
+AE_SEVERITY_SQL = (
+    f"SELECT AESEV, count(*) AS count FROM ({_LISTING}) WHERE AESEV IS NOT NULL GROUP BY AESEV"
+)
+
+AE_SEVERITY_FREQUENCY_SQL = (
+    f"SELECT AESEV AS Severity, count(*) AS Count FROM ({_LISTING}) WHERE AESEV IS NOT NULL "
+    "GROUP BY AESEV ORDER BY Severity"
+)
+
+AE_SEVERITY_SUBJECTS_SQL = (
+    "SELECT AESEV, count(DISTINCT USUBJID) AS n_subjects FROM ae WHERE AESEV IS NOT NULL GROUP BY AESEV"
+)
+
+_TOP_TERMS = (
+    f"SELECT AEDECOD FROM ({_LISTING}) WHERE AEDECOD IS NOT NULL GROUP BY AEDECOD "
+    "ORDER BY count(*) DESC, AEDECOD LIMIT 5"
+)
+
+TOP_AE_BY_ARM_SQL = (
+    f"SELECT AEDECOD, ACTARM, count(*) AS count FROM ({_LISTING}) "
+    f"WHERE AEDECOD IN ({_TOP_TERMS}) AND ACTARM IS NOT NULL GROUP BY AEDECOD, ACTARM"
+)
+
+TOP_AE_ROWS_SQL = (
+    f"SELECT USUBJID, AEDECOD, AESEV, ACTARM, _row_id FROM ({_LISTING}) WHERE AEDECOD IN ({_TOP_TERMS})"
+)
+
+TOP_AE_BY_ARM_SUBJECTS_SQL = (
+    "WITH t AS (SELECT AEDECOD FROM ae WHERE AEDECOD IS NOT NULL AND USUBJID IS NOT NULL GROUP BY AEDECOD "
+    "ORDER BY count(DISTINCT USUBJID) DESC, AEDECOD LIMIT 5) "
+    "SELECT ae.AEDECOD, dm.ACTARM, count(DISTINCT ae.USUBJID) AS n_subjects FROM ae JOIN dm "
+    "ON ae.USUBJID = dm.USUBJID WHERE ae.AEDECOD IN (SELECT AEDECOD FROM t) AND dm.ACTARM IS NOT NULL "
+    "GROUP BY ae.AEDECOD, dm.ACTARM"
+)
+
+TWO_WAY_COUNTS_SQL = (
+    f"SELECT AESEV, ACTARM, count(*) AS count FROM ({_LISTING}) "
+    "WHERE AESEV IS NOT NULL AND ACTARM IS NOT NULL GROUP BY AESEV, ACTARM"
+)
+
+TOP_K_VALUES_SQL = (
+    "SELECT AEDECOD, count(*) AS count, CAST(row_number() OVER (ORDER BY count(*) DESC, AEDECOD) AS INTEGER) AS rank "
+    "FROM ae WHERE AEDECOD IS NOT NULL GROUP BY AEDECOD ORDER BY count(*) DESC, AEDECOD LIMIT 5"
+)
+
+COUNT_DISTINCT_SQL = "SELECT count(DISTINCT USUBJID) AS n_subjects FROM ae"
+
+HEAD_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY _row_id) AS INTEGER) AS position, * FROM ae ORDER BY _row_id LIMIT 5"
+)

@@ -56,3 +56,19 @@ def study_export_job(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# --- reference SQL (DuckDB, over views named after the study tables) --------
+
+DM_COLUMNS = [
+    "STUDYID", "DOMAIN", "USUBJID", "SUBJID", "RFSTDTC", "RFENDTC", "SITEID", "AGE", "AGEU", "SEX",
+    "RACE", "ETHNIC", "ARMCD", "ARM", "ACTARMCD", "ACTARM", "COUNTRY", "DMDTC",
+]
+
+CSV_SINK_SQL = "SELECT " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), '') AS {c}" for c in DM_COLUMNS) + " FROM dm"
+
+STUDY_EXPORT_SQL = (
+    "SELECT 'adsl' AS name, count(*) AS n_rows FROM dm UNION ALL "
+    "SELECT 'ds' AS name, count(*) AS n_rows FROM ds UNION ALL "
+    "SELECT 'dm' AS name, count(*) AS n_rows FROM dm"
+)

@@ -16,6 +16,7 @@ from trialframe.operators.supp import (
     supp_merge_record,
     supp_merge_subject,
 )
+from trialframe.plans.adsl import FLAG_QUALIFIERS, FLAG_TARGETS, subject_qualifiers_sql
 from trialframe.sources.paths import new_run_dir
 from trialframe.sources.study import StudyFolder, load_domains
 
@@ -106,3 +107,53 @@ def load_domains_job(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# --- reference SQL (DuckDB, over views named after the study tables) --------
+
+DM_QUALIFIERS = ["COMPLT16", "COMPLT24", "COMPLT8", "EFFICACY", "ITT", "RACEOTH", "SAFETY"]
+
+PIVOT_FIRST_SQL = subject_qualifiers_sql(DM_QUALIFIERS)
+
+SUPP_MERGE_SUBJECT_SQL = (
+    f"WITH q AS ({PIVOT_FIRST_SQL}) SELECT dm.*, "
+    + ", ".join(f"q.{n}" for n in DM_QUALIFIERS)
+    + " FROM dm LEFT JOIN q ON dm.USUBJID = q.USUBJID"
+)
+
+
+def _record_merge_sql(parent: str, supp: str, domain: str, key: str, names) -> str:
+    pivots = ", ".join(f"arg_min(QVAL, _row_id) FILTER (WHERE QNAM = '{n}') AS {n}" for n in names)
+    return (
+        f"WITH r AS (SELECT USUBJID, CAST(trim(IDVARVAL) AS DOUBLE) AS {key}, QNAM, QVAL, _row_id FROM {supp} "
+        f"WHERE RDOMAIN = '{domain}' AND IDVAR = '{key}'), "
+        f"q AS (SELECT USUBJID, {key}, {pivots} FROM r WHERE USUBJID IS NOT NULL AND {key} IS NOT NULL "
+        f"AND QNAM IS NOT NULL AND QVAL IS NOT NULL GROUP BY USUBJID, {key}) "
+        f"SELECT {parent}.*, " + ", ".join(f"q.{n}" for n in names)
+        + f" FROM {parent} LEFT JOIN q ON {parent}.USUBJID = q.USUBJID AND {parent}.{key} = q.{key}"
+    )
+
+
+SUPP_MERGE_RECORD_SQL = _record_merge_sql("ds", "suppds", "DS", "DSSEQ", ["DSCMNT", "ENTCRIT"])
+SUPP_MERGE_SQL = _record_merge_sql("ae", "suppae", "AE", "AESEQ", ["AESOSP", "AETRTEM"])
+
+CAST_LIKE_SQL = "SELECT _row_id, IDVARVAL, CAST(trim(IDVARVAL) AS DOUBLE) AS DSSEQ FROM suppds WHERE IDVAR = 'DSSEQ'"
+
+# White space removed by a strip: Unicode white space and U+001C..U+001F.
+_BLANK_RE = (
+    r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*"
+)
+
+MISSING_PREDICATES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", RDOMAIN, count(*) AS n_rows, count(*) FILTER (WHERE IDVAR IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE IDVAR IS NOT NULL AND regexp_full_match(IDVAR, '{_BLANK_RE}')) AS n_blank, "
+    f"count(*) FILTER (WHERE IDVAR IS NULL OR regexp_full_match(IDVAR, '{_BLANK_RE}')) = count(*) AS all_blank "
+    f"FROM {t} GROUP BY RDOMAIN"
+    for t in QUALIFIER_TABLES
+)
+
+RENAME_AND_FILL_SQL = (
+    f"WITH q AS ({PIVOT_FIRST_SQL}) SELECT dm.USUBJID, "
+    + ", ".join(f"coalesce(q.{s}, 'N') AS {t}" for s, t in zip(FLAG_QUALIFIERS, FLAG_TARGETS))
+    + ", q.RACEOTH FROM dm LEFT JOIN q ON dm.USUBJID = q.USUBJID"
+)

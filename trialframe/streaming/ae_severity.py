@@ -15,6 +15,7 @@ batch recomputes the same counts from the same state).
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +60,15 @@ def start_severity_counts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the counting query over the event files at ``events_path``."""
-    schema = spark.read.parquet(events_path).schema
-    events = spark.readStream.schema(schema).parquet(events_path)
+    batch = spark.read.parquet(events_path)
+    reader = spark.readStream.schema(batch.schema)
+    inputs = batch.inputFiles()
+    if len(inputs) == 1 and inputs[0].rstrip("/").endswith("/" + posixpath.basename(events_path.rstrip("/"))):
+        # A single-file table: stream its folder, restricted to that file name.
+        folder, name = posixpath.split(events_path.rstrip("/"))
+        events = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        events = reader.parquet(events_path)
     writer = (
         severity_stream(events, dm)
         .writeStream.outputMode("complete")
@@ -90,3 +98,11 @@ def ae_severity_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     if query.exception() is not None:
         raise query.exception()
     return current_counts(spark, f"{run}/counts")
+
+
+# --- reference SQL (DuckDB): once every event has arrived -------------------
+
+AE_SEVERITY_STREAM_SQL = (
+    "SELECT ae.AESEV, count(*) AS count FROM ae LEFT JOIN dm ON ae.USUBJID = dm.USUBJID "
+    "WHERE ae.AESEV IS NOT NULL GROUP BY ae.AESEV"
+)
