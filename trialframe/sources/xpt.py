@@ -182,30 +182,39 @@ def with_layout(files: DataFrame, content: str = "content") -> DataFrame:
     ``width``, ``data_start`` and ``n_obs``.  Trailing rows made only of the
     blank padding of the last record are not observations.
     """
-    c = F.col(content)
-    return files.withColumn("xpt", let(_header(c), lambda h: _layout(c, h)))
+    layout = let(F.col(content), lambda c: let(_header(c), lambda h: _layout(c, h)))
+    return files.withColumn("xpt", layout)
 
 
-def _value_bytes(content: Column, obs: Column, var: Column, layout: Column | None = None) -> Column:
-    L = F.col("xpt") if layout is None else layout
-    start = L["data_start"] + obs * L["width"] + var["position"]
-    return _bytes(content, start, var["length"])
+def text_is_valid(content: str = "content") -> Column:
+    """True when every character value of the file is valid UTF-8 (needs ``xpt``).
 
+    One pass over all (observation, text variable) pairs of the file, with
+    the offsets and the file bytes bound once per file: reading a binary
+    column from a row copies it, so lambdas never read ``content`` directly.
+    """
 
-def text_is_valid(content: str = "content") -> Column:
-    """True when every character value of the file is valid UTF-8 (needs ``xpt``)."""
-    c = F.col(content)
-
-    def check(L: Column) -> Column:
-        text_vars = F.filter(L["vars"], lambda v: v["type"] == CHARACTER)
-        return F.forall(
-            _indices(L["n_obs"]),
-            lambda k: F.forall(
-                text_vars, lambda v: F.is_valid_utf8(_value_bytes(c, k, v, L).cast("string"))
-            ),
-        )
+    def check(c: Column, L: Column) -> Column:
+        n_text = F.size(L["text"])
+
+        def valid(i: Column) -> Column:
+            v = L["text"][i % n_text]
+            start = L["start"] + F.floor(i / n_text).cast("int") * L["width"] + v["position"]
+            return F.is_valid_utf8(_bytes(c, start, v["length"]).cast("string"))
 
-    return let(F.col("xpt"), check)
+        return F.forall(_indices(L["n"] * n_text), valid)
+
+    text_vars = F.transform(
+        F.filter(F.col("xpt.vars"), lambda v: v["type"] == CHARACTER),
+        lambda v: F.struct(v["position"].alias("position"), v["length"].alias("length")),
+    )
+    compact = F.struct(
+        F.col("xpt.data_start").alias("start"),
+        F.col("xpt.width").alias("width"),
+        F.coalesce(F.col("xpt.n_obs"), F.lit(0)).alias("n"),
+        text_vars.alias("text"),
+    )
+    return let(F.col(content), lambda c: let(compact, lambda L: check(c, L)))
 
 
 def signature(variables: Sequence[tuple[str, str]]) -> str:
@@ -227,17 +236,16 @@ def _var(name: str) -> Column:
     return F.get(F.filter(F.col("xpt.vars"), lambda v: v["name"] == F.lit(name)), 0)
 
 
-def decode_value(content: Column, obs: Column, var: Column, kind: str, text: str) -> Column:
-    """One value of observation ``obs`` for the NAMESTR struct ``var``."""
-    raw = _value_bytes(content, obs, var)
+def decode_value(raw: Column, var_type: Column, kind: str, text: str) -> Column:
+    """One stored value ``raw`` of a variable of NAMESTR type ``var_type``."""
     if kind == "num":
-        return F.when(var["type"] == NUMERIC, ibm_to_double(raw))
+        return F.when(var_type == NUMERIC, ibm_to_double(raw))
     if text == "bytes":
-        return F.when(var["type"] == CHARACTER, rtrim_blank_bytes(raw))
+        return F.when(var_type == CHARACTER, rtrim_blank_bytes(raw))
     as_text = F.rtrim(raw.cast("string"))
     if kind == "any":
-        return F.when(var["type"] == CHARACTER, as_text).otherwise(ibm_to_double(raw).cast("string"))
-    return F.when(var["type"] == CHARACTER, as_text)
+        return F.when(var_type == CHARACTER, as_text).otherwise(ibm_to_double(raw).cast("string"))
+    return F.when(var_type == CHARACTER, as_text)
 
 
 def observations(
@@ -254,15 +262,25 @@ def observations(
     ``'any'`` (text, numbers rendered).  ``text='utf-8'`` returns trimmed
     strings; ``text='bytes'`` returns trimmed raw bytes.  A variable the file
     lacks is null.
+
+    Offsets, lengths and types are resolved once per file into plain
+    columns; after the ``explode`` each value is a fixed-offset cut of
+    ``content`` computed in generated code, so the file bytes are read in
+    place rather than copied per observation.
     """
-    c = F.col(content)
-    exploded = files.select(
-        F.col(file_col).alias("file_name"), c.alias("_content"), "xpt",
-        F.explode(_indices(F.col("xpt.n_obs"))).alias("obs"),
-    )
+    per_file = [F.col(file_col).alias("file_name"), F.col(content).alias("_content"),
+                F.col("xpt.data_start").alias("_start"), F.col("xpt.width").alias("_width"),
+                F.col("xpt.n_obs").alias("_n")]
+    for i, (name, _) in enumerate(variables):
+        v = _var(name)
+        per_file += [v["position"].alias(f"_p{i}"), v["length"].alias(f"_l{i}"), v["type"].alias(f"_t{i}")]
+    resolved = files.select(*per_file)
+    exploded = resolved.select("*", F.explode(_indices(F.col("_n"))).alias("obs"))
+    base = F.col("_start") + F.col("obs") * F.col("_width")
     cols = [F.col("file_name"), F.col("obs").cast("long").alias("obs")]
-    for name, kind in variables:
-        cols.append(decode_value(F.col("_content"), F.col("obs"), _var(name), kind, text).alias(name))
+    for i, (name, kind) in enumerate(variables):
+        raw = _bytes(F.col("_content"), base + F.col(f"_p{i}"), F.col(f"_l{i}"))
+        cols.append(decode_value(raw, F.col(f"_t{i}"), kind, text).alias(name))
     return exploded.select(*cols)
 
 
