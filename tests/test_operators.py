@@ -128,3 +128,34 @@ def test_count_distinct_exact_and_approx(spark):
     assert count_distinct(df, "k").first()[0] == 1234
     approx = count_distinct(df, "k", approx=True).first()[0]
     assert abs(approx - 1234) <= 0.02 * 1234
+
+
+def test_filter_equals_is_exact(spark):
+    from trialframe.operators.columns import filter_equals
+
+    df = spark.createDataFrame([("DISPOSITION EVENT",), ("disposition event",), ("DISPOSITION EVENT ",), (None,)], "c string")
+    assert filter_equals(df, "c", "DISPOSITION EVENT").count() == 1
+
+
+def test_sort_desc_nulls_last_with_ties(spark):
+    from trialframe.operators.ranking import sort_desc
+
+    df = spark.createDataFrame([(None, 1), (2.0, 5), (3.0, 4), (2.0, 3)], "v double, _row_id long")
+    assert [r["_row_id"] for r in sort_desc(df, "v").collect()] == [4, 3, 5, 1]
+
+
+def test_group_min_max_skips_nulls(spark):
+    from trialframe.operators.profile import group_min_max
+
+    df = spark.createDataFrame([("a", 1, None), ("a", None, 7), ("b", None, None), (None, 0, 0)], "k string, x int, y int")
+    got = sorted(tuple(r) for r in group_min_max(df, "k", {"lo": "x"}, {"hi": "y"}).collect())
+    assert got == [("a", 1, 7), ("b", None, None)]
+
+
+def test_distinct_values_in_first_seen_order(spark):
+    from trialframe.operators.profile import distinct_values
+
+    df = spark.createDataFrame([("W", 5), ("A", 2), (None, 3), ("W", 1), ("", 9)], "RACE string, _row_id long")
+    got = [tuple(r) for r in distinct_values(df, "RACE", "_row_id").orderBy("first_seen").collect()]
+    assert got == [("W", 1), ("A", 2), (None, 3), ("", 4)]
+    assert distinct_values(df, "RACE").count() == 4

@@ -55,6 +55,14 @@ def rename_and_fill(df: DataFrame, mapping: Mapping[str, str], fill_value=None)
     return fill_missing(renamed, list(dict.fromkeys(mapping.values())), fill_value)
 
 
+def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose ``column`` equals ``value`` exactly (case and blanks count); null never matches.
+
+    A plain comparison with a literal, so Spark pushes it into the Parquet scan.
+    """
+    return df.where(qcol(column) == F.lit(value))
+
+
 def conditional_assign(mask: Column, source: Column | str, default="") -> Column:
     """A column that is ``source`` where ``mask`` holds and ``default`` elsewhere."""
     src = qcol(source) if isinstance(source, str) else source

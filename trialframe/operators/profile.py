@@ -41,10 +41,15 @@ def level_counts(df: DataFrame, column: str, levels: Sequence[str]) -> DataFrame
     return ranked.select(column, "count", "rank")
 
 
-def frequency_table(df: DataFrame, column: str, value_name: str, count_name: str = "Count") -> DataFrame:
-    """Counts of each non-null level, ordered by level (code point order)."""
+def frequency_table(
+    df: DataFrame, column: str, value_name: str, count_name: str = "Count", counts: DataFrame | None = None
+) -> DataFrame:
+    """Counts of each non-null level, ordered by level (code point order).
+
+    ``counts`` may supply precomputed ``column, count`` rows.
+    """
     return (
-        value_counts(df, column)
+        (value_counts(df, column) if counts is None else counts)
         .select(qcol(column).alias(value_name), F.col("count").alias(count_name))
         .orderBy(value_name)
     )
@@ -55,9 +60,36 @@ def two_way_counts(df: DataFrame, row: str, col: str) -> DataFrame:
     return df.where(qcol(row).isNotNull() & qcol(col).isNotNull()).groupBy(qcol(row), qcol(col)).count()
 
 
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of ``column``; null is a value of its own."""
-    return df.select(qcol(column)).distinct()
+def distinct_values(df: DataFrame, column: str, order_col: str | None = None) -> DataFrame:
+    """Distinct values of ``column``; null is a value of its own.
+
+    With ``order_col`` (such as ``_row_id``) the values also get ``first_seen``,
+    their position in order of first appearance.
+    """
+    if order_col is None:
+        return df.select(qcol(column)).distinct()
+    firsts = df.groupBy(qcol(column)).agg(F.min(qcol(order_col)).alias("_first"))
+    return number_rows(firsts, [F.asc("_first")], "first_seen").drop("_first")
+
+
+def group_min_max(
+    df: DataFrame,
+    keys: Sequence[str] | str,
+    minimums: Mapping[str, object] | None = None,
+    maximums: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Named minimums and maximums per key, skipping nulls; null keys are dropped.
+
+    ``minimums`` and ``maximums`` map output names to columns or expressions.
+    One hash aggregation with map-side partial results.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    rows = df
+    for k in keys:
+        rows = rows.where(qcol(k).isNotNull())
+    aggs = [F.min(qcol(c) if isinstance(c, str) else c).alias(n) for n, c in (minimums or {}).items()]
+    aggs += [F.max(qcol(c) if isinstance(c, str) else c).alias(n) for n, c in (maximums or {}).items()]
+    return rows.groupBy(*[qcol(k) for k in keys]).agg(*aggs)
 
 
 def count_distinct(df: DataFrame, column: str, approx: bool = False, rsd: float = 0.005) -> DataFrame:

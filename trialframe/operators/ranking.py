@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 from trialframe.operators.names import qcol
 
 
+def sort_desc(df: DataFrame, column: str, tie_col: str | None = "_row_id") -> DataFrame:
+    """Sort by ``column`` descending with nulls last, ties by ``tie_col`` ascending.
+
+    A total order is needed wherever the first row is taken; a global sort is
+    a range-partitioned shuffle, so prefer :func:`latest_per_key` for
+    per-key firsts.
+    """
+    order = [F.desc_nulls_last(qcol(column))]
+    if tie_col and tie_col in df.columns:
+        order.append(F.asc_nulls_last(qcol(tie_col)))
+    return df.orderBy(*order)
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str] | str,

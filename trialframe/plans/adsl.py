@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.functions.codes import bin_values, map_codes, map_codes_default, yn_flag
+from trialframe.functions.codes import bin_values, case_select, map_codes, map_codes_default, yn_flag
 from trialframe.functions.dates import iso_date_sql, parse_iso_date
-from trialframe.operators.columns import conditional_assign, rename_and_fill, rename_vars, select_vars
+from trialframe.operators.columns import conditional_assign, filter_equals, rename_and_fill, rename_vars, select_vars
 from trialframe.operators.joins import merge_left
 from trialframe.operators.names import qcol
-from trialframe.operators.profile import assert_unique_key
+from trialframe.operators.profile import assert_unique_key, group_min_max
 from trialframe.operators.ranking import latest_per_key
 from trialframe.operators.supp import supp_merge
 from trialframe.plans.settings import StudySettings
@@ -48,13 +48,11 @@ def exposure_dates(ex: DataFrame) -> DataFrame:
     Unparseable dates are skipped; a null subject is dropped.  A grouped
     aggregate, so map tasks combine their rows before the shuffle.
     """
-    return (
-        ex.where(qcol(KEY).isNotNull())
-        .groupBy(qcol(KEY))
-        .agg(
-            F.min(parse_iso_date("EXSTDTC")).alias("first_start"),
-            F.max(parse_iso_date("EXENDTC")).alias("last_end"),
-        )
+    return group_min_max(
+        ex,
+        KEY,
+        minimums={"first_start": parse_iso_date("EXSTDTC")},
+        maximums={"last_end": parse_iso_date("EXENDTC")},
     )
 
 
@@ -75,7 +73,7 @@ def disposition_status(ds: DataFrame, settings: StudySettings = DEFAULT) -> Data
     """
     status = map_codes_default("DSDECOD", settings.disposition_status, settings.discontinued)
     return (
-        ds.where(qcol("DSCAT") == F.lit(settings.disposition_category))
+        filter_equals(ds, "DSCAT", settings.disposition_category)
         .withColumn("EOSDT", parse_iso_date("DSSTDTC"))
         .withColumn("EOSSTT", status)
         .withColumn(
@@ -121,10 +119,9 @@ def end_of_treatment(df: DataFrame, settings: StudySettings = DEFAULT, require_r
     completer = qcol(settings.completer_qualifier) if settings.completer_qualifier in df.columns else F.lit(None)
     reason = F.col("DCSREAS")
     has_reason = reason.isNotNull() & (reason != F.lit("")) if require else reason.isNotNull()
-    status = (
-        F.when(completer == F.lit("Y"), F.lit(settings.completed))
-        .when(has_reason, F.lit(settings.discontinued))
-        .otherwise(F.lit(settings.ongoing))
+    status = case_select(
+        [(completer == F.lit("Y"), settings.completed), (has_reason, settings.discontinued)],
+        settings.ongoing,
     )
     return df.withColumn("EOTSTT", status).withColumn(
         "DCTREAS",

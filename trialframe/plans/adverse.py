@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trialframe.operators.joins import filter_in_set, merge_left
 from trialframe.operators.names import qcol
-from trialframe.operators.profile import count_distinct
+from trialframe.operators.profile import count_distinct, frequency_table
 from trialframe.operators.ranking import head, top_k_values
 from trialframe.sources.study import StudyFolder
 
@@ -131,7 +131,7 @@ def ae_severity_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ae_severity_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
     counts = ae_severity(*_ae_dm(spark, folder))
-    return counts.select(F.col("AESEV").alias("Severity"), F.col("count").alias("Count")).orderBy("Severity")
+    return frequency_table(counts, "AESEV", "Severity", "Count", counts=counts)
 
 
 def ae_severity_subjects_job(spark: SparkSession, folder: str) -> DataFrame:
