@@ -77,3 +77,13 @@ def test_missing_predicates_counts(spark):
     )
     got = sorted(tuple(r) for r in missing_predicates({"suppx": supp}).collect())
     assert got == [("suppx", "AE", 1, 0, 1, True), ("suppx", "DS", 3, 1, 1, False)]
+
+
+def test_blank_idvar_rows_can_merge_by_subject(spark):
+    supp = spark.createDataFrame(
+        [("DS", "S1", "DSSEQ", "2.0", "NOTE", "n1", 1), ("DS", "S1", " ", "", "SUBJ", "s", 2)], SUPP
+    )
+    out = supp_merge(ds_rows(spark), supp, "DS", blank_idvar="subject")
+    assert out.columns == ["USUBJID", "DSSEQ", "DSDECOD", "SUBJ", "NOTE"]
+    got = sorted((r["USUBJID"], r["DSSEQ"], r["SUBJ"], r["NOTE"]) for r in out.collect())
+    assert got == [("S1", 1.0, "s", None), ("S1", 2.0, "s", "n1"), ("S2", 2.0, None, None)]

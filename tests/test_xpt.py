@@ -100,3 +100,34 @@ def test_transfer_load_report_and_tables(spark, tmp_path):
     assert spark.read.parquet(f"{out}/ae").count() == 3
     rejected = spark.read.parquet(f"{out}/rejected_files").collect()
     assert [r["file_name"] for r in rejected] == ["cut.xpt"] and rejected[0]["reason"] == xpt.REASON_ALIGNMENT
+
+
+def test_matches_pandas_transport_reader(spark, data_dir):
+    import io
+    import math
+
+    import pandas as pd
+
+    path = os.path.join(data_dir, "sf0.001", "xport_files.parquet")
+    df = spark.read.parquet(path)
+    for variables in (AE_VARIABLES, DM_VARIABLES):
+        names = [n for n, _ in variables]
+        scanned = {}
+        for r in xpt.scan(df, variables).collect():
+            scanned.setdefault(r["file_name"], []).append((r["obs"], tuple(r[n] for n in names)))
+        assert scanned
+        for rec in pq.read_table(path).to_pylist():
+            if rec["file_name"] not in scanned:
+                continue
+            frame = pd.read_sas(io.BytesIO(rec["content"]), format="xport", encoding="utf-8")
+            expected = []
+            for row in frame[names].itertuples(index=False):
+                values = []
+                for v in row:
+                    if isinstance(v, float):
+                        # pandas turns a stored zero into a tiny number and a missing value into NaN
+                        v = None if math.isnan(v) else (0.0 if abs(v) < 1e-70 else v)
+                    values.append(v)
+                expected.append(tuple(values))
+            got = [vals for _, vals in sorted(scanned[rec["file_name"]])]
+            assert got == expected, rec["file_name"]

@@ -34,6 +34,7 @@ class QualifierPlan:
     branch: str
     subject_names: tuple[str, ...] = ()
     record_groups: tuple[tuple[str, tuple[str, ...]], ...] = field(default_factory=tuple)
+    blank_names: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -80,9 +81,11 @@ def plan_qualifiers(supp: DataFrame | None, domain: str | None) -> QualifierPlan
         raise ValueError(f"more than {cap} distinct (IDVAR, QNAM) pairs for {domain}")
     if not pairs:
         return QualifierPlan("none")
+    blank_names = tuple(
+        sorted({p["qnam"] for p in pairs if p["blank"] and p["qnam"] is not None and p["n_subject_values"] > 0})
+    )
     if all(p["blank"] for p in pairs):
-        names = sorted({p["qnam"] for p in pairs if p["qnam"] is not None and p["n_subject_values"] > 0})
-        return QualifierPlan("subject", tuple(names))
+        return QualifierPlan("subject", blank_names)
     first_seen: dict[str, object] = {}
     names_by_idvar: dict[str, set[str]] = {}
     for p in pairs:
@@ -97,7 +100,7 @@ def plan_qualifiers(supp: DataFrame | None, domain: str | None) -> QualifierPlan
             names_by_idvar[iv].add(p["qnam"])
     ordered = sorted(first_seen, key=lambda v: (first_seen[v] is None, first_seen[v] or 0, v))
     groups = tuple((iv, tuple(sorted(names_by_idvar[iv]))) for iv in ordered)
-    return QualifierPlan("record", record_groups=groups)
+    return QualifierPlan("record", record_groups=groups, blank_names=blank_names)
 
 
 def supp_merge_subject(
@@ -135,16 +138,24 @@ def supp_merge_record(
     supp: DataFrame,
     domain: str | None = None,
     plan: QualifierPlan | None = None,
+    blank_idvar: str = "drop",
 ) -> DataFrame:
     """Attach record-level qualifiers, one pivot and left join per ``IDVAR``.
 
-    ``IDVAR`` values are taken in order of first appearance; rows with blank
-    ``IDVAR`` are dropped.  ``IDVARVAL`` is converted to the type of the parent
-    column it names, failing on text that does not convert.
+    ``IDVAR`` values are taken in order of first appearance.  Rows with blank
+    ``IDVAR`` are dropped by default; ``blank_idvar='subject'`` merges them by
+    subject first instead.  ``IDVARVAL`` is converted to the type of the
+    parent column it names, failing on text that does not convert.
     """
+    if blank_idvar not in ("drop", "subject"):
+        raise ValueError("blank_idvar must be 'drop' or 'subject'")
     rows = domain_rows(supp, domain)
     plan = plan or plan_qualifiers(rows, None)
     merged = parent
+    if blank_idvar == "subject" and plan.blank_names:
+        idvar = qcol("IDVAR") if "IDVAR" in rows.columns else F.lit(None).cast("string")
+        subject_rows = rows.where(is_missing_text(idvar))
+        merged = merge_left(merged, pivot_first(subject_rows, [SUBJECT_KEY], names=list(plan.blank_names)), SUBJECT_KEY)
     for idvar, names in plan.record_groups:
         wide = record_qualifiers(parent, rows, idvar, names)
         key = [c for c in wide.columns[:2]]
@@ -157,12 +168,14 @@ def supp_merge(
     supp: DataFrame | None,
     domain: str,
     plan: QualifierPlan | None = None,
+    blank_idvar: str = "drop",
 ) -> DataFrame:
     """Merge a domain's qualifiers, choosing subject or record merging from the data.
 
     Absent or empty qualifiers, or none for ``domain``, leave the parent
     unchanged.  If every ``IDVAR`` is null or blank the merge is by subject,
-    otherwise by record.
+    otherwise by record, where ``blank_idvar`` says what happens to the
+    subject-level rows mixed in (see :func:`supp_merge_record`).
     """
     if supp is None:
         return parent
@@ -171,7 +184,7 @@ def supp_merge(
         return parent
     if plan.branch == "subject":
         return supp_merge_subject(parent, supp, domain, names=list(plan.subject_names))
-    return supp_merge_record(parent, supp, domain, plan=plan)
+    return supp_merge_record(parent, supp, domain, plan=plan, blank_idvar=blank_idvar)
 
 
 def missing_predicates(tables: dict[str, DataFrame]) -> DataFrame:
