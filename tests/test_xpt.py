@@ -131,3 +131,13 @@ def test_matches_pandas_transport_reader(spark, data_dir):
                 expected.append(tuple(values))
             got = [vals for _, vals in sorted(scanned[rec["file_name"]])]
             assert got == expected, rec["file_name"]
+
+
+def test_read_transport_files_from_disk(spark, tmp_path):
+    rows = [("S-1", 1.0, "x", "MILD", 1.0, 1.0)]
+    (tmp_path / "ae.xpt").write_bytes(xpt_files.write_xpt("AE", AE_LAYOUT, rows))
+    (tmp_path / "DM.XPT").write_bytes(xpt_files.write_xpt("DM", DM_LAYOUT, [("ST", "S", 1.0, "F", "P", 1.0)]))
+    files = xpt.read_transport_files(spark, str(tmp_path))
+    assert files.count() == 2
+    got = xpt.scan(files, AE_VARIABLES).collect()
+    assert len(got) == 1 and got[0]["file_name"].endswith("ae.xpt") and got[0]["AETERM"] == "x"

@@ -44,7 +44,7 @@ class StudyFolder:
             try:
                 return path, self.spark.read.format(self.fmt).options(**self.options).load(path)
             except AnalysisException as err:
-                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                if err.getCondition() != "PATH_NOT_FOUND":
                     raise
         return None
 
