@@ -68,3 +68,42 @@ def test_top_rows_and_subject_counts(spark):
     subjects = {(r["AEDECOD"], r["ACTARM"]): r["n_subjects"] for r in top_ae_by_arm_subjects(ae, dm, k=1).collect()}
     # RASH and HEADACHE both have two subjects; the tie goes to HEADACHE
     assert subjects == {("HEADACHE", "Placebo"): 2, ("HEADACHE", ""): 1}
+
+
+def test_treatment_emergent_flag(spark):
+    import datetime as dt
+
+    from trialframe.plans.adverse import ae_treatment_emergent
+
+    ae = spark.createDataFrame(
+        [(1, "S1", "A", "MILD", "2014-01-01"), (2, "S1", "B", "MILD", "2014-01-05"), (3, "S1", "C", "MILD", "2014-01"),
+         (4, "S2", "D", "MILD", "2014-01-09"), (5, "S9", "E", "MILD", "2014-02-01")],
+        "_row_id long, USUBJID string, AEDECOD string, AESEV string, AESTDTC string",
+    )
+    ex = spark.createDataFrame([("S1", "2014-01-05", ""), ("S2", "UNKNOWN", "2014-02-01")],
+                               "USUBJID string, EXSTDTC string, EXENDTC string")
+    got = {r["_row_id"]: (r["TRTSDT"], r["TRTEMFL"]) for r in ae_treatment_emergent(ae, ex).collect()}
+    first = dt.date(2014, 1, 5)
+    assert got == {1: (first, "N"), 2: (first, "Y"), 3: (first, "N"), 4: (None, "N"), 5: (None, "N")}
+
+
+def test_max_severity_uses_exact_grades(spark):
+    from trialframe.plans.adverse import ae_max_severity
+
+    ae = spark.createDataFrame(
+        [("S1", "A", "MILD"), ("S1", "A", "SEVERE"), ("S1", "A", "MODERATE"), ("S1", "B", "Mild"),
+         ("S1", "C", "MILD"), ("S1", "C", ""), ("S2", "A", "MODERATE")],
+        "USUBJID string, AEDECOD string, AESEV string",
+    )
+    got = sorted(tuple(r) for r in ae_max_severity(ae).collect())
+    assert got == [("S1", "A", "SEVERE"), ("S1", "C", "MILD"), ("S2", "A", "MODERATE")]
+
+
+def test_exposure_duration_counts_both_ends(spark):
+    from trialframe.plans.adsl import exposure_duration
+
+    dm = spark.createDataFrame([("S1",), ("S2",), ("S3",)], "USUBJID string")
+    ex = spark.createDataFrame([("S1", "2014-01-01", "2014-01-10"), ("S2", "2014-01-01", "")],
+                               "USUBJID string, EXSTDTC string, EXENDTC string")
+    got = {r["USUBJID"]: r["TRTDURD"] for r in exposure_duration(dm, ex).collect()}
+    assert got == {"S1": 10, "S2": None, "S3": None}

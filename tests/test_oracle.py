@@ -37,6 +37,9 @@ CASES = {
     "two_way_counts": (adverse.two_way_counts_job, adverse.TWO_WAY_COUNTS_SQL),
     "count_distinct": (adverse.count_distinct_job, adverse.COUNT_DISTINCT_SQL),
     "head": (adverse.head_job, adverse.HEAD_SQL),
+    "ae_treatment_emergent": (adverse.ae_treatment_emergent_job, adverse.AE_TREATMENT_EMERGENT_SQL),
+    "ae_max_severity": (adverse.ae_max_severity_job, adverse.AE_MAX_SEVERITY_SQL),
+    "exposure_duration": (adsl.exposure_duration_job, adsl.EXPOSURE_DURATION_SQL),
     "describe": (profiles.describe_job, profiles.DESCRIBE_SQL),
     "describe_dates": (profiles.describe_dates_job, profiles.DESCRIBE_DATES_SQL),
     "histogram": (profiles.histogram_job, profiles.HISTOGRAM_SQL),

@@ -25,6 +25,7 @@ JOBS = {
     "end_of_study": adsl.end_of_study_job,
     "end_of_treatment": adsl.end_of_treatment_job,
     "population_flags": adsl.population_flags_job,
+    "exposure_duration": adsl.exposure_duration_job,
     "load_domains": qualifiers.load_domains_job,
     "supp_merge": qualifiers.supp_merge_job,
     "supp_merge_record": qualifiers.supp_merge_record_job,
@@ -35,6 +36,8 @@ JOBS = {
     "ae_severity_stream": ae_severity.ae_severity_stream_job,
     "top_ae_by_arm": adverse.top_ae_by_arm_job,
     "two_way_counts": adverse.two_way_counts_job,
+    "ae_treatment_emergent": adverse.ae_treatment_emergent_job,
+    "ae_max_severity": adverse.ae_max_severity_job,
     "table_checks": checks.table_checks_job,
     "table_shape": profiles.table_shape_job,
     "column_profile": profiles.column_profile_job,

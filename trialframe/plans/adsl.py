@@ -165,6 +165,16 @@ def population_flags(df: DataFrame, settings: StudySettings = DEFAULT) -> DataFr
     return renamed.withColumns({t: F.lit(settings.flag_fill) for t in absent}) if absent else renamed
 
 
+def exposure_duration(dm: DataFrame, ex: DataFrame) -> DataFrame:
+    """Per DM row: ``TRTSDT``, ``TRTEDT`` and ``TRTDURD``, the days from first to last dose inclusive.
+
+    ``TRTDURD`` is null when either date is missing.
+    """
+    dates = treatment_dates(dm.select(KEY), ex)
+    days = F.datediff(F.col("TRTEDT"), F.col("TRTSDT")) + 1
+    return dates.withColumn("TRTDURD", F.when(F.col("TRTSDT").isNotNull() & F.col("TRTEDT").isNotNull(), days))
+
+
 # --- whole tables -----------------------------------------------------------
 
 def build_adsl(
@@ -296,6 +306,11 @@ def full_analysis_flag_job(spark: SparkSession, folder: str) -> DataFrame:
     return full_analysis_flag(dates).select(KEY, "FASFL")
 
 
+def exposure_duration_job(spark: SparkSession, folder: str) -> DataFrame:
+    study = StudyFolder(spark, folder)
+    return exposure_duration(study.table("dm"), study.table("ex"))
+
+
 def population_flags_job(spark: SparkSession, folder: str) -> DataFrame:
     study = StudyFolder(spark, folder)
     subjects = supp_merge(study.table("dm").select(KEY), study.optional("suppdm"), "DM")
@@ -420,3 +435,8 @@ ADSL_MINIMAL_SQL = (
     f"WITH e AS ({EXPOSURE_DATES_SQL}) SELECT STUDYID, dm.USUBJID, SUBJID, AGEU, AGE, SEX, RACE, "
     "e.first_start AS TRTSDT, e.last_end AS TRTEDT FROM dm LEFT JOIN e ON dm.USUBJID = e.USUBJID"
 )
+
+EXPOSURE_DURATION_SQL = (
+    f"WITH t AS ({TREATMENT_DATES_SQL}) SELECT USUBJID, TRTSDT, TRTEDT, "
+    "CAST(TRTEDT - TRTSDT + 1 AS INTEGER) AS TRTDURD FROM t"
+)

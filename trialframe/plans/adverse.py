@@ -16,10 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialframe.functions.codes import map_codes, yn_flag
+from trialframe.functions.dates import iso_date_sql, parse_iso_date
 from trialframe.operators.joins import filter_in_set, merge_left
 from trialframe.operators.names import qcol
 from trialframe.operators.profile import count_distinct, frequency_table
 from trialframe.operators.ranking import head, top_k_values
+from trialframe.plans.adsl import EXPOSURE_DATES_SQL, exposure_dates
 from trialframe.sources.study import StudyFolder
 
 KEY = "USUBJID"
@@ -114,6 +117,36 @@ def severity_by_arm(ae: DataFrame, dm: DataFrame) -> DataFrame:
     return counts.where(F.col("AESEV").isNotNull() & F.col("ACTARM").isNotNull())
 
 
+def ae_treatment_emergent(ae: DataFrame, ex: DataFrame) -> DataFrame:
+    """Each AE row with its start date ``ASTDT``, the subject's first dose ``TRTSDT`` and ``TRTEMFL``.
+
+    ``TRTEMFL`` is ``'Y'`` when the event starts on or after the first dose,
+    else ``'N'`` (also when either date is unknown).  The first dose comes from
+    EX per subject, so the join is many-to-one and every AE row appears once.
+    """
+    first_dose = exposure_dates(ex).select(KEY, F.col("first_start").alias("TRTSDT"))
+    events = ae.select("_row_id", KEY, "AEDECOD", "AESEV", parse_iso_date("AESTDTC").alias("ASTDT"))
+    joined = merge_left(events, first_dose, KEY)
+    return joined.withColumn("TRTEMFL", yn_flag(F.col("ASTDT") >= F.col("TRTSDT")))
+
+
+# Severity grades from mildest to most severe; other values are not graded.
+SEVERITY_ORDER = ["MILD", "MODERATE", "SEVERE"]
+
+
+def ae_max_severity(ae: DataFrame) -> DataFrame:
+    """Per subject and coded term, the most severe grade recorded (``AESEV``).
+
+    Only the exact grades of :data:`SEVERITY_ORDER` count; a pair with no
+    graded event does not appear.  A hash aggregation of a small grade number.
+    """
+    grade = map_codes("AESEV", {g: i + 1 for i, g in enumerate(SEVERITY_ORDER)})
+    graded = ae.where(qcol(KEY).isNotNull() & qcol("AEDECOD").isNotNull()).withColumn("_g", grade)
+    worst = graded.where(F.col("_g").isNotNull()).groupBy(KEY, "AEDECOD").agg(F.max("_g").alias("_g"))
+    names = {i + 1: g for i, g in enumerate(SEVERITY_ORDER)}
+    return worst.select(KEY, "AEDECOD", map_codes("_g", names).alias("AESEV"))
+
+
 # --- jobs -------------------------------------------------------------------
 
 def _ae_dm(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -168,6 +201,15 @@ def count_distinct_approx_job(spark: SparkSession, folder: str) -> DataFrame:
     return count_distinct(ae, KEY, approx=True).withColumnRenamed("n", "n_subjects")
 
 
+def ae_treatment_emergent_job(spark: SparkSession, folder: str) -> DataFrame:
+    study = StudyFolder(spark, folder)
+    return ae_treatment_emergent(study.table("ae"), study.table("ex"))
+
+
+def ae_max_severity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ae_max_severity(StudyFolder(spark, folder).table("ae"))
+
+
 def head_job(spark: SparkSession, folder: str) -> DataFrame:
     return head(StudyFolder(spark, folder).table("ae"), 5, "_row_id")
 
@@ -243,3 +285,18 @@ COUNT_DISTINCT_SQL = "SELECT count(DISTINCT USUBJID) AS n_subjects FROM ae"
 HEAD_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY _row_id) AS INTEGER) AS position, * FROM ae ORDER BY _row_id LIMIT 5"
 )
+
+AE_TREATMENT_EMERGENT_SQL = (
+    f"WITH e AS ({EXPOSURE_DATES_SQL}), a AS (SELECT _row_id, USUBJID, AEDECOD, AESEV, "
+    f"{iso_date_sql('AESTDTC')} AS ASTDT FROM ae) "
+    "SELECT a._row_id, a.USUBJID, a.AEDECOD, a.AESEV, a.ASTDT, e.first_start AS TRTSDT, "
+    "CASE WHEN a.ASTDT >= e.first_start THEN 'Y' ELSE 'N' END AS TRTEMFL "
+    "FROM a LEFT JOIN e ON a.USUBJID = e.USUBJID"
+)
+
+AE_MAX_SEVERITY_SQL = (
+    "SELECT USUBJID, AEDECOD, CASE max(CASE AESEV WHEN 'MILD' THEN 1 WHEN 'MODERATE' THEN 2 WHEN 'SEVERE' THEN 3 END) "
+    "WHEN 1 THEN 'MILD' WHEN 2 THEN 'MODERATE' WHEN 3 THEN 'SEVERE' END AS AESEV FROM ae "
+    "WHERE USUBJID IS NOT NULL AND AEDECOD IS NOT NULL AND AESEV IN ('MILD', 'MODERATE', 'SEVERE') "
+    "GROUP BY USUBJID, AEDECOD"
+)
