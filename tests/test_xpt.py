@@ -141,3 +141,20 @@ def test_read_transport_files_from_disk(spark, tmp_path):
     assert files.count() == 2
     got = xpt.scan(files, AE_VARIABLES).collect()
     assert len(got) == 1 and got[0]["file_name"].endswith("ae.xpt") and got[0]["AETERM"] == "x"
+
+
+def test_transfer_domains_get_their_qualifiers(spark, tmp_path):
+    from trialframe.plans.transfer import load_transfer_domains
+
+    supp_layout = [("RDOMAIN", "char", 8), ("USUBJID", "char", 20), ("IDVAR", "char", 8),
+                   ("IDVARVAL", "char", 8), ("QNAM", "char", 8), ("QVAL", "char", 20)]
+    dm_rows = [("ST", "S-1", 60.0, "F", "Placebo", 70.0), ("ST", "S-2", 70.0, "M", "Placebo", 80.0)]
+    # made-up qualifier rows; ITT repeats for S-1 with two values
+    supp_rows = [("DM", "S-1", "", "", "ITT", "Y"), ("DM", "S-1", "", "", "ITT", "N"), ("DM", "S-2", "", "", "SAFETY", "Y")]
+    named = {"dm.xpt": xpt_files.write_xpt("DM", DM_LAYOUT, dm_rows),
+             "SUPPDM.XPT": xpt_files.write_xpt("SUPPDM", supp_layout, supp_rows)}
+    report = {r["domain"]: r for r in load_transfer_domains(spark, files_df(spark, named), str(tmp_path / "t")).collect()}
+    assert set(report) == {"DM"}
+    assert report["DM"]["n_rows"] == 2 and report["DM"]["qualifier_columns"] == ["ITT", "SAFETY"]
+    merged = {r["USUBJID"]: (r["ITT"], r["SAFETY"]) for r in spark.read.parquet(str(tmp_path / "t/merged/dm")).collect()}
+    assert merged == {"S-1": ("N", None), "S-2": (None, "Y")}

@@ -47,6 +47,7 @@ JOBS = {
     "study_export": export.study_export_job,
     "xpt_scan": transfer.xpt_scan_job,
     "xpt_transfer_load": transfer.xpt_transfer_load_job,
+    "xpt_load_domains": transfer.xpt_load_domains_job,
 }
 
 

@@ -54,6 +54,8 @@ def pivot_first(
     many rows is reduced before the shuffle.
     """
     index = list(index)
+    if order_col is not None and order_col not in df.columns:
+        order_col = None
     rows = df.where(qcol(names_col).isNotNull() & qcol(values_col).isNotNull())
     for k in index:
         rows = rows.where(qcol(k).isNotNull())

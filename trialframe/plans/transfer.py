@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType
 from trialframe.operators.names import qcol
 from trialframe.sources import xpt
 from trialframe.sources.paths import new_run_dir
-from trialframe.sources.study import StudyFolder
+from trialframe.sources.study import StudyFolder, load_domains
 
 # Variables of the adverse-event and demographics transport data sets.
 AE_VARIABLES = [
@@ -134,5 +134,48 @@ def load_transfer(files: DataFrame, out_dir: str) -> DataFrame:
     return report.select("file_name", "member", "status", "n_obs", "n_vars")
 
 
+def load_transfer_domains(spark: SparkSession, files: DataFrame, out_dir: str, domains=None) -> DataFrame:
+    """Load a transfer, then merge each domain's qualifiers from the loaded tables.
+
+    Members are loaded as in :func:`load_transfer`; every loaded member that
+    has a ``SUPP`` partner (or is listed in ``domains``) is merged as
+    :func:`trialframe.sources.study.load_domains` does.  The loaded tables
+    carry no record id, so a repeated qualifier keeps its smallest value.
+    Returns one row per domain: ``domain, n_rows, n_columns, qualifier_columns``.
+    """
+    report = load_transfer(files, f"{out_dir}/tables")
+    members = sorted(
+        r["member"] for r in report.where("status = 'loaded'").select("member").distinct().collect()
+    )
+    if domains is None:
+        domains = [m for m in members if not m.startswith("SUPP")]
+    study = StudyFolder(spark, f"{out_dir}/tables", suffix="")
+    merged = load_domains(study, domains)
+    parts = []
+    for code, df in merged.items():
+        parent_cols = set(study.table(code.lower()).columns)
+        added = sorted(c for c in df.columns if c not in parent_cols)
+        path = f"{out_dir}/merged/{code.lower()}"
+        df.write.mode("errorifexists").parquet(path)
+        written = spark.read.parquet(path)
+        parts.append(
+            written.agg(F.count(F.lit(1)).alias("n_rows")).select(
+                F.lit(code).alias("domain"),
+                "n_rows",
+                F.lit(len(written.columns)).alias("n_columns"),
+                F.array(*[F.lit(c) for c in added]).cast("array<string>").alias("qualifier_columns"),
+            )
+        )
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def xpt_load_domains_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the transport-file transfer and merge SUPPDM into DM from the loaded tables."""
+    return load_transfer_domains(spark, _files(spark, folder), new_run_dir(spark, "xpt_load_domains"))
+
+
 def xpt_transfer_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_transfer(_files(spark, folder), new_run_dir(spark, "xpt_transfer_load"))
