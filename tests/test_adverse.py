@@ -107,3 +107,19 @@ def test_exposure_duration_counts_both_ends(spark):
                                "USUBJID string, EXSTDTC string, EXENDTC string")
     got = {r["USUBJID"]: r["TRTDURD"] for r in exposure_duration(dm, ex).collect()}
     assert got == {"S1": 10, "S2": None, "S3": None}
+
+
+def test_summary_by_arm_counts_subjects_once(spark):
+    from trialframe.plans.adverse import ae_summary_by_arm
+
+    ae = spark.createDataFrame(
+        [("S1", "CARDIAC", "2014-02-01"), ("S1", "CARDIAC", "2014-03-01"), ("S1", "SKIN", "2013-12-01"),
+         ("S2", "CARDIAC", "2014-02-01"), ("S9", "CARDIAC", "2014-02-01"), ("S3", "SKIN", "")],
+        "USUBJID string, AEBODSYS string, AESTDTC string",
+    )
+    dm = spark.createDataFrame([("S1", "Placebo"), ("S2", "Placebo"), ("S3", "Placebo"), ("S4", "High")],
+                               "USUBJID string, ACTARM string")
+    ex = spark.createDataFrame([(s, "2014-01-01", "2014-06-01") for s in ["S1", "S2", "S3", "S9"]],
+                               "USUBJID string, EXSTDTC string, EXENDTC string")
+    got = sorted(tuple(r) for r in ae_summary_by_arm(ae, dm, ex).collect())
+    assert got == [("Placebo", "CARDIAC", 2, 3)]

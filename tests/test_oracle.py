@@ -40,6 +40,7 @@ CASES = {
     "ae_treatment_emergent": (adverse.ae_treatment_emergent_job, adverse.AE_TREATMENT_EMERGENT_SQL),
     "ae_max_severity": (adverse.ae_max_severity_job, adverse.AE_MAX_SEVERITY_SQL),
     "exposure_duration": (adsl.exposure_duration_job, adsl.EXPOSURE_DURATION_SQL),
+    "ae_summary_by_arm": (adverse.ae_summary_by_arm_job, adverse.AE_SUMMARY_BY_ARM_SQL),
     "describe": (profiles.describe_job, profiles.DESCRIBE_SQL),
     "describe_dates": (profiles.describe_dates_job, profiles.DESCRIBE_DATES_SQL),
     "histogram": (profiles.histogram_job, profiles.HISTOGRAM_SQL),

@@ -38,6 +38,7 @@ JOBS = {
     "two_way_counts": adverse.two_way_counts_job,
     "ae_treatment_emergent": adverse.ae_treatment_emergent_job,
     "ae_max_severity": adverse.ae_max_severity_job,
+    "ae_summary_by_arm": adverse.ae_summary_by_arm_job,
     "table_checks": checks.table_checks_job,
     "table_shape": profiles.table_shape_job,
     "column_profile": profiles.column_profile_job,

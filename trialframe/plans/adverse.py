@@ -130,6 +130,34 @@ def ae_treatment_emergent(ae: DataFrame, ex: DataFrame) -> DataFrame:
     return joined.withColumn("TRTEMFL", yn_flag(F.col("ASTDT") >= F.col("TRTSDT")))
 
 
+def ae_summary_by_arm(ae: DataFrame, dm: DataFrame, ex: DataFrame) -> DataFrame:
+    """Subjects with a treatment-emergent event per actual arm and body system.
+
+    ``n_subjects`` counts distinct subjects of the arm with at least one event
+    in ``AEBODSYS`` starting on or after their first dose; ``n_arm`` is the
+    number of distinct DM subjects in the arm, the denominator of the usual
+    percentage.  Only subjects present in DM with a non-null arm count.
+    Events are reduced to distinct (subject, body system) pairs before the
+    join to DM.
+    """
+    first_dose = exposure_dates(ex).select(KEY, F.col("first_start").alias("TRTSDT"))
+    events = ae.where(qcol("AEBODSYS").isNotNull()).select(KEY, "AEBODSYS", parse_iso_date("AESTDTC").alias("ASTDT"))
+    emergent = (
+        events.join(first_dose, KEY, "inner")
+        .where(F.col("ASTDT") >= F.col("TRTSDT"))
+        .select(KEY, "AEBODSYS")
+        .distinct()
+    )
+    arms = dm.where(qcol(KEY).isNotNull() & qcol("ACTARM").isNotNull()).select(KEY, "ACTARM").distinct()
+    counts = (
+        emergent.join(arms, KEY, "inner")
+        .groupBy("ACTARM", "AEBODSYS")
+        .agg(F.count_distinct(qcol(KEY)).alias("n_subjects"))
+    )
+    sizes = arms.groupBy("ACTARM").agg(F.count_distinct(qcol(KEY)).alias("n_arm"))
+    return counts.join(sizes, "ACTARM", "inner").select("ACTARM", "AEBODSYS", "n_subjects", "n_arm")
+
+
 # Severity grades from mildest to most severe; other values are not graded.
 SEVERITY_ORDER = ["MILD", "MODERATE", "SEVERE"]
 
@@ -206,6 +234,11 @@ def ae_treatment_emergent_job(spark: SparkSession, folder: str) -> DataFrame:
     return ae_treatment_emergent(study.table("ae"), study.table("ex"))
 
 
+def ae_summary_by_arm_job(spark: SparkSession, folder: str) -> DataFrame:
+    study = StudyFolder(spark, folder)
+    return ae_summary_by_arm(study.table("ae"), study.table("dm"), study.table("ex"))
+
+
 def ae_max_severity_job(spark: SparkSession, folder: str) -> DataFrame:
     return ae_max_severity(StudyFolder(spark, folder).table("ae"))
 
@@ -300,3 +333,14 @@ AE_MAX_SEVERITY_SQL = (
     "WHERE USUBJID IS NOT NULL AND AEDECOD IS NOT NULL AND AESEV IN ('MILD', 'MODERATE', 'SEVERE') "
     "GROUP BY USUBJID, AEDECOD"
 )
+
+AE_SUMMARY_BY_ARM_SQL = (
+    f"WITH e AS ({EXPOSURE_DATES_SQL}), "
+    f"a AS (SELECT DISTINCT ae.USUBJID, ae.AEBODSYS FROM ae JOIN e ON ae.USUBJID = e.USUBJID "
+    f"WHERE ae.AEBODSYS IS NOT NULL AND {iso_date_sql('ae.AESTDTC')} >= e.first_start), "
+    "arms AS (SELECT DISTINCT USUBJID, ACTARM FROM dm WHERE USUBJID IS NOT NULL AND ACTARM IS NOT NULL), "
+    "sizes AS (SELECT ACTARM, count(DISTINCT USUBJID) AS n_arm FROM arms GROUP BY ACTARM) "
+    "SELECT arms.ACTARM, a.AEBODSYS, count(DISTINCT a.USUBJID) AS n_subjects, sizes.n_arm "
+    "FROM a JOIN arms ON a.USUBJID = arms.USUBJID JOIN sizes ON arms.ACTARM = sizes.ACTARM "
+    "GROUP BY arms.ACTARM, a.AEBODSYS, sizes.n_arm"
+)
