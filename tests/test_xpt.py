@@ -158,3 +158,11 @@ def test_transfer_domains_get_their_qualifiers(spark, tmp_path):
     assert report["DM"]["n_rows"] == 2 and report["DM"]["qualifier_columns"] == ["ITT", "SAFETY"]
     merged = {r["USUBJID"]: (r["ITT"], r["SAFETY"]) for r in spark.read.parquet(str(tmp_path / "t/merged/dm")).collect()}
     assert merged == {"S-1": ("N", None), "S-2": (None, "Y")}
+
+
+def test_legacy_single_byte_text_with_an_encoding(spark):
+    legacy = xpt_files.write_xpt("AE", AE_LAYOUT, [("S-2", 1.0, "na\xfasea".encode("latin-1"), "MILD", 1.0, 1.0)])
+    df = files_df(spark, {"legacy.xpt": legacy})
+    assert xpt.scan(df, AE_VARIABLES).count() == 0
+    rows = xpt.scan(df, AE_VARIABLES, text="ISO-8859-1").collect()
+    assert [r["AETERM"] for r in rows] == ["na\xfasea"]

@@ -242,7 +242,10 @@ def decode_value(raw: Column, var_type: Column, kind: str, text: str) -> Column:
         return F.when(var_type == NUMERIC, ibm_to_double(raw))
     if text == "bytes":
         return F.when(var_type == CHARACTER, rtrim_blank_bytes(raw))
-    as_text = F.rtrim(raw.cast("string"))
+    if text.lower().replace("_", "-") in ("utf-8", "utf8"):
+        as_text = F.rtrim(raw.cast("string"))
+    else:
+        as_text = F.rtrim(F.decode(raw, text))
     if kind == "any":
         return F.when(var_type == CHARACTER, as_text).otherwise(ibm_to_double(raw).cast("string"))
     return F.when(var_type == CHARACTER, as_text)
@@ -260,8 +263,9 @@ def observations(
     ``files`` must carry ``xpt`` from :func:`with_layout`.  ``variables`` are
     ``(name, kind)`` with kind ``'num'`` (double), ``'char'`` (text) or
     ``'any'`` (text, numbers rendered).  ``text='utf-8'`` returns trimmed
-    strings; ``text='bytes'`` returns trimmed raw bytes.  A variable the file
-    lacks is null.
+    strings; ``text='bytes'`` returns trimmed raw bytes; another character set
+    Spark's ``decode`` supports (such as ``'ISO-8859-1'`` for legacy
+    single-byte files) decodes with it.  A variable the file lacks is null.
 
     Offsets, lengths and types are resolved once per file into plain
     columns; after the ``explode`` each value is a fixed-offset cut of
@@ -299,7 +303,7 @@ def scan(
     laid = with_layout(files.select(file_col, content), content)
     keep = F.col("xpt.valid") & (file_signature() == F.lit(signature(variables)))
     chosen = laid.where(keep)
-    if text != "bytes":
+    if text.lower().replace("_", "-") in ("utf-8", "utf8"):
         chosen = chosen.where(text_is_valid(content))
     return observations(chosen, variables, text, file_col, content)
 
