@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from trialframe.operators.names import qcol
+from trialframe.operators.pivot import max_pivot_names
 from trialframe.sources import xpt
 from trialframe.sources.paths import new_run_dir
 from trialframe.sources.study import StudyFolder, load_domains
@@ -98,12 +99,16 @@ def member_variables(loaded: DataFrame) -> dict[str, list[tuple[str, str]]]:
     A variable stored as a number in one file and as text in another becomes
     text.  The result has one entry per distinct member and variable.
     """
+    cap = max_pivot_names(loaded)
     rows = (
         loaded.select(F.col("xpt.member").alias("member"), F.explode("xpt.vars").alias("v"))
         .groupBy("member", F.col("v.name").alias("name"))
         .agg(F.min("v.varnum").alias("varnum"), F.collect_set("v.type").alias("types"))
+        .limit(cap + 1)
         .collect()
     )
+    if len(rows) > cap:
+        raise ValueError(f"more than {cap} distinct (member, variable) pairs in the transfer")
     members: dict[str, list] = {}
     for r in sorted(rows, key=lambda r: (r["member"], r["varnum"], r["name"])):
         types = set(r["types"])
@@ -144,9 +149,13 @@ def load_transfer_domains(spark: SparkSession, files: DataFrame, out_dir: str, d
     Returns one row per domain: ``domain, n_rows, n_columns, qualifier_columns``.
     """
     report = load_transfer(files, f"{out_dir}/tables")
+    cap = max_pivot_names(report)
     members = sorted(
-        r["member"] for r in report.where("status = 'loaded'").select("member").distinct().collect()
+        r["member"]
+        for r in report.where("status = 'loaded'").select("member").distinct().limit(cap + 1).collect()
     )
+    if len(members) > cap:
+        raise ValueError(f"more than {cap} data sets in the transfer")
     if domains is None:
         domains = [m for m in members if not m.startswith("SUPP")]
     study = StudyFolder(spark, f"{out_dir}/tables", suffix="")
