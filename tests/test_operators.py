@@ -157,5 +157,5 @@ def test_distinct_values_in_first_seen_order(spark):
 
     df = spark.createDataFrame([("W", 5), ("A", 2), (None, 3), ("W", 1), ("", 9)], "RACE string, _row_id long")
     got = [tuple(r) for r in distinct_values(df, "RACE", "_row_id").orderBy("first_seen").collect()]
-    assert got == [("W", 1), ("A", 2), (None, 3), ("", 4)]
+    assert got == [("W", 1), ("A", 2), (None, 3), ("", 9)]
     assert distinct_values(df, "RACE").count() == 4

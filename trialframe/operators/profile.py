@@ -64,12 +64,12 @@ def distinct_values(df: DataFrame, column: str, order_col: str | None = None) ->
     """Distinct values of ``column``; null is a value of its own.
 
     With ``order_col`` (such as ``_row_id``) the values also get ``first_seen``,
-    their position in order of first appearance.
+    the ``order_col`` value of their first appearance; sorting by it gives the
+    order of first appearance without gathering the values into one task.
     """
     if order_col is None:
         return df.select(qcol(column)).distinct()
-    firsts = df.groupBy(qcol(column)).agg(F.min(qcol(order_col)).alias("_first"))
-    return number_rows(firsts, [F.asc("_first")], "first_seen").drop("_first")
+    return df.groupBy(qcol(column)).agg(F.min(qcol(order_col)).alias("first_seen"))
 
 
 def group_min_max(
