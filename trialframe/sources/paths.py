@@ -17,11 +17,12 @@ OUTPUT_DIR_CONF = "trialframe.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:
-    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             f"no output folder: set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder"
