@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "trialframe.output.dir"
@@ -21,7 +22,8 @@ def output_root(spark: SparkSession) -> str:
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
-        except Exception:
+        except (AttributeError, PySparkNotImplementedError):
+            # Spark Connect sessions have no SparkContext.
             root = None
     if not root:
         raise RuntimeError(
