@@ -64,3 +64,15 @@ def test_hot_subject_counts_match_brute_force(spark):
     fast = {tuple(r[:-1]): r[-1] for r in listing_counts(ae, dm, ["AEDECOD"], ["ACTARM"]).collect()}
     slow = {tuple(r[:-1]): r[-1] for r in ae_listing(ae, dm).groupBy("AEDECOD", "ACTARM").count().collect()}
     assert fast == slow
+
+
+def test_load_domains_missing_tables(spark, tmp_path):
+    from trialframe.sources.study import MissingTableError, load_domains
+
+    root = tmp_path / "study"
+    spark.createDataFrame([("S1", "F")], "USUBJID string, SEX string").write.parquet(str(root / "DM.parquet"))
+    study = StudyFolder(spark, str(root))
+    merged = load_domains(study, ["dm"])
+    assert merged["DM"].columns == ["USUBJID", "SEX"]
+    with pytest.raises(MissingTableError):
+        load_domains(study, ["DM", "EX"])
