@@ -1,7 +1,7 @@
 """Adverse-event severity counts kept current as event files arrive.
 
-Events are read as a file stream; each event is matched to the static DM
-table (per-subject row counts, so an event counts once per DM row of its
+Events are read as a file stream; each event is matched to a snapshot of
+DM's per-subject row counts (so an event counts once per DM row of its
 subject) and summed per ``AESEV`` in the streaming state store.  There is no
 watermark: an event extracted months late still counts.
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,9 +29,33 @@ from trialframe.sources.study import StudyFolder
 KEY = "USUBJID"
 
 
-def severity_stream(events: DataFrame, dm: DataFrame) -> DataFrame:
-    """Streaming ``AESEV, count``: listing rows per non-null severity."""
-    subjects = dm.groupBy(KEY).agg(F.count(F.lit(1)).alias("_k"))
+def subject_counts(dm: DataFrame) -> DataFrame:
+    """DM rows per subject, the weight of each event in the listing."""
+    return dm.groupBy(KEY).agg(F.count(F.lit(1)).alias("_k"))
+
+
+def subject_snapshot(dm: DataFrame, path: str) -> DataFrame:
+    """DM's per-subject counts, written to ``path`` on first use and read back after.
+
+    The stream joins every micro-batch to this compact table instead of
+    re-aggregating DM, and a restarted query keeps counting against the same
+    snapshot.
+    """
+    spark = dm.sparkSession
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    subject_counts(dm).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def severity_stream(events: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Streaming ``AESEV, count``: listing rows per non-null severity.
+
+    ``subjects`` holds ``USUBJID, _k``, DM's rows per subject.
+    """
     joined = events.select(KEY, "AESEV").join(subjects, on=KEY, how="left")
     return (
         joined.where(F.col("AESEV").isNotNull())
@@ -59,7 +84,10 @@ def start_severity_counts(
     output: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the counting query over the event files at ``events_path``."""
+    """Start the counting query over the event files at ``events_path``.
+
+    DM's per-subject counts are snapshotted next to ``output`` the first time.
+    """
     batch = spark.read.parquet(events_path)
     reader = spark.readStream.schema(batch.schema)
     inputs = batch.inputFiles()
@@ -70,7 +98,7 @@ def start_severity_counts(
     else:
         events = reader.parquet(events_path)
     writer = (
-        severity_stream(events, dm)
+        severity_stream(events, subject_snapshot(dm, output.rstrip("/") + "_subjects"))
         .writeStream.outputMode("complete")
         .foreachBatch(_append_batch(output))
         .option("checkpointLocation", checkpoint)
