@@ -166,3 +166,13 @@ def test_legacy_single_byte_text_with_an_encoding(spark):
     assert xpt.scan(df, AE_VARIABLES).count() == 0
     rows = xpt.scan(df, AE_VARIABLES, text="ISO-8859-1").collect()
     assert [r["AETERM"] for r in rows] == ["na\xfasea"]
+
+
+def test_transfer_load_with_a_legacy_encoding(spark, tmp_path):
+    legacy = xpt_files.write_xpt("AE", AE_LAYOUT, [("S-2", 1.0, "na\xfasea".encode("latin-1"), "MILD", 1.0, 1.0)])
+    df = files_df(spark, {"legacy.xpt": legacy})
+    strict = load_transfer(df, str(tmp_path / "strict")).first()
+    assert strict["status"] == "rejected"
+    loose = load_transfer(df, str(tmp_path / "latin"), text="ISO-8859-1").first()
+    assert loose["status"] == "loaded"
+    assert spark.read.parquet(str(tmp_path / "latin/ae")).first()["AETERM"] == "na\xfasea"

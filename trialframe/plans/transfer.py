@@ -69,8 +69,12 @@ def decode_binary_job(spark: SparkSession, folder: str, file_name: str | None =
     return decode_binary(raw)
 
 
-def _status(laid: DataFrame) -> DataFrame:
-    text_ok = F.when(F.col("xpt.valid"), xpt.text_is_valid())
+def _utf8(text: str) -> bool:
+    return text.lower().replace("_", "-") in ("utf-8", "utf8")
+
+
+def _status(laid: DataFrame, text: str = "utf-8") -> DataFrame:
+    text_ok = F.when(F.col("xpt.valid"), xpt.text_is_valid() if _utf8(text) else F.lit(True))
     return laid.withColumns(
         {
             "_loaded": F.coalesce(F.col("xpt.valid") & text_ok, F.lit(False)),
@@ -79,9 +83,9 @@ def _status(laid: DataFrame) -> DataFrame:
     )
 
 
-def transfer_report(files: DataFrame) -> DataFrame:
+def transfer_report(files: DataFrame, text: str = "utf-8") -> DataFrame:
     """Per file: member, status (``loaded``/``rejected``), reason, ``n_obs``, ``n_vars``."""
-    laid = _status(xpt.with_layout(files.select("file_name", "content")))
+    laid = _status(xpt.with_layout(files.select("file_name", "content")), text)
     loaded = F.col("_loaded")
     return laid.select(
         "file_name",
@@ -117,24 +121,26 @@ def member_variables(loaded: DataFrame) -> dict[str, list[tuple[str, str]]]:
     return members
 
 
-def load_transfer(files: DataFrame, out_dir: str) -> DataFrame:
+def load_transfer(files: DataFrame, out_dir: str, text: str = "utf-8") -> DataFrame:
     """Load a transfer: one Parquet table per member, rejected files quarantined.
 
     Writes ``<out_dir>/report``, ``<out_dir>/rejected_files`` (with the raw
     bytes and the reason) and ``<out_dir>/<lower(member)>`` for each member.
+    Text is UTF-8 by default, and a file holding invalid UTF-8 is rejected;
+    ``text`` may name another character set Spark's ``decode`` supports.
     Returns the report as written.
     """
     spark = files.sparkSession
-    report = transfer_report(files)
+    report = transfer_report(files, text)
     report.write.mode("errorifexists").parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
-    laid = _status(xpt.with_layout(files.select("file_name", "content", "size_bytes")))
+    laid = _status(xpt.with_layout(files.select("file_name", "content", "size_bytes")), text)
     laid.where(~F.col("_loaded")).select(
         "file_name", F.col("xpt.member").alias("member"), F.col("_reason").alias("reason"), "size_bytes", "content"
     ).write.mode("errorifexists").parquet(f"{out_dir}/rejected_files")
     loaded = laid.where(F.col("_loaded"))
     for member, variables in member_variables(loaded).items():
-        table = xpt.observations(loaded.where(F.col("xpt.member") == F.lit(member)), variables)
+        table = xpt.observations(loaded.where(F.col("xpt.member") == F.lit(member)), variables, text)
         table.write.mode("errorifexists").parquet(f"{out_dir}/{member.lower()}")
     return report.select("file_name", "member", "status", "n_obs", "n_vars")
 
