@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -68,3 +69,23 @@ def test_study_folder_matches_case(spark, folder):
     study = StudyFolder(spark, folder)
     assert study.table("DM").columns == study.table("dm").columns
     assert study.optional("suppxx") is None
+
+
+def test_adsl_shuffles_each_input_once(spark, folder):
+    from trialframe.plans.adsl import build_adsl
+
+    study = StudyFolder(spark, folder)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(build_adsl(study.table("dm"), study.table("suppdm"), study.table("ex"), study.table("ds")))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    # DM, the qualifier pivot, the exposure dates and the latest disposition: one shuffle each;
+    # the joins reuse those partitionings on USUBJID.
+    exchanges = re.findall(r"^\(\d+\) Exchange\nInput.*\nArguments: hashpartitioning\(USUBJID", text, re.M)
+    assert len(exchanges) == 4
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin", text, re.M)) == 3
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 4
