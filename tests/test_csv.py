@@ -8,9 +8,11 @@ def test_blank_null_and_quotes(spark, tmp_path):
                                "a string, b string, c string, d string, e string, f string, n double")
     path = str(tmp_path / "out")
     write_csv(df, path)
-    text = "".join(open(p).read() for p in glob.glob(f"{path}/part-*.csv"))
-    assert text.splitlines()[0] == "a,b,c,d,e,f,n"
-    assert text.split("\n", 1)[1].startswith(',,"x""y", lead,"a,b","line\nbreak",65.5')
+    parts = [open(p).read() for p in sorted(glob.glob(f"{path}/part-*.csv"))]
+    # every part file starts with the header; empty partitions hold only the header
+    assert parts and all(t.split("\n", 1)[0] == "a,b,c,d,e,f,n" for t in parts)
+    data = "".join(t.split("\n", 1)[1] for t in parts)
+    assert data == ',,"x""y", lead,"a,b","line\nbreak",65.5\n'
     back = read_csv_text(spark, path, df.columns).first()
     assert tuple(back) == ("", "", 'x"y', " lead", "a,b", "line\nbreak", "65.5")
 
