@@ -176,3 +176,17 @@ def test_transfer_load_with_a_legacy_encoding(spark, tmp_path):
     loose = load_transfer(df, str(tmp_path / "latin"), text="ISO-8859-1").first()
     assert loose["status"] == "loaded"
     assert spark.read.parquet(str(tmp_path / "latin/ae")).first()["AETERM"] == "na\xfasea"
+
+
+def test_second_data_set_in_one_file_is_rejected(spark, tmp_path):
+    rows = [("S-1", 1.0, "x", "MILD", 1.0, 1.0)]
+    first = xpt_files.write_xpt("AE", AE_LAYOUT, rows)
+    second = xpt_files.write_xpt("AE2", AE_LAYOUT, rows)
+    # a second member: its headers follow the first member's data (library header dropped)
+    two = first + second[3 * xpt_files.RECORD:]
+    df = files_df(spark, {"two.xpt": two, "one.xpt": first})
+    assert sorted(r[0] for r in xpt.scan(df, AE_VARIABLES).select("file_name").collect()) == ["one.xpt"]
+    report = {r["file_name"]: r["status"] for r in load_transfer(df, str(tmp_path / "t")).collect()}
+    assert report == {"two.xpt": "rejected", "one.xpt": "loaded"}
+    reason = spark.read.parquet(str(tmp_path / "t/rejected_files")).first()["reason"]
+    assert reason == xpt.REASON_MEMBERS

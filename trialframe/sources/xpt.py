@@ -14,7 +14,7 @@ per variable padded to whole records, an OBS header record, and the
 observations back to back, blank-padded to a whole record.  Numbers are IBM
 hexadecimal floating point, big-endian, 2 to 8 bytes; a first byte of ``.``,
 ``_`` or ``A``-``Z`` followed by zero bytes is a missing value.  Each file
-holds one data set.
+must hold one data set; a file with a second member is rejected.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ MISSING_FIRST_BYTES = [0x2E, 0x5F] + list(range(0x41, 0x5B))
 REASON_ALIGNMENT = "length is not a whole number of 80-byte records"
 REASON_HEADER = "headers are not the version 5 transport layout"
 REASON_TEXT = "text is not valid UTF-8"
+REASON_MEMBERS = "file holds more than one data set"
 
 
 def _lit(v) -> Column:
@@ -112,12 +113,16 @@ def _header(c: Column) -> Column:
     obs_pos = 8 * RECORD + F.floor((n_vars * NAMESTR_SIZE + RECORD - 1) / RECORD).cast("int") * RECORD
     obs_ok = F.coalesce(headers & (n_vars >= 0) & (size >= obs_pos + RECORD), F.lit(False))
     obs_ok = obs_ok & F.coalesce(_ascii(c, obs_pos, 48) == OBS_HEADER, F.lit(False))
+    # A second member header after the first OBS header means a second data set.
+    data_area = c.substr(obs_pos + RECORD + 1, size).cast("string")
+    single = ~F.coalesce(data_area.contains(MEMBER_HEADER), F.lit(False))
     return F.struct(
         size.alias("size"),
         ((size % RECORD) == 0).alias("aligned"),
         headers.alias("headers"),
         n_vars.alias("n_vars"),
         obs_ok.alias("obs_ok"),
+        single.alias("single"),
         F.when(headers, F.upper(F.rtrim(_ascii(c, 5 * RECORD + 8, 8)))).alias("member"),
         (obs_pos + RECORD).alias("data_start"),
     )
@@ -155,14 +160,17 @@ def _layout(c: Column, h: Column) -> Column:
         data_len = h["size"] - h["data_start"]
         n_max = F.when(width > 0, F.floor(data_len / width).cast("int")).otherwise(F.lit(0))
         n_min = F.greatest(F.lit(0), F.ceil((data_len - (RECORD - 1)) / width).cast("int"))
-        valid = h["aligned"] & h["obs_ok"]
+        valid = h["aligned"] & h["obs_ok"] & h["single"]
 
         def count(w: Column) -> Column:
             return n_max - _trailing_blank_rows(c, h["data_start"], w, n_min, n_max)
 
         return F.struct(
             valid.alias("valid"),
-            F.when(~h["aligned"], F.lit(REASON_ALIGNMENT)).when(~h["obs_ok"], F.lit(REASON_HEADER)).alias("reason"),
+            F.when(~h["aligned"], F.lit(REASON_ALIGNMENT))
+            .when(~h["obs_ok"], F.lit(REASON_HEADER))
+            .when(~h["single"], F.lit(REASON_MEMBERS))
+            .alias("reason"),
             h["member"].alias("member"),
             F.when(h["obs_ok"], h["n_vars"]).alias("n_vars"),
             v.alias("vars"),
