@@ -2,12 +2,15 @@
 
 Jobs write to a shared folder that every executor can reach: the session
 setting ``trialframe.output.dir`` if given, else the folder the cluster names
-in ``spark.checkpoint.dir``.  Each run writes under a new sub-folder of its
+in ``spark.checkpoint.dir``.  A local session without either gets a scratch
+folder of its own; on a cluster that is an error, since executors would each
+write to their own disk.  Each run writes under a new sub-folder of its
 own, so runs never touch each other's files.
 """
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -17,6 +20,12 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "trialframe.output.dir"
 
 
+def _is_local(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process, which shares every folder."""
+    master = spark.conf.get("spark.master", "") or ""
+    return master == "local" or master.startswith("local[")
+
+
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -25,6 +34,9 @@ def output_root(spark: SparkSession) -> str:
         except (AttributeError, PySparkNotImplementedError):
             # Spark Connect sessions have no SparkContext.
             root = None
+    if not root and _is_local(spark):
+        root = tempfile.mkdtemp(prefix="trialframe-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             f"no output folder: set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder"
