@@ -68,7 +68,10 @@ def _band_starts(largest: int) -> list[int]:
 def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """One key per sketch segment, for each size band in which a similar document can lie.
 
-    The sketch is sparse: a segment is the XOR of the codes of its odd bits.
+    The sketch is sparse: a segment is the XOR of the codes of its odd bits.  A few
+    segments more than ``d + 1`` make sure that two similar documents agree on more
+    segments than a document usually has empty ones.  Then one that both fill is
+    among them, and the empty ones, which unrelated documents share, need no key.
     """
     n = len(shingles)
     if not n:
@@ -78,14 +81,19 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     codes, keys = mix(shingles, 7), []
     for band in range(low, high + 1):
         most = 2 * (int(starts[band] * BAND_GROWTH)) * (100 - percent) // (100 + percent)
-        segments = most + 1
+        fill = starts[band] * percent / 100 / (most + 1)
+        spare = 3 + int(1.5 * (most + 1) * np.exp(-fill))
+        segments = most + 1 + spare
         # The hashes are sorted, so each segment is one run of them.
         segment = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         runs = np.flatnonzero(np.diff(segment, prepend=np.uint64(segments)))
         parity = np.zeros(segments, np.uint64)
         parity[segment[runs].astype(np.int64)] = np.bitwise_xor.reduceat(codes, runs)
         place = np.arange(segments, dtype=np.uint64) + np.uint64(band << 40)
-        keys.append(signed(mix(parity ^ mix(place, 11), 13)))
+        found = signed(mix(parity ^ mix(place, 11), 13))
+        filled = np.zeros(segments, bool)
+        filled[segment[runs].astype(np.int64)] = True
+        keys.append(found[filled] if segments - filled.sum() <= spare else found)
     return np.concatenate(keys)
 
 
