@@ -108,3 +108,21 @@ def test_basic_column_order(spark):
     assert out.columns == ["STUDYID", "USUBJID", "SUBJID", "AGEU", "AGE", "AGEGRP1", "SEX", "RACE",
                            "TRTSDT", "TRTEDT", "TRT01P", "TRT01A", "FASFL"]
     assert out.where("USUBJID = 'U2'").first()["TRT01A"] == "Xanomeline Low Dose"
+
+
+def test_stray_qualifiers_do_not_change_adsl(spark):
+    dm, supp, ex, ds = tables(spark)
+    stray = spark.createDataFrame(
+        [("DM", "U1", "DSSEQ", "1", "NOTE", "x", 90), ("DM", "U1", "", "", "AGE", "99", 91), ("DM", "U1", "", "", "age", "98", 92)],
+        SUPP,
+    )
+    plain = sorted(map(str, adsl(dm, supp, ex, ds).collect()))
+    assert sorted(map(str, adsl(dm, supp.unionByName(stray), ex, ds).collect())) == plain
+
+
+def test_absent_qualifier_table_is_an_error(spark):
+    from trialframe.sources.study import MissingTableError
+
+    dm, _, ex, ds = tables(spark)
+    with pytest.raises(MissingTableError, match="suppdm"):
+        adsl(dm, None, ex, ds)

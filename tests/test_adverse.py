@@ -87,16 +87,16 @@ def test_treatment_emergent_flag(spark):
     assert got == {1: (first, "N"), 2: (first, "Y"), 3: (first, "N"), 4: (None, "N"), 5: (None, "N")}
 
 
-def test_max_severity_uses_exact_grades(spark):
+def test_max_severity_folds_case_and_keeps_ungraded_pairs(spark):
     from trialframe.plans.adverse import ae_max_severity
 
     ae = spark.createDataFrame(
         [("S1", "A", "MILD"), ("S1", "A", "SEVERE"), ("S1", "A", "MODERATE"), ("S1", "B", "Mild"),
-         ("S1", "C", "MILD"), ("S1", "C", ""), ("S2", "A", "MODERATE")],
+         ("S1", "C", "MILD"), ("S1", "C", ""), ("S2", "A", "MODERATE"), ("S2", "B", "")],
         "USUBJID string, AEDECOD string, AESEV string",
     )
     got = sorted(tuple(r) for r in ae_max_severity(ae).collect())
-    assert got == [("S1", "A", "SEVERE"), ("S1", "C", "MILD"), ("S2", "A", "MODERATE")]
+    assert got == [("S1", "A", "SEVERE"), ("S1", "B", "MILD"), ("S1", "C", "MILD"), ("S2", "A", "MODERATE"), ("S2", "B", None)]
 
 
 def test_exposure_duration_counts_both_ends(spark):

@@ -54,9 +54,11 @@ def test_aggregations_are_partial_before_shuffle(spark, folder):
     assert "partial_count" in text
 
 
-def test_top_terms_broadcast_is_bounded(spark, folder):
-    text = plan(adverse.top_ae_by_arm_job(spark, folder))
-    assert "TakeOrderedAndProject" in text and "Arguments: 5, [count" in text
+def test_top_terms_read_events_once(spark, folder):
+    for job in (adverse.top_ae_by_arm_job, adverse.top_ae_by_arm_subjects_job):
+        text = plan(job(spark, folder))
+        assert "TakeOrderedAndProject" in text and "Arguments: 5, [total" in text
+        assert text.count("/ae.parquet]") == 1
 
 
 def test_histogram_reads_range_as_scalar_subquery(spark, folder):

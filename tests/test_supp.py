@@ -87,3 +87,16 @@ def test_blank_idvar_rows_can_merge_by_subject(spark):
     assert out.columns == ["USUBJID", "DSSEQ", "DSDECOD", "SUBJ", "NOTE"]
     got = sorted((r["USUBJID"], r["DSSEQ"], r["SUBJ"], r["NOTE"]) for r in out.collect())
     assert got == [("S1", 1.0, "s", None), ("S1", 2.0, "s", "n1"), ("S2", 2.0, None, None)]
+
+
+def test_names_that_differ_only_in_case_both_merge(spark):
+    from trialframe.operators.supp import supp_merge
+
+    dm = spark.createDataFrame([("U1", "F")], "USUBJID string, SEX string")
+    rows = [("DM", "U1", "", "", "Note", "a", 1), ("DM", "U1", "", "", "NOTE", "b", 2)]
+    supp = spark.createDataFrame(
+        rows, "RDOMAIN string, USUBJID string, IDVAR string, IDVARVAL string, QNAM string, QVAL string, _row_id long"
+    )
+    merged = supp_merge(dm, supp, "DM")
+    assert merged.columns == ["USUBJID", "SEX", "NOTE", "Note"]
+    assert tuple(merged.first()) == ("U1", "F", "b", "a")

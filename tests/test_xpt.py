@@ -97,7 +97,7 @@ def test_transfer_load_report_and_tables(spark, tmp_path):
     report = {r["file_name"]: tuple(r)[1:] for r in load_transfer(files_df(spark, named), out).collect()}
     assert report == {"AE_1.XPT": ("AE", "loaded", 2, 6), "ae_2.xpt": ("AE", "loaded", 1, 6),
                       "empty.xpt": ("DM", "loaded", 0, 6), "cut.xpt": ("DM", "rejected", None, None)}
-    assert spark.read.parquet(f"{out}/ae").count() == 3
+    assert spark.read.parquet(f"{out}/tables/ae").count() == 3
     rejected = spark.read.parquet(f"{out}/rejected_files").collect()
     assert [r["file_name"] for r in rejected] == ["cut.xpt"] and rejected[0]["reason"] == xpt.REASON_ALIGNMENT
 
@@ -157,7 +157,7 @@ def test_transfer_domains_get_their_qualifiers(spark, tmp_path):
     assert set(report) == {"DM"}
     assert report["DM"]["n_rows"] == 2 and report["DM"]["qualifier_columns"] == ["ITT", "SAFETY"]
     merged = {r["USUBJID"]: (r["ITT"], r["SAFETY"]) for r in spark.read.parquet(str(tmp_path / "t/merged/dm")).collect()}
-    assert merged == {"S-1": ("N", None), "S-2": (None, "Y")}
+    assert merged == {"S-1": ("Y", None), "S-2": (None, "Y")}
 
 
 def test_legacy_single_byte_text_with_an_encoding(spark):
@@ -175,7 +175,7 @@ def test_transfer_load_with_a_legacy_encoding(spark, tmp_path):
     assert strict["status"] == "rejected"
     loose = load_transfer(df, str(tmp_path / "latin"), text="ISO-8859-1").first()
     assert loose["status"] == "loaded"
-    assert spark.read.parquet(str(tmp_path / "latin/ae")).first()["AETERM"] == "na\xfasea"
+    assert spark.read.parquet(str(tmp_path / "latin/tables/ae")).first()["AETERM"] == "na\xfasea"
 
 
 def test_second_data_set_in_one_file_is_rejected(spark, tmp_path):
@@ -190,3 +190,28 @@ def test_second_data_set_in_one_file_is_rejected(spark, tmp_path):
     assert report == {"two.xpt": "rejected", "one.xpt": "loaded"}
     reason = spark.read.parquet(str(tmp_path / "t/rejected_files")).first()["reason"]
     assert reason == xpt.REASON_MEMBERS
+
+
+def test_a_data_set_may_be_called_report(spark, tmp_path):
+    rows = [("S-1", 1.0, "x", "MILD", 1.0, 1.0)]
+    df = files_df(spark, {"r.xpt": xpt_files.write_xpt("REPORT", AE_LAYOUT, rows)})
+    assert load_transfer(df, str(tmp_path / "t")).first()["status"] == "loaded"
+    assert spark.read.parquet(str(tmp_path / "t/tables/report")).count() == 1
+
+
+def test_events_by_arm_straight_from_transport_files(spark, tmp_path):
+    from trialframe.plans.transfer import ae_by_arm_from_transfer
+    from trialframe.sources.study import MissingTableError
+
+    ae = [("USUBJID", "char", 20), ("AEDECOD", "char", 20), ("AESEV", "char", 10)]
+    dm = [("USUBJID", "char", 20), ("ACTARM", "char", 20)]
+    # made-up events; S-9 is not in DM
+    events = [("S-1", "RASH", "MILD"), ("S-1", "RASH", "MILD"), ("S-2", "RASH", "SEVERE"), ("S-9", "FALL", "MILD")]
+    named = {"ae.xpt": xpt_files.write_xpt("AE", ae, events),
+             "dm.xpt": xpt_files.write_xpt("DM", dm, [("S-1", "Placebo"), ("S-2", "High")])}
+    out = str(tmp_path / "t")
+    got = sorted(tuple(r) for r in ae_by_arm_from_transfer(files_df(spark, named), out).collect())
+    assert got == [("RASH", "High", 1), ("RASH", "Placebo", 2)]
+    assert {tuple(r) for r in spark.read.parquet(f"{out}/ae_severity").collect()} == {("MILD", 3), ("SEVERE", 1)}
+    with pytest.raises(MissingTableError, match="dm"):
+        ae_by_arm_from_transfer(files_df(spark, {"ae.xpt": named["ae.xpt"]}), str(tmp_path / "u"))

@@ -36,8 +36,11 @@ def merge_left(
     left_other = [c for c in left.columns if c.lower() not in key_set]
     right_other = [c for c in right.columns if c.lower() not in key_set]
     clash = {c.lower() for c in left_other} & {c.lower() for c in right_other}
-    lx, rx = left.alias("_l"), right.alias("_r")
-    cond = [qcol(k, "_l") == qcol(k, "_r") for k in keys]
+    # The right side gets names of its own, so names that differ only in case stay apart.
+    private = {c: f"_r{i}" for i, c in enumerate(right.columns)}
+    place = {c.lower(): p for c, p in private.items()}
+    lx, rx = left.alias("_l"), right.toDF(*private.values())
+    cond = [qcol(k, "_l") == F.col(place[k.lower()]) for k in keys]
     joined = lx.join(rx, cond, how)
     out = []
     for c in left.columns:
@@ -45,7 +48,7 @@ def merge_left(
         out.append(qcol(c, "_l").alias(name))
     for c in right_other:
         name = c + suffixes[1] if c.lower() in clash else c
-        out.append(qcol(c, "_r").alias(name))
+        out.append(F.col(private[c]).alias(name))
     return joined.select(*out)
 
 

@@ -10,27 +10,13 @@ from pyspark.sql import functions as F
 from trialframe.operators.names import qcol
 
 
-def max_pivot_names(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
-
-
 def distinct_names(df: DataFrame, column: str) -> list[str]:
     """Distinct non-null values of ``column``, sorted by code point.
 
-    Runs one small job.  The result becomes a list of output columns, so it
-    is capped at ``spark.sql.pivotMaxValues``; pass names explicitly to the
-    pivot functions to skip this job.
+    Runs one small job.  The result becomes a list of output columns; pass
+    names explicitly to the pivot functions to skip it.
     """
-    cap = max_pivot_names(df)
-    rows = (
-        df.where(qcol(column).isNotNull())
-        .select(qcol(column).alias("name"))
-        .distinct()
-        .limit(cap + 1)
-        .collect()
-    )
-    if len(rows) > cap:
-        raise ValueError(f"more than {cap} distinct values in {column}; pass the names")
+    rows = df.where(qcol(column).isNotNull()).select(qcol(column).alias("name")).distinct().collect()
     return sorted(r["name"] for r in rows)
 
 

@@ -9,20 +9,24 @@ and of the reduced inputs are shared by all joins.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.functions.codes import bin_values, case_select, map_codes, map_codes_default, yn_flag
 from trialframe.functions.dates import iso_date_sql, parse_iso_date
+from trialframe.functions.text import is_missing_text
 from trialframe.operators.columns import conditional_assign, filter_equals, rename_and_fill, rename_vars, select_vars
 from trialframe.operators.joins import merge_left
 from trialframe.operators.names import qcol
+from trialframe.operators.pivot import pivot_first
 from trialframe.operators.profile import assert_unique_key, group_min_max
 from trialframe.operators.ranking import latest_per_key
-from trialframe.operators.supp import supp_merge
+from trialframe.operators.supp import domain_rows
 from trialframe.plans.settings import StudySettings
 from trialframe.sources.paths import new_run_dir
-from trialframe.sources.study import StudyFolder
+from trialframe.sources.study import MissingTableError, StudyFolder
 
 KEY = "USUBJID"
 DEFAULT = StudySettings()
@@ -177,6 +181,29 @@ def exposure_duration(dm: DataFrame, ex: DataFrame) -> DataFrame:
 
 # --- whole tables -----------------------------------------------------------
 
+def subject_flags(dm: DataFrame, suppdm: DataFrame | None, settings: StudySettings = DEFAULT):
+    """DM with the subject-level qualifiers that ADSL needs, and settings that name them.
+
+    Only the named qualifiers are read, and they get private column names, so other
+    qualifiers, record-level rows and clashing names cannot change the result.  A
+    qualifier that never occurs is null.
+    """
+    if suppdm is None:
+        raise MissingTableError("study table 'suppdm' not found: it holds the population and completer qualifiers")
+    names = sorted({settings.completer_qualifier, *settings.flag_names})
+    rows = domain_rows(suppdm, "DM")
+    if "IDVAR" in rows.columns:
+        rows = rows.where(is_missing_text(F.col("IDVAR")))
+    private = {n: f"_qualifier_{n}" for n in names}
+    wide = pivot_first(rows, [KEY], names=names).toDF(KEY, *private.values())
+    named = replace(
+        settings,
+        completer_qualifier=private[settings.completer_qualifier],
+        flag_names={private[n]: flag for n, flag in settings.flag_names.items()},
+    )
+    return merge_left(dm, wide, KEY), named
+
+
 def build_adsl(
     dm: DataFrame,
     suppdm: DataFrame | None,
@@ -185,7 +212,7 @@ def build_adsl(
     settings: StudySettings = DEFAULT,
 ) -> DataFrame:
     """The 26-column ADSL, one row per DM row (no key check; see :func:`adsl`)."""
-    subjects = supp_merge(dm, suppdm, "DM")
+    subjects, settings = subject_flags(dm, suppdm, settings)
     with_dates = treatment_dates(subjects, ex)
     with_eos = merge_left(with_dates, latest_disposition(ds, settings), KEY).withColumn(
         "EOSSTT", F.coalesce("EOSSTT", F.lit(settings.ongoing))
@@ -238,7 +265,7 @@ def adsl_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build ADSL from DM, SUPPDM, EX and DS, check its key and write it as Parquet."""
     study = StudyFolder(spark, folder)
     dm, ex, ds = study.table("dm"), study.table("ex"), study.table("ds")
-    table = adsl(dm, study.optional("suppdm"), ex, ds)
+    table = adsl(dm, study.table("suppdm"), ex, ds)
     return write_table(table, new_run_dir(spark, "adsl") + "/adsl")
 
 
@@ -272,9 +299,9 @@ def end_of_study_job(spark: SparkSession, folder: str) -> DataFrame:
 def _end_of_treatment(spark: SparkSession, folder: str, require_reason: bool) -> DataFrame:
     study = StudyFolder(spark, folder)
     dm = study.table("dm").select(KEY)
-    subjects = supp_merge(dm, study.optional("suppdm"), "DM")
+    subjects, settings = subject_flags(dm, study.table("suppdm"))
     eos = merge_left(subjects, latest_disposition(study.table("ds")), KEY)
-    return end_of_treatment(eos, require_reason=require_reason).select(KEY, "EOTSTT", "DCTREAS")
+    return end_of_treatment(eos, settings, require_reason=require_reason).select(KEY, "EOTSTT", "DCTREAS")
 
 
 def end_of_treatment_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,8 +340,8 @@ def exposure_duration_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def population_flags_job(spark: SparkSession, folder: str) -> DataFrame:
     study = StudyFolder(spark, folder)
-    subjects = supp_merge(study.table("dm").select(KEY), study.optional("suppdm"), "DM")
-    return population_flags(subjects).select(KEY, *DEFAULT.flag_names.values())
+    subjects, settings = subject_flags(study.table("dm").select(KEY), study.table("suppdm"))
+    return population_flags(subjects, settings).select(KEY, *DEFAULT.flag_names.values())
 
 
 # --- reference SQL (DuckDB, over views named after the study tables) --------

@@ -76,17 +76,25 @@ def top_terms(ae: DataFrame, dm: DataFrame, k: int = 5) -> DataFrame:
     return top_k_values(counts, "AEDECOD", k, counts=counts)
 
 
+def _arms_of_top_terms(pairs: DataFrame, weight, k: int) -> DataFrame:
+    """``AEDECOD, ACTARM, count`` of the ``k`` terms with the largest summed ``weight``.
+
+    Each term keeps its few arms as a list while the terms are ranked, so the
+    counts are computed once.
+    """
+    terms = pairs.where(F.col("AEDECOD").isNotNull()).groupBy("AEDECOD")
+    totals = terms.agg(F.sum(weight).alias("total"), F.collect_list(F.struct("ACTARM", "count")).alias("arms"))
+    top = totals.orderBy(F.desc("total"), "AEDECOD").limit(k)
+    return top.select("AEDECOD", F.inline("arms")).where(F.col("ACTARM").isNotNull())
+
+
 def top_ae_by_arm(ae: DataFrame, dm: DataFrame, k: int = 5) -> DataFrame:
     """Listing rows per ``(AEDECOD, ACTARM)`` for the ``k`` most frequent terms.
 
     Events without a DM row count toward the ranking but belong to no arm.
-    The term list is at most ``k`` rows, so it is broadcast into a semi-join.
     """
     pairs = listing_counts(ae, dm, ["AEDECOD"], ["ACTARM"])
-    totals = pairs.where(F.col("AEDECOD").isNotNull()).groupBy("AEDECOD").agg(F.sum("count").alias("count"))
-    top = top_k_values(totals, "AEDECOD", k, counts=totals)
-    chosen = filter_in_set(pairs, top, "AEDECOD", bounded=True)
-    return chosen.where(F.col("ACTARM").isNotNull()).select("AEDECOD", "ACTARM", "count")
+    return _arms_of_top_terms(pairs, F.col("count"), k).select("AEDECOD", "ACTARM", "count")
 
 
 def top_ae_rows(ae: DataFrame, dm: DataFrame, k: int = 5) -> DataFrame:
@@ -100,15 +108,16 @@ def top_ae_rows(ae: DataFrame, dm: DataFrame, k: int = 5) -> DataFrame:
 def top_ae_by_arm_subjects(ae: DataFrame, dm: DataFrame, k: int = 5) -> DataFrame:
     """Distinct subjects per ``(AEDECOD, ACTARM)`` for the ``k`` terms with most subjects."""
     term_subjects = ae.where(qcol("AEDECOD").isNotNull() & qcol(KEY).isNotNull()).select(KEY, "AEDECOD").distinct()
-    totals = term_subjects.groupBy("AEDECOD").agg(F.count(F.lit(1)).alias("count"))
-    top = top_k_values(totals, "AEDECOD", k, counts=totals)
-    chosen = filter_in_set(term_subjects, top, "AEDECOD", bounded=True)
-    arms = dm.where(qcol("ACTARM").isNotNull()).select(KEY, "ACTARM").distinct()
-    return (
-        chosen.join(arms, on=KEY, how="inner")
+    arms = dm.where(qcol(KEY).isNotNull()).groupBy(KEY).agg(F.collect_set("ACTARM").alias("arms"))
+    # A subject counts in each of its arms, but once toward the ranking.
+    pairs = (
+        term_subjects.join(arms, on=KEY, how="left")
+        .select("AEDECOD", F.posexplode_outer("arms").alias("nth", "ACTARM"))
         .groupBy("AEDECOD", "ACTARM")
-        .agg(F.count_distinct(qcol(KEY)).alias("n_subjects"))
+        .agg(F.count(F.lit(1)).alias("count"), F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("subjects"))
     )
+    top = _arms_of_top_terms(pairs, F.col("subjects"), k)
+    return top.select("AEDECOD", "ACTARM", F.col("count").alias("n_subjects"))
 
 
 def severity_by_arm(ae: DataFrame, dm: DataFrame) -> DataFrame:
@@ -165,12 +174,12 @@ SEVERITY_ORDER = ["MILD", "MODERATE", "SEVERE"]
 def ae_max_severity(ae: DataFrame) -> DataFrame:
     """Per subject and coded term, the most severe grade recorded (``AESEV``).
 
-    Only the exact grades of :data:`SEVERITY_ORDER` count; a pair with no
-    graded event does not appear.  A hash aggregation of a small grade number.
+    Grades are the values of :data:`SEVERITY_ORDER` in any case; a pair with no
+    graded event has a null grade.  A hash aggregation of a small grade number.
     """
-    grade = map_codes("AESEV", {g: i + 1 for i, g in enumerate(SEVERITY_ORDER)})
-    graded = ae.where(qcol(KEY).isNotNull() & qcol("AEDECOD").isNotNull()).withColumn("_g", grade)
-    worst = graded.where(F.col("_g").isNotNull()).groupBy(KEY, "AEDECOD").agg(F.max("_g").alias("_g"))
+    known = ae.where(qcol(KEY).isNotNull() & qcol("AEDECOD").isNotNull()).withColumn("_s", F.upper(F.trim("AESEV")))
+    grade = map_codes("_s", {g: i + 1 for i, g in enumerate(SEVERITY_ORDER)})
+    worst = known.withColumn("_g", grade).groupBy(KEY, "AEDECOD").agg(F.max("_g").alias("_g"))
     names = {i + 1: g for i, g in enumerate(SEVERITY_ORDER)}
     return worst.select(KEY, "AEDECOD", map_codes("_g", names).alias("AESEV"))
 
@@ -328,9 +337,9 @@ AE_TREATMENT_EMERGENT_SQL = (
 )
 
 AE_MAX_SEVERITY_SQL = (
-    "SELECT USUBJID, AEDECOD, CASE max(CASE AESEV WHEN 'MILD' THEN 1 WHEN 'MODERATE' THEN 2 WHEN 'SEVERE' THEN 3 END) "
+    "SELECT USUBJID, AEDECOD, CASE max(CASE upper(trim(AESEV)) WHEN 'MILD' THEN 1 WHEN 'MODERATE' THEN 2 WHEN 'SEVERE' THEN 3 END) "
     "WHEN 1 THEN 'MILD' WHEN 2 THEN 'MODERATE' WHEN 3 THEN 'SEVERE' END AS AESEV FROM ae "
-    "WHERE USUBJID IS NOT NULL AND AEDECOD IS NOT NULL AND AESEV IN ('MILD', 'MODERATE', 'SEVERE') "
+    "WHERE USUBJID IS NOT NULL AND AEDECOD IS NOT NULL "
     "GROUP BY USUBJID, AEDECOD"
 )
 

@@ -90,8 +90,7 @@ def load_domains_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "load_domains")
     parts = []
     for code, df in merged.items():
-        parent_cols = set(study.table(code.lower()).columns)
-        added = sorted(c for c in df.columns if c not in parent_cols)
+        added = sorted(df.columns[len(study.table(code.lower()).columns) :])
         path = f"{out}/{code.lower()}"
         df.write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)

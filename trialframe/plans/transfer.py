@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from trialframe.operators.names import qcol
-from trialframe.operators.pivot import max_pivot_names
+from trialframe.plans.adverse import ae_severity, top_ae_by_arm
 from trialframe.sources import xpt
 from trialframe.sources.paths import new_run_dir
 from trialframe.sources.study import StudyFolder, load_domains
@@ -103,16 +103,12 @@ def member_variables(loaded: DataFrame) -> dict[str, list[tuple[str, str]]]:
     A variable stored as a number in one file and as text in another becomes
     text.  The result has one entry per distinct member and variable.
     """
-    cap = max_pivot_names(loaded)
     rows = (
         loaded.select(F.col("xpt.member").alias("member"), F.explode("xpt.vars").alias("v"))
         .groupBy("member", F.col("v.name").alias("name"))
         .agg(F.min("v.varnum").alias("varnum"), F.collect_set("v.type").alias("types"))
-        .limit(cap + 1)
         .collect()
     )
-    if len(rows) > cap:
-        raise ValueError(f"more than {cap} distinct (member, variable) pairs in the transfer")
     members: dict[str, list] = {}
     for r in sorted(rows, key=lambda r: (r["member"], r["varnum"], r["name"])):
         types = set(r["types"])
@@ -125,7 +121,9 @@ def load_transfer(files: DataFrame, out_dir: str, text: str = "utf-8") -> DataFr
     """Load a transfer: one Parquet table per member, rejected files quarantined.
 
     Writes ``<out_dir>/report``, ``<out_dir>/rejected_files`` (with the raw
-    bytes and the reason) and ``<out_dir>/<lower(member)>`` for each member.
+    bytes and the reason) and ``<out_dir>/tables/<lower(member)>`` for each member.
+    Qualifier tables (``SUPP...``) get a ``_row_id`` that follows file name and row
+    order, so that the first value of a qualifier is known.
     Text is UTF-8 by default, and a file holding invalid UTF-8 is rejected;
     ``text`` may name another character set Spark's ``decode`` supports.
     Returns the report as written.
@@ -134,14 +132,20 @@ def load_transfer(files: DataFrame, out_dir: str, text: str = "utf-8") -> DataFr
     report = transfer_report(files, text)
     report.write.mode("errorifexists").parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
-    laid = _status(xpt.with_layout(files.select("file_name", "content", "size_bytes")), text)
-    laid.where(~F.col("_loaded")).select(
-        "file_name", F.col("xpt.member").alias("member"), F.col("_reason").alias("reason"), "size_bytes", "content"
+    # The written report says which files to read; their texts are not checked again.
+    rejected = report.where("status = 'rejected'").select("file_name", "member", "reason")
+    files.select("file_name", "size_bytes", "content").join(rejected, "file_name").select(
+        "file_name", "member", "reason", "size_bytes", "content"
     ).write.mode("errorifexists").parquet(f"{out_dir}/rejected_files")
-    loaded = laid.where(F.col("_loaded"))
+    accepted = report.where("status = 'loaded'").select("file_name", "member")
+    loaded = xpt.with_layout(files.select("file_name", "content").join(accepted.select("file_name"), "file_name", "left_semi"))
     for member, variables in member_variables(loaded).items():
-        table = xpt.observations(loaded.where(F.col("xpt.member") == F.lit(member)), variables, text)
-        table.write.mode("errorifexists").parquet(f"{out_dir}/{member.lower()}")
+        names = accepted.where(F.col("member") == F.lit(member)).select("file_name")
+        own = xpt.with_layout(files.select("file_name", "content").join(names, "file_name", "left_semi"))
+        table = xpt.observations(own, variables, text)
+        if member.upper().startswith("SUPP"):
+            table = table.withColumn("_row_id", F.struct("file_name", "obs"))
+        table.write.mode("errorifexists").parquet(f"{out_dir}/tables/{member.lower()}")
     return report.select("file_name", "member", "status", "n_obs", "n_vars")
 
 
@@ -150,26 +154,22 @@ def load_transfer_domains(spark: SparkSession, files: DataFrame, out_dir: str, d
 
     Members are loaded as in :func:`load_transfer`; every loaded member that
     has a ``SUPP`` partner (or is listed in ``domains``) is merged as
-    :func:`trialframe.sources.study.load_domains` does.  The loaded tables
-    carry no record id, so a repeated qualifier keeps its smallest value.
+    :func:`trialframe.sources.study.load_domains` does.  Of a repeated qualifier
+    the first value counts, in the order of file names and of rows in a file.
     Returns one row per domain: ``domain, n_rows, n_columns, qualifier_columns``.
     """
-    report = load_transfer(files, f"{out_dir}/tables")
-    cap = max_pivot_names(report)
+    report = load_transfer(files, out_dir)
     members = sorted(
         r["member"]
-        for r in report.where("status = 'loaded'").select("member").distinct().limit(cap + 1).collect()
+        for r in report.where("status = 'loaded'").select("member").distinct().collect()
     )
-    if len(members) > cap:
-        raise ValueError(f"more than {cap} data sets in the transfer")
     if domains is None:
         domains = [m for m in members if not m.startswith("SUPP")]
     study = StudyFolder(spark, f"{out_dir}/tables", suffix="")
     merged = load_domains(study, domains)
     parts = []
     for code, df in merged.items():
-        parent_cols = set(study.table(code.lower()).columns)
-        added = sorted(c for c in df.columns if c not in parent_cols)
+        added = sorted(df.columns[len(study.table(code.lower()).columns) :])
         path = f"{out_dir}/merged/{code.lower()}"
         df.write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
@@ -192,5 +192,26 @@ def xpt_load_domains_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_transfer_domains(spark, _files(spark, folder), new_run_dir(spark, "xpt_load_domains"))
 
 
+def ae_by_arm_from_transfer(files: DataFrame, out_dir: str) -> DataFrame:
+    """Load a study's transport files and count its adverse events.
+
+    Writes the loaded tables and rejected files as :func:`load_transfer` does and the
+    events per severity to ``<out_dir>/ae_severity``.  Returns the events per actual
+    arm of the five most frequent coded terms.  Fails, naming the data set, if no
+    readable file holds AE or DM.
+    """
+    load_transfer(files, out_dir)
+    study = StudyFolder(files.sparkSession, f"{out_dir}/tables", suffix="")
+    ae, dm = study.table("ae"), study.table("dm")
+    ae_severity(ae, dm).write.mode("errorifexists").parquet(f"{out_dir}/ae_severity")
+    return top_ae_by_arm(ae, dm)
+
+
+def ae_by_arm_from_transfer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Adverse events by arm, straight from the study's transport files."""
+    files = StudyFolder(spark, folder).table("study_transfer")
+    return ae_by_arm_from_transfer(files, new_run_dir(spark, "ae_by_arm_from_transfer"))
+
+
 def xpt_transfer_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_transfer(_files(spark, folder), new_run_dir(spark, "xpt_transfer_load"))

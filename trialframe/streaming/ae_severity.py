@@ -7,10 +7,11 @@ watermark: an event extracted months late still counts.
 
 Progress and state live in the checkpoint folder, so a stopped query resumes
 from its last committed batch and no event is counted twice or lost.  Each
-batch appends the complete current counts, tagged with the batch id and a
-per-attempt id, to the output folder; appends never remove files, and the
-current result is the latest batch (any one attempt of it, since a retried
-batch recomputes the same counts from the same state).
+batch appends the complete current counts, tagged with the batch id, a
+per-attempt id and the number of rows, to the output folder.  Appends never
+remove files.  An attempt that stopped half-way has fewer rows than it says and
+is ignored, so the current result is the latest batch with a complete attempt
+(any one, since a retried batch recomputes the same counts from the same state).
 """
 
 from __future__ import annotations
@@ -34,21 +35,50 @@ def subject_counts(dm: DataFrame) -> DataFrame:
     return dm.groupBy(KEY).agg(F.count(F.lit(1)).alias("_k"))
 
 
+def _append_complete(df: DataFrame, path: str, batch: int = 0) -> None:
+    """Append ``df`` as one attempt that says how many rows it has."""
+    df = df.persist()
+    try:
+        tags = {"_batch": F.lit(batch).cast("long"), "_attempt": F.lit(uuid.uuid4().hex), "_rows": F.lit(df.count())}
+        df.withColumns(tags).write.mode("append").parquet(path)
+    finally:
+        df.unpersist()
+
+
+def _latest_complete(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of the latest batch that has a complete attempt, or ``None``."""
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as err:
+        # Missing, or left without a single finished file by a crash.
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    attempts = rows.groupBy("_batch", "_attempt").agg(F.count(F.lit(1)).alias("n"), F.max("_rows").alias("_rows"))
+    best = attempts.where("n = _rows").orderBy(F.desc("_batch"), "_attempt").first()
+    if best is None:
+        return None
+    return rows.where((F.col("_batch") == best["_batch"]) & (F.col("_attempt") == best["_attempt"])).drop(
+        "_batch", "_attempt", "_rows"
+    )
+
+
 def subject_snapshot(dm: DataFrame, path: str) -> DataFrame:
-    """DM's per-subject counts, written to ``path`` on first use and read back after.
+    """Counts of the subjects that repeat in DM, written to ``path`` on first use and read back after.
 
-    The stream joins every micro-batch to this compact table instead of
+    An event of any other subject counts once, so the table is tiny for a sound DM.
+    It always holds one row without a subject, which marks it as written.  The stream joins every micro-batch to this compact table instead of
     re-aggregating DM, and a restarted query keeps counting against the same
     snapshot.
     """
     spark = dm.sparkSession
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-    subject_counts(dm).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    found = _latest_complete(spark, path)
+    if found is None:
+        marker = spark.range(1).select(F.lit(None).cast(dm.schema[KEY].dataType).alias(KEY), F.lit(1).cast("long").alias("_k"))
+        repeated = subject_counts(dm).where(F.col(KEY).isNotNull() & (F.col("_k") > 1))
+        _append_complete(repeated.unionByName(marker), path)
+        found = _latest_complete(spark, path)
+    return found
 
 
 def severity_stream(events: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -66,12 +96,7 @@ def severity_stream(events: DataFrame, subjects: DataFrame) -> DataFrame:
 
 def _append_batch(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-            .withColumn("_attempt", F.lit(uuid.uuid4().hex))
-            .write.mode("append")
-            .parquet(output)
-        )
+        _append_complete(batch, output, batch_id)
 
     return write
 
@@ -109,17 +134,20 @@ def start_severity_counts(
 
 def current_counts(spark: SparkSession, output: str) -> DataFrame:
     """The latest complete counts written by the query."""
-    batches = spark.read.parquet(output)
-    last = batches.agg(F.max("_batch")).scalar()
-    latest = batches.where(F.col("_batch") == last)
-    attempt = latest.agg(F.min("_attempt")).scalar()
-    return latest.where(F.col("_attempt") == attempt).select("AESEV", "count")
+    found = _latest_complete(spark, output)
+    if found is None:
+        return spark.createDataFrame([], "AESEV string, count long")
+    return found.select("AESEV", "count")
+
 
+def ae_severity_stream_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Run the counting query over AE until it has caught up, then return the counts.
 
-def ae_severity_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the counting query over AE until it has caught up, then return the counts."""
+    ``run_dir`` holds the checkpoint and the counts.  Give the folder of an earlier run
+    to go on from where it stopped; by default the run starts afresh.
+    """
     study = StudyFolder(spark, folder)
-    run = new_run_dir(spark, "ae_severity_stream")
+    run = run_dir or new_run_dir(spark, "ae_severity_stream")
     events_path = study.path("ae")
     query = start_severity_counts(spark, events_path, study.table("dm"), f"{run}/checkpoint", f"{run}/counts")
     query.awaitTermination()
