@@ -65,24 +65,27 @@ def _band_starts(largest: int) -> list[int]:
     return starts
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """One key per sketch segment, for each size band in which a similar document can lie.
 
     The sketch is sparse: a segment is the XOR of the codes of its odd bits.  A few
     segments more than ``d + 1`` make sure that two similar documents agree on more
     segments than a document usually has empty ones.  Then one that both fill is
     among them, and the empty ones, which unrelated documents share, need no key.
+
+    Also returns how many keys, at least, the document shares with any similar one.
     """
     n = len(shingles)
     if not n:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), 0
     starts = _band_starts(n * 100 // percent)
     low, high = np.searchsorted(starts, [n, n * 100 // percent], side="right") - 1
-    codes, keys = mix(shingles, 7), []
+    codes, keys, shared = mix(shingles, 7), [], []
     for band in range(low, high + 1):
-        most = 2 * (int(starts[band] * BAND_GROWTH)) * (100 - percent) // (100 + percent)
+        top = int(starts[band] * BAND_GROWTH)
+        most = 2 * top * (100 - percent) // (100 + percent)
         fill = starts[band] * percent / 100 / (most + 1)
-        spare = 3 + int(1.5 * (most + 1) * np.exp(-fill))
+        spare = 3 + most // 8 + int(1.5 * (most + 1) * np.exp(-fill))
         segments = most + 1 + spare
         # The hashes are sorted, so each segment is one run of them.
         segment = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
@@ -93,18 +96,26 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         found = signed(mix(parity ^ mix(place, 11), 13))
         filled = np.zeros(segments, bool)
         filled[segment[runs].astype(np.int64)] = True
-        keys.append(found[filled] if segments - filled.sum() <= spare else found)
-    return np.concatenate(keys)
+        if segments - filled.sum() > spare:
+            keys.append(found)
+            shared.append(1)
+            continue
+        keys.append(found[filled])
+        differ = (n + min(n * 100 // percent, top)) * (100 - percent) // (100 + percent)
+        shared.append(max(1, int(filled.sum()) - differ))
+    return np.concatenate(keys), min(shared)
 
 
 def _sketches(shingle: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            sizes, codes, keys, dense = [], [], [], []
+            sizes, codes, keys, needs, dense = [], [], [], [], []
             for found in shingle_sets(batch.column("text"), shingle):
                 sizes.append(len(found))
                 codes.append(np.bitwise_xor.reduce(mix(found, 3)) if len(found) else np.uint64(0))
-                keys.append(segment_keys(found, percent))
+                own, need = segment_keys(found, percent)
+                keys.append(own)
+                needs.append(need)
                 odd = np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256) & 1
                 dense.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
@@ -113,10 +124,11 @@ def _sketches(shingle: int, percent: int):
                     batch.column("id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(signed(np.array(codes, np.uint64))),
+                    pa.array(needs, pa.int64()),
                     *[pa.array(np.ascontiguousarray(c)) for c in np.array(dense).T],
                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys), pa.int64())),
                 ],
-                names=["id", "n", "code", *SKETCH, "keys"],
+                names=["id", "n", "code", "need", *SKETCH, "keys"],
             )
 
     return run
@@ -155,7 +167,7 @@ def near_duplicates(
     sketches = stored(
         docs.mapInArrow(
             _sketches(shingle, percent),
-            f"id {id_type}, n long, code long, {', '.join(f'{s} long' for s in SKETCH)}, keys array<long>",
+            f"id {id_type}, n long, code long, need long, {', '.join(f'{s} long' for s in SKETCH)}, keys array<long>",
         ),
         "sketches",
     )
@@ -170,8 +182,17 @@ def near_duplicates(
         .where("size > 1"),
         "buckets",
     )
+    # A document that shares fewer keys than any similar one would is on its own.
+    able = (
+        buckets.groupBy("id")
+        .agg(F.count(F.lit(1)).alias("keys"))
+        .join(sketches.select("id", "need"), "id")
+        .where("keys >= need")
+        .select("id")
+    )
+    buckets = stored(buckets.join(able, "id", "left_semi"), "buckets")
     near = stored(docs.join(buckets.select("id").distinct(), "id", "left_semi"), "near")
-    outline = sketches.select("id", "n", *SKETCH).join(buckets.select("id").distinct(), "id", "left_semi")
+    outline = sketches.select("id", "n", "need", *SKETCH).join(buckets.select("id").distinct(), "id", "left_semi")
     sides = {s: outline.select([F.col(c).alias(f"{c}_{s}") for c in outline.columns]) for s in "ab"}
     distance = reduce(lambda x, y: x + y, [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH])
     may_link = (distance * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)) & (
@@ -218,8 +239,10 @@ def near_duplicates(
     rest = (
         left.join(right, "key")
         .where((F.col("id_a") < F.col("id_b")) & (F.col("part_a") != F.col("part_b")) & may_link)
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-        .distinct()
+        .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+        .agg(F.count(F.lit(1)).alias("keys"), F.max(F.greatest("need_a", "need_b")).alias("need"))
+        .where("keys >= need")
+        .select("a", "b")
     )
     joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(verified(rest)))
 
