@@ -68,6 +68,15 @@ def _vectors(rows: np.ndarray, weights: np.ndarray, axes: np.ndarray) -> np.ndar
     return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), np.float32(1e-9))
 
 
+def _leading_axes(rows: np.ndarray, axes: int, steps: int = 8) -> np.ndarray:
+    """The leading right singular vectors, by subspace iteration; needs little more room than the rows."""
+    found = np.random.default_rng(0).normal(size=(rows.shape[1], axes + 16)).astype(np.float32)
+    for _ in range(steps):
+        found = np.linalg.qr(rows.T @ (rows @ found))[0]
+    _, _, turn = np.linalg.svd(rows @ found, full_matrices=False)
+    return np.ascontiguousarray(found @ turn[:axes].T)
+
+
 def fit_neighbours(labelled: DataFrame, most: int = 4000, axes: int = 64) -> LabelledVectors:
     """Make the reference vectors from ``id, text, label`` (0 or 1).
 
@@ -94,9 +103,7 @@ def fit_neighbours(labelled: DataFrame, most: int = 4000, axes: int = 64) -> Lab
         return LabelledVectors(np.ones(2 * HALF, np.float32), np.zeros((2 * HALF, 1), np.float32), np.zeros((0, 1), np.float32), labels, 0.5)
     # Rare trigrams say more about a document than those that all share.
     weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
-    scaled = rows * weights
-    _, vectors = np.linalg.eigh(scaled.T @ scaled)
-    basis = np.ascontiguousarray(vectors[:, ::-1][:, :axes])
+    basis = _leading_axes(rows * weights, axes)
     return LabelledVectors(weights, basis, _vectors(rows, weights, basis), labels, float(labels.mean()))
 
 
