@@ -49,6 +49,7 @@ JOBS = {
     "xpt_scan": transfer.xpt_scan_job,
     "xpt_transfer_load": transfer.xpt_transfer_load_job,
     "xpt_load_domains": transfer.xpt_load_domains_job,
+    "ae_by_arm_from_transfer": transfer.ae_by_arm_from_transfer_job,
 }
 
 
@@ -63,7 +64,10 @@ def main(argv: list[str] | None = None) -> None:
     if not spark.conf.get(OUTPUT_DIR_CONF, None):
         spark.conf.set(OUTPUT_DIR_CONF, args.out)
     result = JOBS[args.job](spark, args.study)
-    result.write.mode("errorifexists").parquet(f"{args.out.rstrip('/')}/{args.job}")
+    path = f"{args.out.rstrip('/')}/{args.job}"
+    result.write.mode("errorifexists").parquet(path)
+    if args.job == "unique_key_check" and not spark.read.parquet(path).isEmpty():
+        parser.exit(1, f"subjects repeat in demographics; they are listed in {path}\n")
 
 
 if __name__ == "__main__":
