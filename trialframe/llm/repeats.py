@@ -1,7 +1,7 @@
 """Exact removal of long strings that repeat across a corpus, by prefix-free parsing.
 
 Every text is cut into phrases where a rolling hash triggers: the smallest
-24-byte hash within each 100-byte string is its trigger, so a trigger depends
+40-byte hash within each 100-byte string is its trigger, so a trigger depends
 on nothing but the string itself, and equal strings lie at the same place of
 equally triggered phrases.  A phrase is the run of string starts that share a
 trigger, together with all bytes those strings cover.
@@ -29,7 +29,9 @@ from trialframe.llm.tables import one_row_per_id, read_table, stored
 from trialframe.llm.text import _CODES, mix, pieces, signed, text_buffer
 
 LENGTH = 100
-TRIGGER = 24
+# Longer triggers are shared by chance less often, which leaves fewer suffixes to order,
+# but cut texts into more phrases.
+TRIGGER = 40
 
 
 def _pair(left: np.ndarray, right: np.ndarray, gap: int) -> np.ndarray:
@@ -46,7 +48,7 @@ def rolling_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     h = {1: _CODES[:256][data]}
     for k in (1, 2, 4, 8, 16, 32):
         h[2 * k] = _pair(h[k], h[k], k)
-    trigger = _pair(h[16], h[8], 16)
+    trigger = _pair(h[32], h[8], 32)
     return trigger, _pair(_pair(h[64], h[32], 64), h[4], 96)
 
 
