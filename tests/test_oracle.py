@@ -6,7 +6,7 @@ import pytest
 
 from oracle import compare, duck
 from trialframe.operators.profile import DuplicateKeyError
-from trialframe.plans import adsl, adverse, export, profiles, qualifiers
+from trialframe.plans import adae, adsl, adverse, export, profiles, qualifiers
 from trialframe.streaming import ae_severity
 
 CASES = {
@@ -20,6 +20,7 @@ CASES = {
     "age_group_left_closed": (adsl.age_group_left_closed_job, adsl.AGE_GROUP_LEFT_CLOSED_SQL),
     "full_analysis_flag": (adsl.full_analysis_flag_job, adsl.FULL_ANALYSIS_FLAG_SQL),
     "population_flags": (adsl.population_flags_job, adsl.POPULATION_FLAGS_SQL),
+    "adae": (adae.adae_job, adae.ADAE_SQL),
     "adsl": (adsl.adsl_job, adsl.ADSL_SQL),
     "adsl_basic": (adsl.adsl_basic_job, adsl.ADSL_BASIC_SQL),
     "adsl_minimal": (adsl.adsl_minimal_job, adsl.ADSL_MINIMAL_SQL),
@@ -61,7 +62,7 @@ CASES = {
 
 ORDERED = {"ae_severity_frequency"}
 # Queries that must stop when a subject repeats in dm, as it does in the odd copy.
-KEY_CHECKED = {"adsl", "adsl_basic", "study_export"}
+KEY_CHECKED = {"adae", "adsl", "adsl_basic", "study_export"}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import argparse
 
-from trialframe.plans import adsl, adverse, checks, export, profiles, qualifiers, transfer
+from trialframe.plans import adae, adsl, adverse, checks, export, profiles, qualifiers, transfer
 from trialframe.session import build_session
 from trialframe.sources.paths import OUTPUT_DIR_CONF
 from trialframe.streaming import ae_severity
 
 JOBS = {
+    "adae": adae.adae_job,
     "adsl": adsl.adsl_job,
     "adsl_basic": adsl.adsl_basic_job,
     "adsl_minimal": adsl.adsl_minimal_job,
