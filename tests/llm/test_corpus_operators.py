@@ -172,6 +172,27 @@ def test_top_products_equal_all_products(spark):
     assert top_products(vectors.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_top_products_when_a_task_reads_short_vectors_first(spark):
+    rng = random.Random(6)
+    # The short vectors make the larger files, which Spark puts first.
+    rows = [(i, [10**6 + i] + [0] * 30) for i in range(200)]
+    rows += [(i, [rng.randint(-99, 99) for _ in range(31)]) for i in range(200, 400)]
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = top_products(spark.createDataFrame(rows, "id long, vector array<long>"), F.col("id") == 0, k=3).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert [(r["rank"], r["vec_id"]) for r in sorted(found)] == [(1, 199), (2, 198), (3, 197)]
+
+
 def test_languages_on_held_out_text(spark, nothing):
     rng = random.Random(2)
     say = lambda signs, n: " ".join("".join(rng.choice(signs) for _ in range(5)) for _ in range(n))

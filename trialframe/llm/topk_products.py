@@ -5,8 +5,8 @@ a singular value decomposition, so that the first coordinates carry most of each
 product.  A task walks down its candidates in blocks.  By the Cauchy-Schwarz
 inequality a product is at most the partial sum over the first coordinates plus
 the product of the remaining lengths; pairs whose bound lies under the query's
-k-th best score so far are dropped, and once the lengths alone rule out every
-query the rest of the partition is skipped.  What remains is scored exactly.
+k-th best score so far are dropped, and blocks whose greatest length alone rules
+out every query are skipped.  What remains is scored exactly.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -149,8 +150,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, query_block:
             for batch in batches:
                 for a in range(0, batch.num_rows, BLOCK):
                     piece = batch.slice(a, BLOCK)
-                    if search.hopeless(piece.column("length")[0].as_py()):
-                        break
+                    # A task may read several files, so lengths can rise again further on.
+                    if search.hopeless(pc.max(piece.column("length")).as_py()):
+                        continue
                     search.add(piece.column("id").to_numpy(), _matrix(piece.column("vector"), width))
                     search.least = np.maximum(search.least, first.least)
             row, column = np.nonzero(search.scores != np.iinfo(np.int64).min)
