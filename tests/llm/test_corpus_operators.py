@@ -247,7 +247,12 @@ def test_perspectives_mask_only_the_speaker(spark):
     trained = {name: [r["text"][s["start"] : s["end"]] for s in r["mask"]] for name, r in found.items()}
     assert trained == {"Ann": ["Hi < |end| ><|end|>\n", "<|end|>\n"], "Bob": ["Hello<|end|>\n"]}
     assert "<|user name=Ann|>\n" in found["Bob"]["text"] and "<|system|>\nBe kind." in found["Bob"]["text"]
-    assert rotate_perspectives(turns, turns_per_part=2).count() == 3
+    parts = rotate_perspectives(turns, turns_per_part=2).collect()
+    assert {(r["part"], r["perspective"]): len(r["mask"]) for r in parts} == {
+        (0, "Ann"): 1, (1, "Ann"): 1, (2, "Ann"): 0, (0, "Bob"): 0, (1, "Bob"): 1, (2, "Bob"): 0
+    }
+    for name in found:
+        assert "".join(r["text"] for r in sorted(parts) if r["perspective"] == name) == found[name]["text"]
     assert rotate_perspectives(turns.limit(0)).count() == 0
 
 

@@ -44,23 +44,25 @@ def rotate_perspectives(
     speaker keeps its role and is no participant.
 
     A dialogue is rendered in parts of ``turns_per_part`` turn numbers, so one of any
-    length stays within a task's memory; in each part the speakers who say something
-    there are its participants.  Turns without a speaker are shown as user
+    length stays within a task's memory.  Every participant gets every part, with an
+    empty mask where they are silent.  Turns without a speaker are shown as user
     ``unknown`` and give no perspective; null texts are shown as empty turns; turns
     without a number come first.  Repeated turns are all kept, ordered by speaker
     and text.  Rows without a conversation are left out, other columns ignored.
     Turn markers within texts are broken up.
     """
+    name = F.regexp_replace(_safe(F.col(speaker_col)), r"[\r\n]+", " ")
     turn = F.struct(
         F.col(turn_col).alias("turn"),
-        F.regexp_replace(_safe(F.col(speaker_col)), r"[\r\n]+", " ").alias("name"),
+        name.alias("name"),
         F.col(speaker_col).isNull().alias("nobody"),
         _safe(F.col(text_col)).alias("text"),
     )
     part = F.coalesce(F.floor(F.col(turn_col) / turns_per_part), F.lit(0)).cast("long")
+    known = turns.where(F.col(conversation_col).isNotNull())
+    conversation = F.col(conversation_col).alias("conversation")
     dialogues = (
-        turns.where(F.col(conversation_col).isNotNull())
-        .groupBy(F.col(conversation_col).alias("conversation"), part.alias("part"))
+        known.groupBy(conversation, part.alias("part"))
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .withColumn(
             "turns",
@@ -74,8 +76,10 @@ def rotate_perspectives(
             ),
         )
     )
-    speakers = F.array_distinct(F.transform(F.filter("turns", lambda t: t["speaker"].isNotNull() & ~t["system"]), lambda t: t["speaker"]))
-    views = dialogues.withColumn("perspective", F.explode(speakers))
+    speakers = known.where(F.col(speaker_col).isNotNull() & (name != system)).select(conversation, name.alias("perspective")).distinct()
+    # Pairing the narrow keys first keeps the parts of a long dialogue in separate tasks.
+    pairs = known.select(conversation, part.alias("part")).distinct().join(speakers, "conversation")
+    views = dialogues.join(pairs, ["conversation", "part"])
     said = F.transform("turns", lambda t: F.concat(_header(t, F.col("perspective")), t["text"], F.lit(CLOSE)))
     # Walk over the turns once, carrying the place reached and the ranges found.
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("mask"))
