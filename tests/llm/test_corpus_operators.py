@@ -207,6 +207,22 @@ def test_languages_on_held_out_text(spark, nothing):
     assert identify_languages(spark.createDataFrame([("x",)], "text string"), fit_languages(nothing)).first()["lang_pred"] == "und"
 
 
+def mixed_languages(rng, sizes):
+    """Made-up languages with five letters each: 20 texts of each one, and one text of them all."""
+    say = lambda signs, n: " ".join("".join(rng.choice(signs) for _ in range(5)) for _ in range(n))
+    signs = dict(zip(("l1", "l2", "l3", "l4", "l5"), ("abcde", "fghij", "klmno", "pqrst", "uvwxy"), strict=True))
+    rows = [(i, say(s, 30), name) for i, (name, s) in enumerate([*signs.items()] * 20)]
+    return rows, " ".join(say(signs[name], n) for name, n in sizes.items())
+
+
+def test_every_language_of_a_long_mixture_is_found(spark):
+    sizes = {"l1": 80, "l2": 60, "l3": 40, "l4": 20}
+    rows, mixture = mixed_languages(random.Random(7), sizes)
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = identify_languages(spark.createDataFrame([(1, mixture)], "doc_id long, text string"), model).first()
+    assert found["languages"] == pytest.approx({name: n / 200 for name, n in sizes.items()}, abs=0.03)
+
+
 def test_quality_on_held_out_text(spark):
     rng = random.Random(4)
     good = lambda: " ".join("".join(rng.choice("aeinrst") for _ in range(5)) for _ in range(40))

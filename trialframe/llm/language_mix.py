@@ -93,7 +93,7 @@ def _shares(likely: np.ndarray, first: np.ndarray, sizes: np.ndarray, shares: np
         shares = np.add.reduceat(part, first, axis=0) / sizes[:, None].astype(np.float32)
 
 
-def infer_shares(model: LanguageModel, texts: pa.Array, steps: int = 8, most: int = 3, cost: float = 2.0) -> np.ndarray:
+def infer_shares(model: LanguageModel, texts: pa.Array, steps: int = 8, cost: float = 2.0) -> np.ndarray:
     """The share of each language in each text's words; all 0 for a text without words."""
     data, offsets = text_buffer(texts)
     starts, ends, word = words(data, offsets)
@@ -114,13 +114,22 @@ def infer_shares(model: LanguageModel, texts: pa.Array, steps: int = 8, most: in
     shares, _ = _shares(likely, first, sizes, np.full((len(full), langs), 1 / langs, np.float32), steps)
     order = np.argsort(-shares, axis=1, kind="stable")
     best = np.full(len(full), -np.inf)
-    for k in range(1, min(most, langs) + 1):
+    for k in range(1, langs + 1):
+        price = cost * (k - 1) * np.log(sizes + 1)
+        # No fit is above 0, so more languages cannot win where their price alone is too high.
+        open_ = np.flatnonzero(best < -price)
+        if not len(open_):
+            break
+        if len(open_) < len(full):
+            likely = likely[np.repeat(best < -price, sizes)]
+            full, sizes, shares, order, best, price = (x[open_] for x in (full, sizes, shares, order, best, price))
+            first = np.cumsum(sizes) - sizes
         # The k most frequent languages, with the others ruled out.
         start = np.zeros_like(shares)
         np.put_along_axis(start, order[:, :k], np.maximum(np.take_along_axis(shares, order[:, :k], axis=1), 1e-3), axis=1)
         start /= start.sum(axis=1, keepdims=True)
         fitted, fit = _shares(likely, first, sizes, start, steps if k > 1 else 0)
-        fit = fit - cost * (k - 1) * np.log(sizes + 1)
+        fit = fit - price
         better = fit > best
         best[better] = fit[better]
         out[full[better]] = fitted[better]
