@@ -19,9 +19,9 @@ from trialframe.llm.tables import one_row_per_id, read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language or without a main one."""
+    """Drop documents without a recognisable language; mixtures of known languages stay."""
     found = identify_languages(docs, fit_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(
+    return found.where(F.col("lang_pred") != UNKNOWN).select(
         *[F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else F.col(c) for c in docs.columns]
     )
 

@@ -11,6 +11,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from trialframe.llm.components import components
 from trialframe.llm.language_mix import fit_languages, identify_languages
 from trialframe.llm.mixing import training_mix
@@ -223,6 +224,13 @@ def test_every_language_of_a_long_mixture_is_found(spark):
     assert found["languages"] == pytest.approx({name: n / 200 for name, n in sizes.items()}, abs=0.03)
 
 
+def test_pipeline_keeps_mixtures_of_known_languages(spark):
+    rows, mixture = mixed_languages(random.Random(8), {"l1": 40, "l2": 30, "l3": 30})
+    docs = spark.createDataFrame([*rows, (1000, mixture, None), (1001, "12 ?!", None)], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(100), 1000}
+
+
 def test_quality_on_held_out_text(spark):
     rng = random.Random(4)
     good = lambda: " ".join("".join(rng.choice("aeinrst") for _ in range(5)) for _ in range(40))
