@@ -46,7 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_test_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    found = contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    # Only exact phrases count, so none with gaps are looked for.
+    found = contamination(docs, read_table(spark, sf_dir, "benchmark"), gap=0)
     return docs.join(found.where(contaminated()).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -124,7 +124,8 @@ def test_contamination_equals_brute_force(spark, documents, nothing, texts):
             hit.update(p for a in places for p in range(a, a + size))
             found += [item] * bool(places)
         expected[i] = (len(w), len(hit), found)
-    assert {r[0]: (r[1], r[2], r[3]) for r in contamination(documents, table).collect()} == expected
+    for gap in (0, 2):
+        assert {r[0]: (r[1], r[2], r[3]) for r in contamination(documents, table, gap=gap).collect()} == expected
     assert sum(bool(e[2]) for e in expected.values()) >= 3
     assert contamination(nothing, table).count() == 0
     assert contamination(documents, table.limit(0)).where("n_hit > 0").count() == 0
@@ -137,6 +138,17 @@ def test_proximity_matches_allow_small_gaps(spark):
     assert [(r["first"], r["last"], r["words"], r["kind"]) for r in found] == [(0, 14, 14, "proximity")]
 
 
+def test_proximity_matches_of_short_items(spark):
+    texts = {1: [f"w{i}" for i in range(13)], 2: [f"v{i}" for i in range(13)], 3: ["x0", "x1", "x2", "x3"]}
+    items = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "item_id long, text string")
+    one = ["other" if i == 6 else w for i, w in enumerate(texts[1])]
+    most = [w if i % 3 == 0 else "other" for i, w in enumerate(texts[2])]
+    rows = [(1, one), (2, most), (3, ["x0", "other", "other", "x3"]), (4, [*texts[1], *most]), (5, ["w0", *["other"] * 3, *texts[1][4:]])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_hit"], r["items"], r["near_items"]) for r in contamination(docs, items).collect()}
+    assert found == {1: (0, [], [1]), 2: (0, [], [2]), 3: (0, [], [3]), 4: (13, [1], [2]), 5: (0, [], [])}
+
+
 def test_mix_meets_targets_and_follows_the_schedule(spark, documents, nothing, texts):
     plan = [("s0", 0.0, 1.0, 5.0), ("s1", 0.0, 0.5, 0.0), ("s1", 0.5, 1.0, 4.0), ("s2", 0.0, 1.0, 0.01)]
     schedule = spark.createDataFrame(plan, "source string, start double, end double, weight double")

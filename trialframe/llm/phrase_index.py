@@ -1,9 +1,11 @@
 """Benchmark decontamination with a positional inverted index.
 
 The index stores one posting (document, position, word) for each corpus word
-that some test item uses.  A test phrase is looked up from its rarest words:
-their posting lists, shifted back by the word's offset in the item, are
-intersected, which leaves the few places where the item could lie.  Only there
+that some test item uses.  A test phrase is looked up from two groups of rare
+neighbouring words, each longer than the gaps a match may have, so every match
+holds a word of both.  Each of these has another matching word close by, so pairs
+of near words are looked up; their places, shifted back by the offset in the item,
+are intersected, which leaves the few places where the item could lie.  Only there
 are the postings of the remaining words read.  Runs of matching offsets are
 exact phrase matches; runs with small gaps are proximity matches.
 """
@@ -32,22 +34,61 @@ def _item_words(items: DataFrame, window: int) -> DataFrame:
     return words.select("item", F.least(F.size("words"), F.lit(window)).alias("need"), F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
 
 
-def _rarest(item_words: DataFrame, postings: DataFrame) -> DataFrame:
-    """The two rarest words of every phrase, as ``item, at, word, need``."""
+def _rarest(item_words: DataFrame, postings: DataFrame, gap: int) -> DataFrame:
+    """``item, at, word, need``: words of every phrase of which any match holds two.
+
+    They are the rarest ``gap + 1`` neighbours in each half of the phrase, as a match
+    cannot miss them all; phrases too short for that give all their words.
+    """
     counts = postings.groupBy("word").agg(F.count(F.lit(1)).alias("postings"))
     begins = F.sequence(F.greatest(F.lit(0), F.col("at") - F.col("need") + 1), F.least("at", F.col("n") - F.col("need")))
-    order = Window.partitionBy("item", "begin").orderBy("postings", "at")
+    short = F.col("need") < 2 * (gap + 1)
+    half = Window.partitionBy("item", "begin", "half")
+    ahead = half.orderBy("at").rowsBetween(0, gap)
     return (
         item_words.join(counts, "word", "left")
         .withColumn("postings", F.coalesce("postings", F.lit(0)))
         .withColumn("begin", F.explode(begins))
-        .withColumn("rank", F.row_number().over(order))
-        .where("rank <= 2")
+        .withColumn("half", ~short & (2 * (F.col("at") - F.col("begin")) >= F.col("need")))
+        .withColumn("group", F.struct(F.sum("postings").over(ahead).alias("postings"), F.col("at").alias("from")))
+        .withColumn("whole", F.count(F.lit(1)).over(ahead) == gap + 1)
+        .withColumn("start", F.min(F.when(F.col("whole"), F.col("group"))).over(half)["from"])
+        .where(short | F.col("at").between(F.col("start"), F.col("start") + gap))
         .select("item", "at", "word", "need")
         .distinct()
     )
 
 
+def _pairs(documents: DataFrame, gap: int) -> DataFrame:
+    """``id, at, pair``: a hash of each word with each of the ``gap + 1`` words after it."""
+    words = documents.select("id", index_words("text").alias("words"))
+
+    def ahead(d: int) -> Column:
+        return F.zip_with(
+            "words", F.slice("words", d + 1, F.size("words")), lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y, F.lit(d)))
+        )
+
+    later = [ahead(d) for d in range(1, gap + 2)]
+    width = F.greatest(F.size("words"), F.lit(1))
+    return (
+        words.select("id", width.alias("width"), F.posexplode(F.concat(*later)).alias("place", "pair"))
+        .where("pair IS NOT NULL")
+        .select("id", (F.col("place") % F.col("width")).alias("at"), "pair")
+    )
+
+
+def _lookups(item_words: DataFrame, rarest: DataFrame, gap: int) -> DataFrame:
+    """``item, start, pair, offset``: the item's pairs of near words with a rare word at ``offset``."""
+    starts = F.explode(F.sequence(F.col("at") - gap - 1, F.col("at") - 1))
+    second = item_words.select("item", F.col("at").alias("end"), F.col("word").alias("second"), starts.alias("start"))
+    return (
+        item_words.select("item", F.col("at").alias("start"), F.col("word").alias("first"))
+        .join(second, ["item", "start"])
+        .select("item", "start", F.xxhash64("first", "second", F.col("end") - F.col("start")).alias("pair"), F.explode(F.array("start", "end")).alias("offset"))
+        .join(rarest.select("item", F.col("at").alias("offset")), ["item", "offset"])
+    )
+
+
 def _runs(matched: DataFrame, gap: int) -> DataFrame:
     """Runs of matched offsets with at most ``gap`` other words between two of them."""
     line = Window.partitionBy("id", "item", "shift").orderBy("at")
@@ -77,15 +118,18 @@ def phrase_matches(documents: DataFrame, items: DataFrame, window: int = 13, gap
         documents.select("id", F.posexplode(index_words("text")).alias("at", "word")).join(vocabulary, "word", "left_semi"),
         "postings",
     )
-    rarest = broadcast_if_small(_rarest(item_words, postings).withColumnRenamed("at", "offset"))
-    shifts = stored(
-        postings.join(rarest, "word")
-        .groupBy("id", "item", (F.col("at") - F.col("offset")).alias("shift"))
-        .agg(F.count(F.lit(1)).alias("lists"), F.first("need").alias("need"))
-        .where(F.col("lists") >= F.least("need", F.lit(2))),
-        "shifts",
+    rarest = stored(_rarest(item_words, postings, gap), "rarest")
+    places = (
+        _pairs(documents, gap)
+        .join(broadcast_if_small(_lookups(item_words, rarest, gap)), "pair")
+        .groupBy("id", "item", (F.col("at") - F.col("start")).alias("shift"))
+        .agg(F.min("offset").alias("least"), F.max("offset").alias("most"))
+        .where("least < most")
+        .select("id", "item", "shift")
     )
-    wanted = shifts.select("id", "item", "shift").join(broadcast_if_small(item_words.select("item", "at", "word", "need")), "item")
+    single = broadcast_if_small(rarest.where("need = 1").select("item", "word"))
+    shifts = stored(places.unionByName(postings.join(single, "word").select("id", "item", F.col("at").alias("shift"))), "shifts")
+    wanted = shifts.join(broadcast_if_small(item_words.select("item", "at", "word", "need")), "item")
     near = postings.join(broadcast_if_small(shifts.select("id").distinct()), "id", "left_semi")
     matched = wanted.join(
         near.select("id", F.col("at").alias("place"), F.col("word").alias("term")).withColumnRenamed("id", "doc"),
@@ -104,23 +148,27 @@ def contamination(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
+    gap: int = 2,
 ) -> DataFrame:
-    """``id, n_words, n_hit, items`` for every document.
+    """``id, n_words, n_hit, items, near_items`` for every document.
 
     ``n_hit`` counts the words inside exact phrase matches, ``items`` lists the test
-    items found.  Null texts have no words.  Rows with a null id are left out; of
+    items found so, and ``near_items`` those found only with some words missing,
+    at most ``gap`` in a row.  Null texts have no words.  Rows with a null id are left out; of
     rows that repeat an id the one with the greatest text counts.  Other columns
     are ignored.
     """
     docs = one_row_per_id(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text")
     tests = one_row_per_id(items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")), "item", "text")
+    exact = F.col("kind") == "phrase"
+    items_found = F.collect_set(F.when(exact, F.col("item")))
     hits = (
-        phrase_matches(docs, tests, window)
-        .where("kind = 'phrase'")
+        phrase_matches(docs, tests, window, gap)
         .groupBy("id")
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))).alias("n_hit"),
-            F.sort_array(F.collect_set("item")).alias("items"),
+            F.size(F.array_distinct(F.flatten(F.collect_list(F.when(exact, F.sequence("first", "last")))))).alias("n_hit"),
+            F.sort_array(items_found).alias("items"),
+            F.sort_array(F.array_except(F.collect_set(F.when(~exact, F.col("item"))), items_found)).alias("near_items"),
         )
     )
     item_type = tests.schema["item"].dataType.simpleString()
@@ -131,7 +179,7 @@ def contamination(
             F.col("id").alias(id_col),
             "n_words",
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-            F.coalesce("items", F.array().cast(f"array<{item_type}>")).alias("items"),
+            *[F.coalesce(c, F.array().cast(f"array<{item_type}>")).alias(c) for c in ("items", "near_items")],
         )
     )
 
@@ -152,4 +200,5 @@ def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         contaminated().alias("contaminated"),
+        F.array_sort(F.transform("near_items", lambda x: x.cast("string"))).alias("near_items"),
     )
