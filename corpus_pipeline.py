@@ -7,7 +7,7 @@ result to the shared output folder and hands the written table to the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.llm.language_mix import UNKNOWN, fit_languages, identify_languages
@@ -33,10 +33,30 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return rows.join(first, "doc_id", "left_semi").select(*docs.columns)
 
 
+# Read one sign per byte: the end of a character at the start, or its beginning at the end.
+BROKEN = r"^[\x80-\xBF]+|(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
+
+
+def _whole_characters(kept: Column, spans: Column) -> Column:
+    """The text that is left when ``spans`` are cut out, without the characters that a cut has broken."""
+    start = F.struct(F.lit(0).alias("gone"), F.array().cast("array<int>").alias("cuts"))
+
+    def step(state: Column, span: Column) -> Column:
+        gone = state["gone"] + span["end"] - span["start"]
+        return F.struct(gone.alias("gone"), F.concat(state["cuts"], F.array(span["start"] - state["gone"])).alias("cuts"))
+
+    def piece(begin: Column, end: Column) -> Column:
+        signs = F.decode(F.substring(kept, begin + 1, end - begin), "ISO-8859-1")
+        return F.encode(F.regexp_replace(signs, BROKEN, ""), "ISO-8859-1").cast("string")
+
+    cuts = F.aggregate(spans, start, step)["cuts"]
+    pieces = F.zip_with(F.concat(F.array(F.lit(0)), cuts), F.concat(cuts, F.array(F.length(kept))), piece)
+    return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(kept.cast("string"))
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus; documents of which nothing is left go."""
-    # A cut within a character leaves bytes that are no text; they go too.
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    text = _whole_characters(F.col("kept"), F.col("spans"))
     cleaned = remove_repeats(docs).where("n_bytes = 0 OR length(kept) > 0").select("doc_id", text.alias("text"))
     rest = docs.drop("text", "n_chars")
     return (

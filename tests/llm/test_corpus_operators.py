@@ -11,7 +11,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import cut_repeated_passages, keep_known_languages
 from trialframe.llm.components import components
 from trialframe.llm.language_mix import fit_languages, identify_languages
 from trialframe.llm.mixing import training_mix
@@ -243,6 +243,16 @@ def test_pipeline_keeps_mixtures_of_known_languages(spark):
     assert kept == {*range(100), 1000}
 
 
+def test_pipeline_trims_only_characters_broken_by_a_cut(spark):
+    # The signs around the passage share a byte, so the cuts in the second text fall within them.
+    rng = random.Random(9)
+    passage = "".join(rng.choice("abcdefgh") for _ in range(150))
+    texts = {1: f"\ufffd one \u00e9{passage}\u00e9 end \u00c5", 2: f"\ufffd two \u0129{passage}\u00e8\ufffd", 3: f"x\u00e9{passage}\u00e9y\ufffd", 4: "\ufffd"}
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in texts.items()], "doc_id long, text string, n_chars long")
+    found = {r["doc_id"]: r["text"] for r in cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: texts[1], 2: "\ufffd two \ufffd", 3: "xy\ufffd", 4: "\ufffd"}
+
+
 def test_quality_on_held_out_text(spark):
     rng = random.Random(4)
     good = lambda: " ".join("".join(rng.choice("aeinrst") for _ in range(5)) for _ in range(40))
