@@ -1,16 +1,28 @@
-"""Transport-file transfers: scans of known data set shapes and whole-transfer loads."""
+"""Transport-file transfers: scans of known data set shapes and whole-transfer loads.
+
+A load reads every file once, cuts it into blocks of observations and keeps these in
+a scratch folder, one sub-folder per data set.  The tables are decoded from there,
+so a transfer of many data sets is not read again for each of them.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from trialframe.operators.names import qcol
+from trialframe.plans.adsl import adsl, write_table
 from trialframe.plans.adverse import ae_severity, top_ae_by_arm
 from trialframe.sources import xpt
-from trialframe.sources.paths import new_run_dir
-from trialframe.sources.study import StudyFolder, load_domains
+from trialframe.plans.settings import StudySettings
+from trialframe.sources.paths import new_run_dir, scratch_dir
+from trialframe.sources.study import MissingTableError, StudyFolder, load_domains
+
+# Data sets that the subject-level table is derived from.
+ADSL_MEMBERS = ["DM", "SUPPDM", "EX", "DS"]
 
 # Variables of the adverse-event and demographics transport data sets.
 AE_VARIABLES = [
@@ -56,8 +68,8 @@ def first_valid_file(files: DataFrame, variables) -> str | None:
     """Name of the first readable file, by name, of the given shape with valid UTF-8 text."""
     laid = xpt.with_layout(files.select("file_name", "content"))
     ok = laid.where(F.col("xpt.valid") & (xpt.file_signature() == F.lit(xpt.signature(variables))))
-    row = ok.where(xpt.text_is_valid()).agg(F.min("file_name").alias("f")).collect()[0]
-    return row["f"]
+    checked = xpt.in_blocks(ok).groupBy("file_name").agg(F.bool_and(xpt.text_is_valid()).alias("ok"))
+    return checked.where("ok").agg(F.min("file_name").alias("f")).first()["f"]
 
 
 def decode_binary_job(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
@@ -69,86 +81,153 @@ def decode_binary_job(spark: SparkSession, folder: str, file_name: str | None =
     return decode_binary(raw)
 
 
-def _utf8(text: str) -> bool:
-    return text.lower().replace("_", "-") in ("utf-8", "utf8")
+@dataclass(frozen=True)
+class Transfer:
+    """A transfer cut into blocks (see :func:`stage_transfer`), ready to be decoded by data set.
 
+    ``report`` has one row per file: ``file_name, member, status`` (``loaded`` or
+    ``rejected``)``, n_obs, n_vars, reason``.
+    """
 
-def _status(laid: DataFrame, text: str = "utf-8") -> DataFrame:
-    text_ok = F.when(F.col("xpt.valid"), xpt.text_is_valid() if _utf8(text) else F.lit(True))
-    return laid.withColumns(
-        {
-            "_loaded": F.coalesce(F.col("xpt.valid") & text_ok, F.lit(False)),
-            "_reason": F.coalesce(F.col("xpt.reason"), F.when(~text_ok, F.lit(xpt.REASON_TEXT))),
-        }
-    )
+    blocks: DataFrame
+    report: DataFrame
+    text: str
+
+    def loaded(self, member: str | None = None) -> DataFrame:
+        """Blocks of the accepted files, of one data set or of all."""
+        accepted = self.report.where("status = 'loaded'").select("file_name")
+        blocks = self.blocks if member is None else self.blocks.where(F.col("member") == F.lit(member))
+        return blocks.join(accepted, "file_name", "left_semi")
+
+    def variables(self) -> dict[str, list[tuple[str, str]]]:
+        """Each data set's variables in stored order, from one job over the files' layouts.
+
+        Names are upper case, as SAS does not tell cases apart.  A variable stored as a
+        number in one file and as text in another becomes text.  The result has one
+        entry per distinct data set and variable.
+        """
+        rows = (
+            self.loaded().where("first = 0")
+            .select("member", F.explode("xpt.vars").alias("v"))
+            .groupBy("member", xpt.upper(F.col("v.name")).alias("name"))
+            .agg(F.min("v.varnum").alias("varnum"), F.collect_set("v.type").alias("types"))
+            .collect()
+        )
+        members: dict[str, list] = {}
+        for r in sorted(rows, key=lambda r: (r["member"], r["varnum"], r["name"])):
+            types = set(r["types"])
+            kind = "num" if types == {xpt.NUMERIC} else "char" if types == {xpt.CHARACTER} else "any"
+            members.setdefault(r["member"], []).append((r["name"], kind))
+        return members
 
+    def table(self, member: str, variables: list[tuple[str, str]]) -> DataFrame:
+        """All rows of a data set: ``file_name, row_in_file``, then its variables.
 
-def transfer_report(files: DataFrame, text: str = "utf-8") -> DataFrame:
-    """Per file: member, status (``loaded``/``rejected``), reason, ``n_obs``, ``n_vars``."""
-    laid = _status(xpt.with_layout(files.select("file_name", "content")), text)
-    loaded = F.col("_loaded")
-    return laid.select(
-        "file_name",
-        F.col("xpt.member").alias("member"),
-        F.when(loaded, "loaded").otherwise("rejected").alias("status"),
-        F.when(loaded, F.col("xpt.n_obs").cast("long")).alias("n_obs"),
-        F.when(loaded, F.col("xpt.n_vars").cast("int")).alias("n_vars"),
-        F.col("_reason").alias("reason"),
-    )
+        The first two names are longer than a transport file allows, so no variable
+        can have them.
+        """
+        return xpt.observations(self.loaded(member), variables, self.text, row_col="row_in_file")
 
 
-def member_variables(loaded: DataFrame) -> dict[str, list[tuple[str, str]]]:
-    """Each member's variables in NAMESTR order, from one job over file headers only.
+def stage_transfer(files: DataFrame, path: str, text: str = "utf-8") -> Transfer:
+    """Cut all files into blocks, check their text and write both to ``path``.
 
-    A variable stored as a number in one file and as text in another becomes
-    text.  The result has one entry per distinct member and variable.
+    Text is UTF-8 by default, and a file holding invalid UTF-8 is rejected; ``text`` may
+    name another character set Spark's ``decode`` supports.
     """
-    rows = (
-        loaded.select(F.col("xpt.member").alias("member"), F.explode("xpt.vars").alias("v"))
-        .groupBy("member", F.col("v.name").alias("name"))
-        .agg(F.min("v.varnum").alias("varnum"), F.collect_set("v.type").alias("types"))
-        .collect()
+    spark = files.sparkSession
+    text_ok = xpt.text_is_valid() if xpt.is_utf8(text) else F.lit(True)
+    blocks = xpt.in_blocks(xpt.with_layout(files.select("file_name", "content"))).select(
+        "*", text_ok.alias("text_ok"), F.col("xpt.member").alias("member")
+    )
+    blocks.write.partitionBy("member").parquet(f"{path}/blocks")
+    blocks = spark.read.schema(blocks.schema).parquet(f"{path}/blocks")
+    checked = blocks.groupBy("file_name").agg(
+        *[F.any_value(c).alias(c) for c in ("member", "xpt.reason", "xpt.valid", "xpt.n_obs", "xpt.n_vars")],
+        F.bool_and("text_ok").alias("text_ok"),
+    )
+    loaded = F.col("`xpt.valid`") & F.col("text_ok")
+    report = checked.select(
+        "file_name",
+        "member",
+        F.when(loaded, "loaded").otherwise("rejected").alias("status"),
+        F.when(loaded, F.col("`xpt.n_obs`").cast("long")).alias("n_obs"),
+        F.when(loaded, F.col("`xpt.n_vars`").cast("int")).alias("n_vars"),
+        F.coalesce("`xpt.reason`", F.when(~F.col("text_ok"), F.lit(xpt.REASON_TEXT))).alias("reason"),
     )
-    members: dict[str, list] = {}
-    for r in sorted(rows, key=lambda r: (r["member"], r["varnum"], r["name"])):
-        types = set(r["types"])
-        kind = "num" if types == {xpt.NUMERIC} else "char" if types == {xpt.CHARACTER} else "any"
-        members.setdefault(r["member"], []).append((r["name"], kind))
-    return members
+    return Transfer(blocks, write_table(report, f"{path}/report"), text)
+
+
+def write_rejected(files: DataFrame, transfer: Transfer, path: str) -> None:
+    """Set the rejected files aside, whole and with the reason."""
+    rejected = transfer.report.where("status = 'rejected'").select("file_name", "member", "reason")
+    files.select("file_name", "size_bytes", "content").join(rejected, "file_name").select(
+        "file_name", "member", "reason", "size_bytes", "content"
+    ).write.mode("errorifexists").parquet(path)
 
 
 def load_transfer(files: DataFrame, out_dir: str, text: str = "utf-8") -> DataFrame:
-    """Load a transfer: one Parquet table per member, rejected files quarantined.
+    """Load a transfer: one Parquet table per data set, rejected files quarantined.
 
     Writes ``<out_dir>/report``, ``<out_dir>/rejected_files`` (with the raw
-    bytes and the reason) and ``<out_dir>/tables/<lower(member)>`` for each member.
-    Qualifier tables (``SUPP...``) get a ``_row_id`` that follows file name and row
-    order, so that the first value of a qualifier is known.
-    Text is UTF-8 by default, and a file holding invalid UTF-8 is rejected;
-    ``text`` may name another character set Spark's ``decode`` supports.
-    Returns the report as written.
+    bytes and the reason) and ``<out_dir>/tables/<lower(member)>`` for each data set,
+    its rows numbered by ``file_name`` and ``row_in_file``.  ``text`` is as in
+    :func:`stage_transfer`.  Returns the report as written.
     """
-    spark = files.sparkSession
-    report = transfer_report(files, text)
-    report.write.mode("errorifexists").parquet(f"{out_dir}/report")
-    report = spark.read.parquet(f"{out_dir}/report")
-    # The written report says which files to read; their texts are not checked again.
-    rejected = report.where("status = 'rejected'").select("file_name", "member", "reason")
-    files.select("file_name", "size_bytes", "content").join(rejected, "file_name").select(
-        "file_name", "member", "reason", "size_bytes", "content"
-    ).write.mode("errorifexists").parquet(f"{out_dir}/rejected_files")
-    accepted = report.where("status = 'loaded'").select("file_name", "member")
-    loaded = xpt.with_layout(files.select("file_name", "content").join(accepted.select("file_name"), "file_name", "left_semi"))
-    for member, variables in member_variables(loaded).items():
-        names = accepted.where(F.col("member") == F.lit(member)).select("file_name")
-        own = xpt.with_layout(files.select("file_name", "content").join(names, "file_name", "left_semi"))
-        table = xpt.observations(own, variables, text)
-        if member.upper().startswith("SUPP"):
-            table = table.withColumn("_row_id", F.struct("file_name", "obs"))
-        table.write.mode("errorifexists").parquet(f"{out_dir}/tables/{member.lower()}")
+    with scratch_dir(files.sparkSession, "transfer") as work:
+        transfer = stage_transfer(files, work, text)
+        report = write_table(transfer.report, f"{out_dir}/report")
+        write_rejected(files, transfer, f"{out_dir}/rejected_files")
+        for member, variables in transfer.variables().items():
+            write_table(transfer.table(member, variables), f"{out_dir}/tables/{member.lower()}")
     return report.select("file_name", "member", "status", "n_obs", "n_vars")
 
 
+def in_record_order(table: DataFrame) -> DataFrame:
+    """Add ``_row_id``, which puts the rows of a loaded data set in order of file name and position."""
+    return table.withColumn("_row_id", F.struct("file_name", "row_in_file"))
+
+
+class LoadedTables(StudyFolder):
+    """The tables that :func:`load_transfer` wrote to ``out_dir``, with a ``_row_id``."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        super().__init__(spark, f"{out_dir}/tables", suffix="")
+
+    def optional(self, name: str) -> DataFrame | None:
+        found = super().optional(name)
+        return None if found is None else in_record_order(found)
+
+
+def adsl_from_transfer(
+    files: DataFrame, out_dir: str, text: str = "utf-8", settings: StudySettings = StudySettings()
+) -> DataFrame:
+    """Derive ADSL from a study's transport files and write it to ``<out_dir>/adsl``.
+
+    The data sets DM, SUPPDM, EX and DS each hold the rows of all their readable files;
+    others are not decoded.  Where the first value of a subject counts, rows go by file
+    name and position.  Rejected files go to ``<out_dir>/rejected_files``.  Fails before
+    it writes either if one of the four has no readable file, which the error names, or if
+    a subject repeats in DM.
+    """
+    with scratch_dir(files.sparkSession, "transfer") as work:
+        transfer = stage_transfer(files, work, text)
+        variables = transfer.variables()
+        missing = [m for m in ADSL_MEMBERS if m not in variables]
+        if missing:
+            raise MissingTableError(f"no readable transport file holds the data set {', '.join(missing)}")
+        tables = [in_record_order(transfer.table(m, variables[m])) for m in ADSL_MEMBERS]
+        subjects = adsl(*tables, settings)
+        write_rejected(files, transfer, f"{out_dir}/rejected_files")
+        return write_table(subjects, f"{out_dir}/adsl")
+
+
+def adsl_from_transfer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The subject-level analysis table, straight from the study's transport files."""
+    files = StudyFolder(spark, folder).table("study_transfer")
+    return adsl_from_transfer(files, new_run_dir(spark, "adsl_from_transfer"))
+
+
 def load_transfer_domains(spark: SparkSession, files: DataFrame, out_dir: str, domains=None) -> DataFrame:
     """Load a transfer, then merge each domain's qualifiers from the loaded tables.
 
@@ -165,7 +244,7 @@ def load_transfer_domains(spark: SparkSession, files: DataFrame, out_dir: str, d
     )
     if domains is None:
         domains = [m for m in members if not m.startswith("SUPP")]
-    study = StudyFolder(spark, f"{out_dir}/tables", suffix="")
+    study = LoadedTables(spark, out_dir)
     merged = load_domains(study, domains)
     parts = []
     for code, df in merged.items():
@@ -201,7 +280,7 @@ def ae_by_arm_from_transfer(files: DataFrame, out_dir: str) -> DataFrame:
     readable file holds AE or DM.
     """
     load_transfer(files, out_dir)
-    study = StudyFolder(files.sparkSession, f"{out_dir}/tables", suffix="")
+    study = LoadedTables(files.sparkSession, out_dir)
     ae, dm = study.table("ae"), study.table("dm")
     ae_severity(ae, dm).write.mode("errorifexists").parquet(f"{out_dir}/ae_severity")
     return top_ae_by_arm(ae, dm)

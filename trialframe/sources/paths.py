@@ -6,6 +6,9 @@ in ``spark.checkpoint.dir``.  A local session without either gets a scratch
 folder of its own; on a cluster that is an error, since executors would each
 write to their own disk.  Each run writes under a new sub-folder of its
 own, so runs never touch each other's files.
+
+Folders are moved and removed through Hadoop's file systems, so every store that
+Spark writes to works.  Only folders made in the same run are ever removed.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
@@ -48,3 +53,51 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder path for one run of ``job``; nothing exists there yet."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{output_root(spark)}/trialframe-runs/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def _store(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and ``path`` as it names it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+@contextmanager
+def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder for tables that are needed only inside the ``with`` block; it is removed at the end."""
+    path = new_run_dir(spark, job)
+    try:
+        yield path
+    finally:
+        store, place = _store(spark, path)
+        store.delete(place, True)
+
+
+def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> str | None:
+    """Replace the folder ``target`` by what ``write`` puts into a new folder.
+
+    ``write`` gets the path of a folder beside ``target`` that does not exist yet.
+    Only when it has returned are the folders swapped, so a failed run leaves earlier
+    output whole.  Earlier output is kept under the returned name,
+    ``<target>.replaced-<time>-<id>``; nothing is returned if there was none.
+    """
+    target = target.rstrip("/")
+    mark = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    staged = f"{target}.staged-{mark}"
+    store, place = _store(spark, target)
+    _, new = _store(spark, staged)
+    try:
+        write(staged)
+    except BaseException:
+        store.delete(new, True)
+        raise
+    kept = None
+    if store.exists(place):
+        kept = f"{target}.replaced-{mark}"
+        _move(store, place, _store(spark, kept)[1])
+    _move(store, new, place)
+    return kept
+
+
+def _move(store, old, new) -> None:
+    if not store.rename(old, new):
+        raise OSError(f"cannot rename {old.toString()} to {new.toString()}")

@@ -1,11 +1,11 @@
 """SAS version 5 transport (XPORT) files decoded with Spark SQL expressions.
 
 Input is a table of whole files, ``file_name`` and ``content`` (binary), such
-as a transfer stored as Parquet or ``spark.read.format("binaryFile")``.  Each
-file is one row, so files decode in parallel with no shuffle: the header is
-parsed with array functions inside the row, observations are generated with
-``explode`` and every value is cut from ``content`` by offset.  No Python runs
-per row.
+as a transfer stored as Parquet or ``spark.read.format("binaryFile")``.  The
+header is parsed once per file with array functions.  The file is then cut into
+blocks of whole observations, which are spread over the cluster: observations
+are generated with ``explode`` and every value is cut from its block by offset,
+so one large file keeps many tasks busy.  No Python runs per row.
 
 Layout (SAS technical paper TS-140): 80-byte records.  Records 1-3 are the
 library header, 4-7 the member header (record 6 carries the data set name),
@@ -20,12 +20,17 @@ must hold one data set; a file with a second member is rejected.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD = 80
 NAMESTR_SIZE = 140
+# Observations are dealt to tasks in blocks of about this many bytes.
+BLOCK_BYTES = 1 << 20
+# Up to this many file names are sent to every task to leave out unreadable files.
+MOST_FILES = 100_000
 
 # Header record prefixes of the version 5 transport layout (TS-140).
 LIBRARY_HEADER = "HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!"
@@ -46,6 +51,11 @@ REASON_TEXT = "text is not valid UTF-8"
 REASON_MEMBERS = "file holds more than one data set"
 
 
+def upper(name: Column) -> Column:
+    """A variable or data set name in upper case; such names are ASCII."""
+    return F.translate(name, ascii_lowercase, ascii_uppercase)
+
+
 def _lit(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
 
@@ -123,7 +133,7 @@ def _header(c: Column) -> Column:
         n_vars.alias("n_vars"),
         obs_ok.alias("obs_ok"),
         single.alias("single"),
-        F.when(headers, F.upper(F.rtrim(_ascii(c, 5 * RECORD + 8, 8)))).alias("member"),
+        F.when(headers, upper(F.rtrim(_ascii(c, 5 * RECORD + 8, 8)))).alias("member"),
         (obs_pos + RECORD).alias("data_start"),
     )
 
@@ -189,17 +199,47 @@ def with_layout(files: DataFrame, content: str = "content") -> DataFrame:
     ``n_vars``, ``vars`` (name, type, length, position, label, varnum),
     ``width``, ``data_start`` and ``n_obs``.  Trailing rows made only of the
     blank padding of the last record are not observations.
+
+    The struct is the output of a generator, which Spark evaluates once per file
+    however often later steps refer to it.
     """
     layout = let(F.col(content), lambda c: let(_header(c), lambda h: _layout(c, h)))
-    return files.withColumn("xpt", layout)
+    return files.select("*", F.explode(F.array(layout)).alias("xpt"))
+
+
+def in_blocks(
+    laid: DataFrame, file_col: str = "file_name", content: str = "content", block_bytes: int | None = None
+) -> DataFrame:
+    """``file_name, xpt, first, rows, data``: the files of ``laid`` in blocks of whole observations.
+
+    ``laid`` comes from :func:`with_layout`.  ``data`` holds observations ``first``
+    to ``first + rows - 1`` of the file.  A file without observations, or one that
+    cannot be read, has one empty block, so every file keeps its layout.  Blocks
+    are dealt out by file and position, so a large file is not left to one task.
+    """
+    n = F.when(F.col("xpt.valid"), F.col("xpt.n_obs")).otherwise(F.lit(0))
+    per_block = F.greatest(F.lit(1), F.floor(F.lit(block_bytes or BLOCK_BYTES) / F.greatest("xpt.width", F.lit(1))).cast("int"))
+    sized = laid.select(
+        F.col(file_col).alias("file_name"), F.col(content).alias("_content"), "xpt", n.alias("_n"),
+        F.coalesce(per_block, F.lit(1)).alias("_per"),
+    )
+    last = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.col("_per")).cast("int")) - 1
+    first = F.col("_block") * F.col("_per")
+    rows = F.least(F.col("_per"), F.col("_n") - first)
+    data = _bytes(F.col("_content"), F.col("xpt.data_start") + first * F.col("xpt.width"), rows * F.col("xpt.width"))
+    return (
+        sized.select("*", F.explode(F.sequence(F.lit(0), last)).alias("_block"))
+        .select("file_name", "xpt", first.alias("first"), rows.alias("rows"), data.alias("data"))
+        .repartition("file_name", "first")
+    )
 
 
-def text_is_valid(content: str = "content") -> Column:
-    """True when every character value of the file is valid UTF-8 (needs ``xpt``).
+def text_is_valid() -> Column:
+    """True when every character value of a block (see :func:`in_blocks`) is valid UTF-8.
 
-    One pass over all (observation, text variable) pairs of the file, with
-    the offsets and the file bytes bound once per file: reading a binary
-    column from a row copies it, so lambdas never read ``content`` directly.
+    One pass over all (observation, text variable) pairs, with the offsets and the
+    bytes bound once per block: reading a binary column from a row copies it, so
+    lambdas never read ``data`` directly.
     """
 
     def check(c: Column, L: Column) -> Column:
@@ -207,7 +247,7 @@ def text_is_valid(content: str = "content") -> Column:
 
         def valid(i: Column) -> Column:
             v = L["text"][i % n_text]
-            start = L["start"] + F.floor(i / n_text).cast("int") * L["width"] + v["position"]
+            start = F.floor(i / n_text).cast("int") * L["width"] + v["position"]
             return F.is_valid_utf8(_bytes(c, start, v["length"]).cast("string"))
 
         return F.forall(_indices(L["n"] * n_text), valid)
@@ -216,13 +256,13 @@ def text_is_valid(content: str = "content") -> Column:
         F.filter(F.col("xpt.vars"), lambda v: v["type"] == CHARACTER),
         lambda v: F.struct(v["position"].alias("position"), v["length"].alias("length")),
     )
-    compact = F.struct(
-        F.col("xpt.data_start").alias("start"),
-        F.col("xpt.width").alias("width"),
-        F.coalesce(F.col("xpt.n_obs"), F.lit(0)).alias("n"),
-        text_vars.alias("text"),
-    )
-    return let(F.col(content), lambda c: let(compact, lambda L: check(c, L)))
+    compact = F.struct(F.col("xpt.width").alias("width"), F.col("rows").alias("n"), text_vars.alias("text"))
+    return (F.col("rows") == 0) | let(F.col("data"), lambda c: let(compact, lambda L: check(c, L)))
+
+
+def is_utf8(text: str) -> bool:
+    """Whether ``text`` names UTF-8, the only text that is checked before it is read."""
+    return text.lower().replace("_", "-") in ("utf-8", "utf8")
 
 
 def signature(variables: Sequence[tuple[str, str]]) -> str:
@@ -241,7 +281,7 @@ def file_signature() -> Column:
 
 
 def _var(name: str) -> Column:
-    return F.get(F.filter(F.col("xpt.vars"), lambda v: v["name"] == F.lit(name)), 0)
+    return F.get(F.filter(F.col("xpt.vars"), lambda v: upper(v["name"]) == F.lit(name.upper())), 0)
 
 
 def decode_value(raw: Column, var_type: Column, kind: str, text: str) -> Column:
@@ -250,7 +290,7 @@ def decode_value(raw: Column, var_type: Column, kind: str, text: str) -> Column:
         return F.when(var_type == NUMERIC, ibm_to_double(raw))
     if text == "bytes":
         return F.when(var_type == CHARACTER, rtrim_blank_bytes(raw))
-    if text.lower().replace("_", "-") in ("utf-8", "utf8"):
+    if is_utf8(text):
         as_text = F.rtrim(raw.cast("string"))
     else:
         as_text = F.rtrim(F.decode(raw, text))
@@ -260,38 +300,34 @@ def decode_value(raw: Column, var_type: Column, kind: str, text: str) -> Column:
 
 
 def observations(
-    files: DataFrame,
+    blocks: DataFrame,
     variables: Sequence[tuple[str, str]],
     text: str = "utf-8",
-    file_col: str = "file_name",
-    content: str = "content",
+    row_col: str = "obs",
 ) -> DataFrame:
-    """One row per observation: ``file_name``, ``obs`` (0-based), then ``variables``.
+    """One row per observation: ``file_name``, its 0-based ``row_col``, then ``variables``.
 
-    ``files`` must carry ``xpt`` from :func:`with_layout`.  ``variables`` are
-    ``(name, kind)`` with kind ``'num'`` (double), ``'char'`` (text) or
-    ``'any'`` (text, numbers rendered).  ``text='utf-8'`` returns trimmed
+    ``blocks`` comes from :func:`in_blocks`.  ``variables`` are ``(name, kind)``
+    with kind ``'num'`` (double), ``'char'`` (text) or ``'any'`` (text, numbers
+    rendered); names match in either case.  ``text='utf-8'`` returns trimmed
     strings; ``text='bytes'`` returns trimmed raw bytes; another character set
     Spark's ``decode`` supports (such as ``'ISO-8859-1'`` for legacy
     single-byte files) decodes with it.  A variable the file lacks is null.
 
-    Offsets, lengths and types are resolved once per file into plain
-    columns; after the ``explode`` each value is a fixed-offset cut of
-    ``content`` computed in generated code, so the file bytes are read in
-    place rather than copied per observation.
+    Offsets, lengths and types are resolved once per block into plain columns;
+    after the ``explode`` each value is a fixed-offset cut of ``data`` computed in
+    generated code, so the bytes are read in place rather than copied per
+    observation.
     """
-    per_file = [F.col(file_col).alias("file_name"), F.col(content).alias("_content"),
-                F.col("xpt.data_start").alias("_start"), F.col("xpt.width").alias("_width"),
-                F.col("xpt.n_obs").alias("_n")]
+    per_block = [F.col("file_name"), F.col("first"), F.col("rows"), F.col("data"), F.col("xpt.width").alias("_width")]
     for i, (name, _) in enumerate(variables):
         v = _var(name)
-        per_file += [v["position"].alias(f"_p{i}"), v["length"].alias(f"_l{i}"), v["type"].alias(f"_t{i}")]
-    resolved = files.select(*per_file)
-    exploded = resolved.select("*", F.explode(_indices(F.col("_n"))).alias("obs"))
-    base = F.col("_start") + F.col("obs") * F.col("_width")
-    cols = [F.col("file_name"), F.col("obs").cast("long").alias("obs")]
+        per_block += [v["position"].alias(f"_p{i}"), v["length"].alias(f"_l{i}"), v["type"].alias(f"_t{i}")]
+    exploded = blocks.select(*per_block).select("*", F.explode(_indices(F.col("rows"))).alias("_row"))
+    base = F.col("_row") * F.col("_width")
+    cols = [F.col("file_name"), (F.col("first") + F.col("_row")).cast("long").alias(row_col)]
     for i, (name, kind) in enumerate(variables):
-        raw = _bytes(F.col("_content"), base + F.col(f"_p{i}"), F.col(f"_l{i}"))
+        raw = _bytes(F.col("data"), base + F.col(f"_p{i}"), F.col(f"_l{i}"))
         cols.append(decode_value(raw, F.col(f"_t{i}"), kind, text).alias(name))
     return exploded.select(*cols)
 
@@ -309,11 +345,14 @@ def scan(
     text that is not valid UTF-8 give no rows and no error.
     """
     laid = with_layout(files.select(file_col, content), content)
-    keep = F.col("xpt.valid") & (file_signature() == F.lit(signature(variables)))
-    chosen = laid.where(keep)
-    if text.lower().replace("_", "-") in ("utf-8", "utf8"):
-        chosen = chosen.where(text_is_valid(content))
-    return observations(chosen, variables, text, file_col, content)
+    blocks = in_blocks(laid.where(F.col("xpt.valid") & (file_signature() == F.lit(signature(variables)))), file_col, content)
+    if is_utf8(text):
+        checked = blocks.groupBy("file_name").agg(F.bool_and(text_is_valid()).alias("ok"))
+        broken = checked.where("NOT ok").select("file_name")
+        # One name per file at most.
+        few = files.select(file_col).limit(MOST_FILES + 1).count() <= MOST_FILES
+        blocks = blocks.join(F.broadcast(broken) if few else broken, "file_name", "left_anti")
+    return observations(blocks, variables, text)
 
 
 def read_transport_files(spark: SparkSession, path: str) -> DataFrame:
