@@ -76,3 +76,16 @@ def test_load_domains_missing_tables(spark, tmp_path):
     assert merged["DM"].columns == ["USUBJID", "SEX"]
     with pytest.raises(MissingTableError):
         load_domains(study, ["DM", "EX"])
+
+
+def test_domains_with_qualifiers_that_differ_in_case_are_written(spark, tmp_path):
+    ds = "USUBJID string, DSSEQ double"
+    supp = "RDOMAIN string, USUBJID string, IDVAR string, IDVARVAL string, QNAM string, QVAL string, _row_id long"
+    rows = [("DS", "S1", "DSSEQ", "1", "Note", "a", 1), ("DS", "S1", "DSSEQ", "1", "NOTE", "b", 2)]
+    for name, table in {
+        "ds": spark.createDataFrame([("S1", 1.0)], ds), "suppds": spark.createDataFrame(rows, supp),
+        **{t: spark.createDataFrame([("S1",)], "USUBJID string") for t in ("dm", "ex", "ae")},
+    }.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = {r["domain"]: r for r in load_domains_job(spark, str(tmp_path)).collect()}
+    assert got["DS"]["qualifier_columns"] == ["NOTE", "Note"] and got["DS"]["n_columns"] == 4

@@ -6,7 +6,7 @@ import pytest
 
 from oracle import compare, duck
 from trialframe.operators.profile import DuplicateKeyError
-from trialframe.plans import adae, adsl, adverse, export, profiles, qualifiers
+from trialframe.plans import adae, adsl, adverse, export, integrity, profiles, qualifiers, summary, survival
 from trialframe.streaming import ae_severity
 
 CASES = {
@@ -22,6 +22,10 @@ CASES = {
     "population_flags": (adsl.population_flags_job, adsl.POPULATION_FLAGS_SQL),
     "adae": (adae.adae_job, adae.ADAE_SQL),
     "adsl": (adsl.adsl_job, adsl.ADSL_SQL),
+    "adsl_summary": (summary.adsl_summary_job, summary.ADSL_SUMMARY_SQL),
+    "adsl_to_transport": (export.adsl_to_transport_job, export.ADSL_TO_TRANSPORT_SQL),
+    "study_integrity": (integrity.study_integrity_job, integrity.STUDY_INTEGRITY_SQL),
+    "time_to_first_ae": (survival.time_to_first_ae_job, survival.TIME_TO_FIRST_AE_SQL),
     "adsl_basic": (adsl.adsl_basic_job, adsl.ADSL_BASIC_SQL),
     "adsl_minimal": (adsl.adsl_minimal_job, adsl.ADSL_MINIMAL_SQL),
     "study_export": (export.study_export_job, export.STUDY_EXPORT_SQL),
@@ -62,7 +66,7 @@ CASES = {
 
 ORDERED = {"ae_severity_frequency"}
 # Queries that must stop when a subject repeats in dm, as it does in the odd copy.
-KEY_CHECKED = {"adae", "adsl", "adsl_basic", "study_export"}
+KEY_CHECKED = {"adae", "adsl", "adsl_basic", "adsl_summary", "adsl_to_transport", "study_export", "time_to_first_ae"}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

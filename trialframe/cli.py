@@ -12,7 +12,19 @@ from __future__ import annotations
 
 import argparse
 
-from trialframe.plans import adae, adsl, adverse, checks, export, profiles, qualifiers, transfer
+from trialframe.plans import (
+    adae,
+    adsl,
+    adverse,
+    checks,
+    export,
+    integrity,
+    profiles,
+    qualifiers,
+    summary,
+    survival,
+    transfer,
+)
 from trialframe.session import build_session
 from trialframe.sources.paths import OUTPUT_DIR_CONF
 from trialframe.streaming import ae_severity
@@ -50,6 +62,11 @@ JOBS = {
     "xpt_scan": transfer.xpt_scan_job,
     "xpt_transfer_load": transfer.xpt_transfer_load_job,
     "xpt_load_domains": transfer.xpt_load_domains_job,
+    "adsl_from_transfer": transfer.adsl_from_transfer_job,
+    "adsl_summary": summary.adsl_summary_job,
+    "adsl_to_transport": export.adsl_to_transport_job,
+    "study_integrity": integrity.study_integrity_job,
+    "time_to_first_ae": survival.time_to_first_ae_job,
     "ae_by_arm_from_transfer": transfer.ae_by_arm_from_transfer_job,
 }
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialframe.functions.text import cast_like
 from trialframe.operators.columns import rename_and_fill, select_vars
-from trialframe.operators.names import qcol
+from trialframe.operators.names import qcol, storable
 from trialframe.operators.pivot import pivot_first
 from trialframe.operators.supp import (
     domain_rows,
@@ -92,7 +92,7 @@ def load_domains_job(spark: SparkSession, folder: str) -> DataFrame:
     for code, df in merged.items():
         added = sorted(df.columns[len(study.table(code.lower()).columns) :])
         path = f"{out}/{code.lower()}"
-        df.write.mode("errorifexists").parquet(path)
+        storable(df).write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
         parts.append(
             written.agg(F.count(F.lit(1)).alias("n_rows")).select(

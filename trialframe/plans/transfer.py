@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from trialframe.operators.names import qcol
+from trialframe.operators.names import qcol, storable
 from trialframe.plans.adsl import adsl, write_table
 from trialframe.plans.adverse import ae_severity, top_ae_by_arm
 from trialframe.sources import xpt
@@ -250,7 +250,7 @@ def load_transfer_domains(spark: SparkSession, files: DataFrame, out_dir: str, d
     for code, df in merged.items():
         added = sorted(df.columns[len(study.table(code.lower()).columns) :])
         path = f"{out_dir}/merged/{code.lower()}"
-        df.write.mode("errorifexists").parquet(path)
+        storable(df).write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
         parts.append(
             written.agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -55,7 +55,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/trialframe-runs/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def _store(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """Hadoop's file system for ``path``, and ``path`` as it names it."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
@@ -68,7 +68,7 @@ def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        store, place = _store(spark, path)
+        store, place = hadoop_path(spark, path)
         store.delete(place, True)
 
 
@@ -83,8 +83,8 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> s
     target = target.rstrip("/")
     mark = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
     staged = f"{target}.staged-{mark}"
-    store, place = _store(spark, target)
-    _, new = _store(spark, staged)
+    store, place = hadoop_path(spark, target)
+    _, new = hadoop_path(spark, staged)
     try:
         write(staged)
     except BaseException:
@@ -93,7 +93,7 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> s
     kept = None
     if store.exists(place):
         kept = f"{target}.replaced-{mark}"
-        _move(store, place, _store(spark, kept)[1])
+        _move(store, place, hadoop_path(spark, kept)[1])
     _move(store, new, place)
     return kept
 
