@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.sources.paths import new_run_dir
+from trialframe.sources.paths import new_run_dir, scratch_dir
 
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -14,21 +19,43 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+_WORKSPACE: ContextVar[str | None] = ContextVar("workspace", default=None)
+
+
+@contextmanager
+def workspace(spark: SparkSession, name: str) -> Iterator[None]:
+    """Tables that are :func:`stored` inside the ``with`` block are removed at its end.
+
+    Store what must outlast it with ``keep=True``.
+    """
+    with scratch_dir(spark, name) as path:
+        outer = _WORKSPACE.set(path)
+        try:
+            yield
+        finally:
+            _WORKSPACE.reset(outer)
+
+
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to a new folder of its own in the shared output folder and read it back.
 
     Cuts the lineage, so a lost executor costs a re-read, not a recomputation,
     and several consumers share one computation.  The shuffle files behind the
-    table are dropped as soon as it is written.
+    table are dropped as soon as it is written.  Inside a :func:`workspace` the table
+    goes with it, unless ``keep`` is set.
     """
     spark = df.sparkSession
-    path = new_run_dir(spark, name)
+    work = None if keep else _WORKSPACE.get()
+    path = f"{work}/{name}-{uuid.uuid4().hex[:12]}" if work else new_run_dir(spark, name)
     before = spark.conf.get(DROP_SHUFFLES, None)
     spark.conf.set(DROP_SHUFFLES, "true")
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(DROP_SHUFFLES, before or "false")
+        if before is None:
+            spark.conf.unset(DROP_SHUFFLES)
+        else:
+            spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
