@@ -162,8 +162,8 @@ def _numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _trees(leaves: DataFrame, order: Sequence[str], height: int) -> DataFrame:
-    """Every leaf with the ``path`` to the ``root`` of its ``tree``."""
+def _trees(leaves: DataFrame, order: Sequence[str], height: int) -> tuple[DataFrame, DataFrame]:
+    """Every leaf with the ``path`` to the ``root`` of its ``tree``, and the root of every tree."""
     carried = [c for c in leaves.columns if c not in ("tree", "digest")]
     largest = leaves.groupBy("tree").count().agg(F.max("count")).first()[0] or 1
     nodes, rounds = _numbered(leaves, order), []
@@ -181,6 +181,7 @@ def _trees(leaves: DataFrame, order: Sequence[str], height: int) -> DataFrame:
             "tree", F.col("block").alias("rank"), F.element_at("log", -1).alias("digest"),
             F.ceil(F.col("n") / (1 << height)).alias("n"),
         )
+    roots = rounds[-1].select("tree", F.element_at("log", -1).alias("root"))
     above = None
     for blocks in reversed(rounds):
         schema = StructType([*blocks.schema.fields, StructField("paths", ArrayType(_path_type()))])
@@ -197,7 +198,7 @@ def _trees(leaves: DataFrame, order: Sequence[str], height: int) -> DataFrame:
         above = found.select("tree", "root", "upper", F.explode(pairs).alias("leaf")).select(
             "tree", "leaf.m.*", F.concat("leaf.p", "upper").alias("path"), "root"
         )
-    return above
+    return above, roots
 
 
 def _path_type() -> ArrayType:
@@ -234,9 +235,10 @@ def merkle_manifest(
             ),
             "leaves",
         )
-        rows = stored(_trees(leaves, ["id", "digest"], height), "trees")
-        subroots = rows.where("rank = 0").select(F.lit(0).alias("tree"), F.col("tree").alias("id"), F.col("root").alias("digest"))
-        top = _trees(stored(subroots, "subroots"), ["id"], height).select(
+        rows, roots = _trees(leaves, ["id", "digest"], height)
+        subroots = roots.select(F.lit(0).alias("tree"), F.col("tree").alias("id"), F.col("root").alias("digest"))
+        top, _ = _trees(stored(subroots, "subroots"), ["id"], height)
+        top = top.select(
             F.col("id").alias("_tree"), F.col("path").alias("upper"), F.col("root").alias("top")
         )
         result = rows.join(broadcast_if_small(top, 10_000), F.col("tree").eqNullSafe(F.col("_tree"))).select(
