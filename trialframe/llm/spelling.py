@@ -3,8 +3,8 @@
 Words are compared densely, as matrices of code points padded to one length: if the
 common beginning and the common end of two words together reach the longer length
 less one, they differ by a single inserted, deleted or replaced code point.  An edit
-leaves either the first or the last three code points of a word of six or more as they
-are, so only blocks of words that share these, and whose lengths fit, are compared.
+leaves either the first or the last half of a word as it is, so only blocks of words
+that share one of these, and whose lengths fit, are compared.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ def single_edits(words: pa.Array, group: np.ndarray, longer: int) -> tuple[np.nd
     return np.concatenate(left), np.concatenate(right)
 
 
-def _nearest(half: int):
+def _nearest():
     """Per word and block: how many words are near, and the most frequent of them."""
 
     def compared(kind: int, longer: int, groups: pa.RecordBatch) -> pa.RecordBatch:
@@ -118,6 +118,7 @@ def _nearest(half: int):
         text = words.to_pylist()
         if kind:
             # Words that also begin alike meet in the block of their beginning.
+            half = longer // 2
             keep &= np.array([text[x][:half] != text[y][:half] for x, y in zip(a.tolist(), b.tolist())], bool)
         a, b = np.concatenate([a[keep], b[keep]]), np.concatenate([b[keep], a[keep]])
         place = np.empty(len(text), np.int64)
@@ -146,20 +147,20 @@ def _nearest(half: int):
     return run
 
 
-def near_words(words: DataFrame, shortest: int = 6) -> DataFrame:
+def near_words(words: DataFrame) -> DataFrame:
     """``word, n_near, best_n, best`` for every word of ``words`` (``word, n``) with a word one edit away.
 
     ``best`` is the near word with the largest ``n``, the smaller word if two have as many.
-    ``shortest`` is the least number of code points of a word, 2 or more.
     """
-    half = shortest // 2
     size = F.char_length("word")
+    half = F.floor(F.col("longer") / 2).cast("int")
     ends = F.array(
-        F.struct(F.lit(0).alias("kind"), F.substring("word", 1, half).alias("key")),
-        F.struct(F.lit(1).alias("kind"), F.right("word", F.lit(half)).alias("key")),
+        F.struct(F.lit(0).alias("kind"), F.left("word", half).alias("key")),
+        F.struct(F.lit(1).alias("kind"), F.right("word", half).alias("key")),
     )
-    placed = words.select("word", "n", size.alias("size"), F.inline(ends)).select(
-        "word", "n", "kind", "key", F.explode(F.array(F.col("size"), F.col("size") + 1)).alias("longer")
+    # A word meets words of its own length and, one code point apart, shorter and longer ones.
+    placed = words.select("word", "n", F.explode(F.array(size, size + 1)).alias("longer")).select(
+        "word", "n", "longer", F.inline(ends)
     )
     block = ["kind", "key", "longer"]
     crowded = placed.groupBy(*block).count().where(F.col("count") > BLOCK)
@@ -181,7 +182,7 @@ def near_words(words: DataFrame, shortest: int = 6) -> DataFrame:
         .agg(F.collect_list(F.struct("word", "n", "part")).alias("members"))
         .where(F.size("members") > 1)
     )
-    found = blocks.mapInArrow(_nearest(half), "word string, n_near long, best_n long, best string")
+    found = blocks.mapInArrow(_nearest(), "word string, n_near long, best_n long, best string")
     best = F.min(F.struct((-F.col("best_n")).alias("less"), F.col("best").alias("best")))
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("top")).select(
         "word", "n_near", (-F.col("top.less")).alias("best_n"), F.col("top.best").alias("best")
@@ -222,7 +223,7 @@ def spelling_variants(
     """
     with workspace(documents.sparkSession, "spelling"):
         words = stored(word_counts(documents, text_col, shortest, fewest), "words")
-        near = stored(near_words(words, shortest).withColumnRenamed("word", "_word"), "near")
+        near = stored(near_words(words).withColumnRenamed("word", "_word"), "near")
         known = words.join(near, F.col("word") == F.col("_word"), "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
             F.when(F.col("best_n") >= ratio * F.col("n"), F.struct(F.col("best").alias("form"), F.col("best_n").alias("form_n"))).alias("top"),
