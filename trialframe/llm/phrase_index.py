@@ -1,21 +1,21 @@
-"""Benchmark decontamination with a positional inverted index.
-
-The index stores one posting (document, position, word) for each corpus word
-that some test item uses.  A test phrase is looked up from two groups of rare
-neighbouring words, each longer than the gaps a match may have, so every match
-holds a word of both.  Each of these has another matching word close by, so pairs
-of near words are looked up; their places, shifted back by the offset in the item,
-are intersected, which leaves the few places where the item could lie.  Only there
-are the postings of the remaining words read.  Runs of matching offsets are
-exact phrase matches; runs with small gaps are proximity matches.
+"""Benchmark decontamination with a positional index.
+
+The index keeps each document's words by position.  A match with gaps still has two
+matching words around every place between its first and its last word, with no more
+words between them than a gap may have.  So one place is chosen in every test phrase,
+where the pairs of near words around it are rarest in the corpus, and only these pairs
+are looked up.  Their positions, shifted back by the offset in the item, are where the
+item could lie; there the rest of its words are compared inside the document's row.
+Runs of matching offsets are exact phrase matches; runs with small gaps are proximity
+matches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.llm.tables import broadcast_if_small, one_row_per_id, read_table, stored
+from trialframe.llm.tables import broadcast_if_small, one_row_per_id, read_table, stored, workspace
 
 # Letters, digits and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -28,78 +28,105 @@ def index_words(text: str | Column) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
-def _item_words(items: DataFrame, window: int) -> DataFrame:
-    """``item, at, word, need``: ``need`` is the length of a matching phrase of the item."""
-    words = items.select("item", index_words("text").alias("words"))
-    return words.select("item", F.least(F.size("words"), F.lit(window)).alias("need"), F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
+def _index(documents: DataFrame) -> DataFrame:
+    """``id, words``: the words of each document by position."""
+    return stored(documents.select("id", index_words("text").alias("words")), "index")
 
 
-def _rarest(item_words: DataFrame, postings: DataFrame, gap: int) -> DataFrame:
-    """``item, at, word, need``: words of every phrase of which any match holds two.
+def _lookups(items: DataFrame, index: DataFrame, gap: int) -> DataFrame:
+    """``item, start, first, second, apart``: the word pairs by which every match of an item is found.
 
-    They are the rarest ``gap + 1`` neighbours in each half of the phrase, as a match
-    cannot miss them all; phrases too short for that give all their words.
+    ``items`` has ``item, words, need``; a match spans at least ``need`` words, two or more.
     """
-    counts = postings.groupBy("word").agg(F.count(F.lit(1)).alias("postings"))
-    begins = F.sequence(F.greatest(F.lit(0), F.col("at") - F.col("need") + 1), F.least("at", F.col("n") - F.col("need")))
-    short = F.col("need") < 2 * (gap + 1)
-    half = Window.partitionBy("item", "begin", "half")
-    ahead = half.orderBy("at").rowsBetween(0, gap)
-    return (
-        item_words.join(counts, "word", "left")
-        .withColumn("postings", F.coalesce("postings", F.lit(0)))
-        .withColumn("begin", F.explode(begins))
-        .withColumn("half", ~short & (2 * (F.col("at") - F.col("begin")) >= F.col("need")))
-        .withColumn("group", F.struct(F.sum("postings").over(ahead).alias("postings"), F.col("at").alias("from")))
-        .withColumn("whole", F.count(F.lit(1)).over(ahead) == gap + 1)
-        .withColumn("start", F.min(F.when(F.col("whole"), F.col("group"))).over(half)["from"])
-        .where(short | F.col("at").between(F.col("start"), F.col("start") + gap))
-        .select("item", "at", "word", "need")
-        .distinct()
+    words = stored(items.where("need > 1").select("item", "need", F.size("words").alias("n"), F.posexplode("words").alias("at", "word")), "item-words")
+    vocabulary = words.select("word").distinct()
+    counts = (
+        index.select(F.explode("words").alias("word"))
+        .join(broadcast_if_small(vocabulary), "word", "left_semi")
+        .groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("count"))
     )
-
-
-def _pairs(documents: DataFrame, gap: int) -> DataFrame:
-    """``id, at, pair``: a hash of each word with each of the ``gap + 1`` words after it."""
-    words = documents.select("id", index_words("text").alias("words"))
-
-    def ahead(d: int) -> Column:
-        return F.zip_with(
-            "words", F.slice("words", d + 1, F.size("words")), lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y, F.lit(d)))
-        )
-
-    later = [ahead(d) for d in range(1, gap + 2)]
-    width = F.greatest(F.size("words"), F.lit(1))
-    return (
-        words.select("id", width.alias("width"), F.posexplode(F.concat(*later)).alias("place", "pair"))
-        .where("pair IS NOT NULL")
-        .select("id", (F.col("place") % F.col("width")).alias("at"), "pair")
+    words = stored(words.join(counts, "word", "left").fillna(0.0, "count"), "item-words")
+    second = words.select("item", F.col("at").alias("end"), F.col("word").alias("second"), F.col("count").alias("count_2"))
+    pairs = (
+        words.withColumn("end", F.explode(F.sequence(F.col("at") + 1, F.col("at") + gap + 1)))
+        .join(second, ["item", "end"])
+        .select("item", "need", "n", F.col("at").alias("start"), "end", F.col("word").alias("first"), "second", (F.col("count") * F.col("count_2")).alias("cost"))
+        # A pair lies around each place from its first word on to the one before its second.
+        .withColumn("place", F.explode(F.sequence(F.col("start"), F.col("end") - 1)))
     )
-
-
-def _lookups(item_words: DataFrame, rarest: DataFrame, gap: int) -> DataFrame:
-    """``item, start, pair, offset``: the item's pairs of near words with a rare word at ``offset``."""
-    starts = F.explode(F.sequence(F.col("at") - gap - 1, F.col("at") - 1))
-    second = item_words.select("item", F.col("at").alias("end"), F.col("word").alias("second"), starts.alias("start"))
-    return (
-        item_words.select("item", F.col("at").alias("start"), F.col("word").alias("first"))
-        .join(second, ["item", "start"])
-        .select("item", "start", F.xxhash64("first", "second", F.col("end") - F.col("start")).alias("pair"), F.explode(F.array("start", "end")).alias("offset"))
-        .join(rarest.select("item", F.col("at").alias("offset")), ["item", "offset"])
+    # The cheapest place of the phrase that begins at each word; a match that begins there holds it.
+    places = pairs.groupBy("item", "need", "n", "place").agg(F.sum("cost").alias("cost"))
+    begins = F.sequence(F.greatest(F.lit(0), F.col("place") - F.col("need") + 2), F.least("place", F.col("n") - F.col("need")))
+    chosen = (
+        places.withColumn("begin", F.explode(begins))
+        .groupBy("item", "begin").agg(F.min(F.struct("cost", "place"))["place"].alias("place"))
+        .select("item", "place").distinct()
+    )
+    return pairs.join(chosen, ["item", "place"]).select(
+        "item", "start", "first", "second", (F.col("end") - F.col("start")).alias("apart")
+    ).distinct()
+
+
+def _places(index: DataFrame, items: DataFrame, gap: int) -> DataFrame:
+    """``id, item, shift``: where an item could lie, ``shift`` words after the start of a document."""
+    lookups = stored(_lookups(items, index, gap), "lookups")
+    pair = F.xxhash64("first", "second", "apart")
+    # Each word with the gap + 1 words after it.
+    ahead = [F.slice("words", d + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{d}") for d in range(gap + 2)]
+    near = F.array(*[F.struct(F.col(f"near.w{d}").alias("second"), F.lit(d).alias("apart")) for d in range(1, gap + 2)])
+    found = (
+        index.select("id", F.posexplode(F.arrays_zip(*ahead)).alias("at", "near"))
+        .withColumn("first", F.col("near.w0"))
+        .join(broadcast_if_small(lookups.select("first").distinct()), "first", "left_semi")
+        .select("id", "at", "first", F.inline(near))
+        .where("second IS NOT NULL")
+        .select("id", "at", pair.alias("pair"))
+        .join(broadcast_if_small(lookups.select("item", "start", pair.alias("pair"))), "pair")
+        .select("id", "item", (F.col("at") - F.col("start")).alias("shift"))
+    )
+    single = broadcast_if_small(items.where("need = 1").select("item", F.col("words")[0].alias("word")))
+    alone = index.select("id", F.posexplode("words").alias("shift", "word")).join(single, "word").select("id", "item", "shift")
+    return found.unionByName(alone).distinct()
+
+
+def _runs(matched: Column, gap: int) -> Column:
+    """Runs ``a, b, words`` of ascending offsets with at most ``gap`` others between two of them."""
+
+    def step(runs: Column, at: Column) -> Column:
+        last = F.get(runs, F.size(runs) - 1)
+        longer = F.struct(last["a"].alias("a"), at.alias("b"), (last["words"] + 1).alias("words"))
+        new = F.struct(at.alias("a"), at.alias("b"), F.lit(1).alias("words"))
+        goes_on = F.coalesce(at - last["b"] <= gap + 1, F.lit(False))
+        return F.when(goes_on, F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer))).otherwise(F.concat(runs, F.array(new)))
+
+    return F.aggregate(matched, F.array().cast("array<struct<a: int, b: int, words: int>>"), step)
+
+
+def _matches(index: DataFrame, tests: DataFrame, window: int, gap: int) -> DataFrame:
+    items = tests.select("item", index_words("text").alias("words")).where(F.size("words") > 0)
+    items = stored(items.withColumn("need", F.least(F.size("words"), F.lit(window))), "items")
+    places = _places(index, items, gap).groupBy("id").agg(F.collect_list(F.struct("item", "shift")).alias("places"))
+    asked = items.select("item", F.col("words").alias("item_words"), "need")
+    offsets = F.sequence(F.lit(0), F.size("item_words") - 1)
+    matched = F.filter(offsets, lambda i: F.get("words", i + F.col("shift")) == F.get("item_words", i))
+    # A match with gaps holds at least every (gap + 1)-th of its words.
+    checked = (
+        index.join(broadcast_if_small(stored(places, "places"), 100_000), "id")
+        .select("id", "words", F.inline("places"))
+        .join(broadcast_if_small(asked, 100_000), "item")
+        .select("id", "item", "shift", "need", matched.alias("matched"))
+        .where(F.size("matched") * (gap + 1) >= F.col("need"))
     )
 
+    def runs(gap: int, kind: str) -> Column:
+        whole = F.filter(_runs(F.col("matched"), gap), lambda r: r["b"] - r["a"] + 1 >= F.col("need"))
+        return F.transform(whole, lambda r: F.struct(r["a"].alias("a"), r["b"].alias("b"), r["words"].alias("words"), F.lit(kind).alias("kind")))
 
-def _runs(matched: DataFrame, gap: int) -> DataFrame:
-    """Runs of matched offsets with at most ``gap`` other words between two of them."""
-    line = Window.partitionBy("id", "item", "shift").orderBy("at")
-    breaks = F.coalesce((F.col("at") - F.lag("at").over(line) > gap + 1).cast("int"), F.lit(0))
-    return (
-        matched.withColumn("breaks", breaks)
-        .withColumn("run", F.sum("breaks").over(line))
-        .groupBy("id", "item", "shift", "run")
-        .agg(F.min("at").alias("a"), F.max("at").alias("b"), F.count(F.lit(1)).alias("words"), F.first("need").alias("need"))
-        .where(F.col("b") - F.col("a") + 1 >= F.col("need"))
-        .select("id", "item", (F.col("a") + F.col("shift")).alias("first"), (F.col("b") + F.col("shift")).alias("last"), "words")
+    found = runs(0, "phrase")
+    if gap:
+        found = F.concat(found, F.filter(runs(gap, "proximity"), lambda r: r["words"] < r["b"] - r["a"] + 1))
+    return checked.select("id", "item", "shift", F.inline(found)).select(
+        "id", "item", (F.col("a") + F.col("shift")).alias("first"), (F.col("b") + F.col("shift")).alias("last"), "words", "kind"
     )
 
 
@@ -112,32 +139,7 @@ def phrase_matches(documents: DataFrame, items: DataFrame, window: int = 13, gap
     misses some, at most ``gap`` in a row.  ``first`` and ``last`` are word positions
     in the document.  Null texts have no words and match nothing.
     """
-    item_words = stored(_item_words(items, window), "item-words")
-    vocabulary = broadcast_if_small(item_words.select("word").distinct())
-    postings = stored(
-        documents.select("id", F.posexplode(index_words("text")).alias("at", "word")).join(vocabulary, "word", "left_semi"),
-        "postings",
-    )
-    rarest = stored(_rarest(item_words, postings, gap), "rarest")
-    places = (
-        _pairs(documents, gap)
-        .join(broadcast_if_small(_lookups(item_words, rarest, gap)), "pair")
-        .groupBy("id", "item", (F.col("at") - F.col("start")).alias("shift"))
-        .agg(F.min("offset").alias("least"), F.max("offset").alias("most"))
-        .where("least < most")
-        .select("id", "item", "shift")
-    )
-    single = broadcast_if_small(rarest.where("need = 1").select("item", "word"))
-    shifts = stored(places.unionByName(postings.join(single, "word").select("id", "item", F.col("at").alias("shift"))), "shifts")
-    wanted = shifts.join(broadcast_if_small(item_words.select("item", "at", "word", "need")), "item")
-    near = postings.join(broadcast_if_small(shifts.select("id").distinct()), "id", "left_semi")
-    matched = wanted.join(
-        near.select("id", F.col("at").alias("place"), F.col("word").alias("term")).withColumnRenamed("id", "doc"),
-        (F.col("id") == F.col("doc")) & (F.col("at") + F.col("shift") == F.col("place")) & (F.col("word") == F.col("term")),
-    ).select("id", "item", "shift", "at", "need")
-    exact = _runs(matched, 0).withColumn("kind", F.lit("phrase"))
-    close = _runs(matched, gap).where("words < last - first + 1").withColumn("kind", F.lit("proximity"))
-    return exact.unionByName(close)
+    return _matches(_index(documents), items, window, gap)
 
 
 def contamination(
@@ -158,12 +160,20 @@ def contamination(
     rows that repeat an id the one with the greatest text counts.  Other columns
     are ignored.
     """
+    with workspace(documents.sparkSession, "contamination"):
+        return stored(_contamination(documents, items, window, id_col, text_col, item_col, item_text_col, gap), "contamination", keep=True)
+
+
+def _contamination(
+    documents: DataFrame, items: DataFrame, window: int, id_col: str, text_col: str, item_col: str, item_text_col: str, gap: int
+) -> DataFrame:
     docs = one_row_per_id(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text")
     tests = one_row_per_id(items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")), "item", "text")
+    index = _index(docs)
     exact = F.col("kind") == "phrase"
     items_found = F.collect_set(F.when(exact, F.col("item")))
     hits = (
-        phrase_matches(docs, tests, window, gap)
+        _matches(index, tests, window, gap)
         .groupBy("id")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list(F.when(exact, F.sequence("first", "last")))))).alias("n_hit"),
@@ -173,7 +183,7 @@ def contamination(
     )
     item_type = tests.schema["item"].dataType.simpleString()
     return (
-        docs.select("id", F.size(index_words("text")).cast("long").alias("n_words"))
+        index.select("id", F.size("words").cast("long").alias("n_words"))
         .join(hits, "id", "left")
         .select(
             F.col("id").alias(id_col),
