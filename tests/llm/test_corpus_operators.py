@@ -11,7 +11,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import cut_repeated_passages, keep_known_languages
+from corpus_pipeline import cut_repeated_passages, keep_known_languages, mix_sources
 from trialframe.llm.components import components
 from trialframe.llm.language_mix import fit_languages, identify_languages
 from trialframe.llm.mixing import training_mix
@@ -326,3 +326,36 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert resolve_revisits(captures.limit(0)).count() == 0
     urls = spark.createDataFrame([("HTTP://WWW2.A.com:80/x/?ref=1",), ("a.com/x",)], "u string").select(canonical_url("u"))
     assert {r[0] for r in urls.collect()} == {"a.com/x"}
+
+
+def test_pipeline_drops_text_in_unlearned_scripts_and_keeps_other_columns(spark):
+    rows, mixture = mixed_languages(random.Random(10), {"l1": 40, "l2": 30})
+    texts = [*[(i, t, lang) for i, t, lang in rows], (1000, mixture, None), (1001, "привет как твои дела сегодня", None)]
+    docs = spark.createDataFrame(
+        [(i, t, lang, "mine", {"a": 1}, 7.5) for i, t, lang in texts],
+        "doc_id long, text string, lang string, score string, languages map<string, int>, fit double",
+    )
+    kept = {r["doc_id"]: r for r in keep_known_languages(spark, docs, "").collect()}
+    assert set(kept) == {*range(100), 1000}
+    assert kept[1000]["lang"] == "l1" and all(tuple(r)[3:] == ("mine", {"a": 1}, 7.5) for r in kept.values())
+
+
+def test_pipeline_mix_with_a_source_without_words(spark):
+    rows = [(i, "one two three", "a", 5) for i in range(10)] + [(i, t, "b", 5) for i, t in enumerate([None, "", " \n"], 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, position int")
+    found = mix_sources(spark, docs, "").collect()
+    assert found == sorted(found, key=lambda r: (r["position"], r["doc_id"]))
+    assert {r["doc_id"] for r in found} == set(range(10)) and all(0 <= r["position"] <= 1 for r in found)
+    # 150% of 30 words, all from the only source that has any
+    assert sum(r["words"] for r in found) == 45
+
+
+def test_matches_in_a_text_of_several_megabytes(spark):
+    rng = random.Random(12)
+    item = [f"w{rng.randrange(10**6)}" for _ in range(20)]
+    filler = [f"f{rng.randrange(1000)}" for _ in range(400_000)]
+    gapped = item[:6] + ["x", "y"] + item[8:]
+    text = " ".join(filler[:300_000] + item + filler[300_000:] + gapped)
+    docs = spark.createDataFrame([(1, text), (2, "short")], "id long, text string")
+    found = {tuple(r) for r in phrase_matches(docs, spark.createDataFrame([(1, " ".join(item))], "item long, text string")).collect()}
+    assert found == {(1, 1, 300_000, 300_019, 20, "phrase"), (1, 1, 400_020, 400_039, 18, "proximity")}

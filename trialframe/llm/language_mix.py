@@ -173,6 +173,43 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str
     return rows.select("*", text).mapInArrow(run, schema)
 
 
+def explained(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """How well the learned languages explain each text: about 1 for text in one of them, 0 for unseen letters.
+
+    The mean log-likelihood of a text's trigrams, each in the language it fits best, on a
+    scale from that of unseen trigrams to the least that text of a learned language is
+    expected to have.  0 for a text without words.
+    """
+    data, offsets = text_buffer(texts)
+    starts, ends, word = words(data, offsets)
+    out = np.zeros(len(texts))
+    full = np.flatnonzero(np.diff(word))
+    if not len(full) or not model.names:
+        return out
+    grams = _trigrams(data)
+    best = model.logs.max(axis=0)[grams]
+    edges = np.stack([starts, ends], axis=1).ravel()
+    edges = edges[:-1] if edges[-1] == len(data) else edges
+    total = np.add.reduceat(np.add.reduceat(best, edges, dtype=np.float64)[::2], word[:-1][full])
+    length = np.add.reduceat(ends - starts, word[:-1][full])
+    unseen = model.logs.min(axis=1).max()
+    expected = (np.exp(model.logs) * model.logs).sum(axis=1).min()
+    out[full] = np.clip((total / length - unseen) / max(expected - unseen, 1e-6), 0, 1)
+    return out
+
+
+def with_fit(documents: DataFrame, model: LanguageModel, name: str, text_col: str = "text") -> DataFrame:
+    """Add the column ``name``: how well the learned languages explain the text (see :func:`explained`)."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, text_col):
+            fit = pa.array(explained(shared.value, batch.column(text_col)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, fit], names=[*batch.schema.names, name])
+
+    return documents.mapInArrow(run, T.StructType([*documents.schema.fields, T.StructField(name, T.DoubleType())]))
+
+
 def languages_job(spark: SparkSession, folder: str) -> DataFrame:
     """The main language of every document, learned from three of four folds."""
     documents = read_table(spark, folder, "documents")

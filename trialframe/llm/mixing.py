@@ -135,7 +135,7 @@ def training_mix(
     def copy(turn: int) -> Column:
         at = F.col("begin") + F.lit(turn) * F.col("source_size")
         words = F.greatest(F.lit(0).cast("long"), F.least(F.col("size"), F.round("target").cast("long") - at))
-        return F.struct(_time_of(at * F.col("weight") / F.col("target"), F.col("curve")).alias("position"), words.alias("words"))
+        return F.struct(_time_of(at * F.col("weight") / F.nullif("target", F.lit(0.0)), F.col("curve")).alias("position"), words.alias("words"))
 
     copies = F.filter(F.array(*[copy(turn) for turn in range(math.ceil(repeats))]), lambda c: c["words"] > 0)
     return (
