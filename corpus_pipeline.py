@@ -10,19 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.llm.language_mix import UNKNOWN, fit_languages, identify_languages
+from trialframe.llm.language_mix import UNKNOWN, fit_languages, identify_languages, with_fit
 from trialframe.llm.mixing import fading_schedule, training_mix
 from trialframe.llm.parity_join import near_duplicates
 from trialframe.llm.phrase_index import contaminated, contamination
 from trialframe.llm.repeats import remove_repeats
-from trialframe.llm.tables import one_row_per_id, read_table, stored
+from trialframe.llm.tables import broadcast_if_small, one_row_per_id, read_table, stored, workspace
+
+
+# Text in a learned language scores near 1 and text in another script near 0.
+LEAST_FIT = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; mixtures of known languages stay."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(
-        *[F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else F.col(c) for c in docs.columns]
+    """Drop documents without a known language; mixtures of known languages stay.
+
+    A missing ``lang`` is filled in with the main language of the text.
+    """
+    model = fit_languages(docs)
+    # All columns but the text travel in one, so that no name clashes with those added.
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    found = with_fit(identify_languages(rows, model), model, "fit")
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("fit") >= LEAST_FIT)).select(
+        *[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns]
     )
 
 
@@ -72,9 +82,15 @@ def drop_test_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every reading of a document in training order, with the words to read of it."""
+    """Every reading of a document in training order, with the words to read of it.
+
+    Adds ``position`` and ``words``, which replace columns of these names.
+    """
     readings = training_mix(docs, fading_schedule(docs)).select("doc_id", F.inline("copies"))
-    return docs.join(readings, "doc_id").orderBy("position", "doc_id")
+    with workspace(spark, "mix"):
+        # Written before it is sorted: the sort reads its input twice, and the files of the join can go.
+        joined = stored(docs.drop("position", "words").join(broadcast_if_small(readings), "doc_id"), "readings")
+        return stored(joined.orderBy("position", "doc_id"), "mix", keep=True)
 
 
 STAGES = [
