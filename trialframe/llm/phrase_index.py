@@ -19,6 +19,8 @@ from trialframe.llm.tables import broadcast_if_small, one_row_per_id, read_table
 
 # Letters, digits and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Up to this many word pairs to look up, of a few dozen bytes each, are sent to every task.
+MOST_LOOKUPS = 4_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -34,7 +36,7 @@ def _index(documents: DataFrame) -> DataFrame:
 
 
 def _lookups(items: DataFrame, index: DataFrame, gap: int) -> DataFrame:
-    """``item, start, first, second, apart``: the word pairs by which every match of an item is found.
+    """``item, n, start, first, second, apart``: the word pairs by which every match of an item is found.
 
     ``items`` has ``item, words, need``; a match spans at least ``need`` words, two or more.
     """
@@ -63,30 +65,35 @@ def _lookups(items: DataFrame, index: DataFrame, gap: int) -> DataFrame:
         .select("item", "place").distinct()
     )
     return pairs.join(chosen, ["item", "place"]).select(
-        "item", "start", "first", "second", (F.col("end") - F.col("start")).alias("apart")
+        "item", "n", "start", "first", "second", (F.col("end") - F.col("start")).alias("apart")
     ).distinct()
 
 
 def _places(index: DataFrame, items: DataFrame, gap: int) -> DataFrame:
-    """``id, item, shift``: where an item could lie, ``shift`` words after the start of a document."""
+    """``id, item, shift, part``: where an item could lie, ``shift`` words after the start of a document.
+
+    ``part`` holds the document's words there, cut out while its row is at hand, so that
+    documents are not shuffled.  ``shift`` is negative where only the end of the item fits in.
+    """
     lookups = stored(_lookups(items, index, gap), "lookups")
     pair = F.xxhash64("first", "second", "apart")
     # Each word with the gap + 1 words after it.
     ahead = [F.slice("words", d + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{d}") for d in range(gap + 2)]
     near = F.array(*[F.struct(F.col(f"near.w{d}").alias("second"), F.lit(d).alias("apart")) for d in range(1, gap + 2)])
     found = (
-        index.select("id", F.posexplode(F.arrays_zip(*ahead)).alias("at", "near"))
+        index.select("id", "words", F.posexplode(F.arrays_zip(*ahead)).alias("at", "near"))
         .withColumn("first", F.col("near.w0"))
         .join(broadcast_if_small(lookups.select("first").distinct()), "first", "left_semi")
-        .select("id", "at", "first", F.inline(near))
+        .select("id", "words", "at", "first", F.inline(near))
         .where("second IS NOT NULL")
-        .select("id", "at", pair.alias("pair"))
-        .join(broadcast_if_small(lookups.select("item", "start", pair.alias("pair"))), "pair")
-        .select("id", "item", (F.col("at") - F.col("start")).alias("shift"))
+        .select("id", "words", "at", pair.alias("pair"))
+        .join(broadcast_if_small(lookups.select("item", "n", "start", pair.alias("pair")), MOST_LOOKUPS), "pair")
+        .select("id", "words", "item", "n", (F.col("at") - F.col("start")).alias("shift"))
+        .select("id", "item", "shift", F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.col("n") + F.least("shift", F.lit(0))).alias("part"))
     )
     single = broadcast_if_small(items.where("need = 1").select("item", F.col("words")[0].alias("word")))
-    alone = index.select("id", F.posexplode("words").alias("shift", "word")).join(single, "word").select("id", "item", "shift")
-    return found.unionByName(alone).distinct()
+    alone = index.select("id", F.posexplode("words").alias("shift", "word")).join(single, "word").select("id", "item", "shift", F.array("word").alias("part"))
+    return found.unionByName(alone)
 
 
 def _runs(matched: Column, gap: int) -> Column:
@@ -105,14 +112,13 @@ def _runs(matched: Column, gap: int) -> Column:
 def _matches(index: DataFrame, tests: DataFrame, window: int, gap: int) -> DataFrame:
     items = tests.select("item", index_words("text").alias("words")).where(F.size("words") > 0)
     items = stored(items.withColumn("need", F.least(F.size("words"), F.lit(window))), "items")
-    places = _places(index, items, gap).groupBy("id").agg(F.collect_list(F.struct("item", "shift")).alias("places"))
     asked = items.select("item", F.col("words").alias("item_words"), "need")
     offsets = F.sequence(F.lit(0), F.size("item_words") - 1)
-    matched = F.filter(offsets, lambda i: F.get("words", i + F.col("shift")) == F.get("item_words", i))
+    before = F.least("shift", F.lit(0))
+    matched = F.filter(offsets, lambda i: F.get("part", i + before) == F.get("item_words", i))
     # A match with gaps holds at least every (gap + 1)-th of its words.
     checked = (
-        index.join(broadcast_if_small(stored(places, "places"), 100_000), "id")
-        .select("id", "words", F.inline("places"))
+        _places(index, items, gap)
         .join(broadcast_if_small(asked, 100_000), "item")
         .select("id", "item", "shift", "need", matched.alias("matched"))
         .where(F.size("matched") * (gap + 1) >= F.col("need"))
@@ -127,7 +133,7 @@ def _matches(index: DataFrame, tests: DataFrame, window: int, gap: int) -> DataF
         found = F.concat(found, F.filter(runs(gap, "proximity"), lambda r: r["words"] < r["b"] - r["a"] + 1))
     return checked.select("id", "item", "shift", F.inline(found)).select(
         "id", "item", (F.col("a") + F.col("shift")).alias("first"), (F.col("b") + F.col("shift")).alias("last"), "words", "kind"
-    )
+    ).distinct()
 
 
 def phrase_matches(documents: DataFrame, items: DataFrame, window: int = 13, gap: int = 2) -> DataFrame:
