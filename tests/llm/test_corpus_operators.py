@@ -69,23 +69,52 @@ def words(text):
     return "".join(c.lower() if c.isascii() else c for c in text or "").split()
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (2, 60), (5, 80)])
-def test_near_duplicates_equal_all_pairs(documents, nothing, texts, size, percent):
+def groups_of_all_pairs(texts, size, percent):
+    """Number of shingles and smallest reachable id of every text, from all pairs."""
     sets = []
     for t in texts:
         w = words(t)
         sets.append({tuple(w[i : i + size]) for i in range(max(1, len(w) - size + 1))} if w else set())
-    group = list(range(len(sets)))
-    for _ in sets:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= percent * len(x | y):
-                    group[a] = group[b] = min(group[a], group[b])
+    group, links = list(range(len(sets))), []
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if x and y and 100 * len(x & y) >= percent * len(x | y):
+                links.append((a, b))
+    while any(group[a] != group[b] for a, b in links):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (2, 60), (5, 80)])
+def test_near_duplicates_equal_all_pairs(documents, nothing, texts, size, percent):
     found = {r[0]: (r[1], r[2]) for r in near_duplicates(documents, shingle=size, percent=percent).collect()}
-    assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert found == groups_of_all_pairs(texts, size, percent)
     assert near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_near_duplicates_in_large_groups_of_variants(spark, seed):
+    """Most variants are too far from the centre of their group, and some of these are close to each other."""
+    rng = random.Random(seed)
+    texts = []
+    for _ in range(2):
+        family = [[f"w{rng.randrange(10**6)}" for _ in range(150)]]
+        for _ in range(110):
+            # Edits of the first text, or of an earlier variant.
+            words_ = list(family[0] if rng.random() < 0.5 else rng.choice(family))
+            for _ in range(rng.randint(1, 9)):
+                words_[rng.randrange(len(words_))] = f"w{rng.randrange(10**6)}"
+            family.append(words_[: rng.randint(120, 150)])
+        texts += [" ".join(w) for w in family]
+    rng.shuffle(texts)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r[0]: (r[1], r[2]) for r in near_duplicates(documents).collect()}
+    expected = groups_of_all_pairs(texts, 5, 80)
+    assert found == expected
+    assert 20 < len({group for _, group in expected.values()}) < len(texts) - 20
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = dict(tuple(r) for r in components(links).collect())

@@ -10,9 +10,12 @@ equal: equal segments give every candidate pair, and none is missed.
 Documents with equal sets are one class from the start.  In each bucket of
 equal segments the documents are first compared with its most central member,
 which joins the bulk of a large group with one comparison per document.  Only
-documents that this leaves in different components are compared with each
-other, after a 256-bit sketch has ruled out most pairs.  Every accepted link is
-verified on the exact sets.
+documents that this leaves in different components can have further links.  In
+a small bucket they are compared with each other, after a 256-bit sketch has
+ruled out most pairs.  In a large one they are joined on what sets them apart
+from its centre: two similar documents that the centre does not connect must
+differ from it in part in the same way, which random variants of one text do
+not.  Every accepted link is verified on the exact sets.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from trialframe.llm.tables import one_row_per_id, read_table, stored
 from trialframe.llm.text import mix, pieces, signed, text_buffer, word_hashes, words
 
 BAND_GROWTH = 1.5
+# Documents of a bucket up to this size are compared with each other.
+SMALL_BUCKET = 16
 SKETCH = ("s0", "s1", "s2", "s3")
 
 
@@ -148,6 +153,77 @@ def _verified(shingle: int, percent: int):
     return run
 
 
+def _differences(shingle: int, percent: int):
+    """The shingles that only one of a document and its centre has, and how many of them to index.
+
+    Write ``a`` for the number of shingles in which A differs from the centre O and
+    ``r`` for ``(100 - percent) / (100 + percent)``.  A and B are similar if they differ
+    in at most ``r * (|A| + |B|)`` shingles, so they share at least half of ``a - r|A| +
+    b - r|B|`` of their differences from O.  ``excess`` is ``a - r|A|``, times ``100 +
+    percent``.  A document is ``far`` from O, not similar to it, if that exceeds ``r|O|``.
+    Of two documents that O does not connect the one with more excess is far, which
+    bounds from below what the other shares with it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(pieces(batches, "text_a"), "text_b"):
+            found, excess, far, indexed = [], [], [], []
+            for x, centre in zip(
+                shingle_sets(batch.column("text_a"), shingle), shingle_sets(batch.column("text_b"), shingle), strict=True
+            ):
+                differ = np.setxor1d(x, centre, assume_unique=True)
+                over, limit = len(differ) * (100 + percent) - len(x) * (100 - percent), len(centre) * (100 - percent)
+                found.append(differ)
+                excess.append(over)
+                far.append(over > limit)
+                shared = -(-(over + max(over, limit)) // (2 * (100 + percent)))
+                indexed.append(len(differ) - max(1, shared) + 1)
+            offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("a"),
+                    batch.column("b"),
+                    pa.array(excess, pa.int64()),
+                    pa.array(far, pa.bool_()),
+                    pa.array(indexed, pa.int64()),
+                    pa.ListArray.from_arrays(offsets, pa.array(signed(np.concatenate(found)), pa.int64())),
+                ],
+                names=["id", "centre", "excess", "far", "indexed", "differ"],
+            )
+
+    return run
+
+
+def _pairs_by_difference(differences: DataFrame) -> DataFrame:
+    """``a, b``: documents that may be similar though their common centre does not connect them.
+
+    The document with less excess is looked up by its ``indexed`` rarest differences;
+    one of them is among all differences of any similar document.
+    """
+    each = differences.select("centre", "id", "part", "excess", "far", "indexed", F.size("differ").alias("all"), F.explode("differ").alias("shingle"))
+    # What only one document has comes first in the order of rarity, and can match nothing.
+    common = each.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    own = Window.partitionBy("centre", "id")
+    ranked = stored(
+        each.join(common, ["centre", "shingle"])
+        .withColumn("place", F.row_number().over(own.orderBy("often", "shingle")) + F.col("all") - F.count(F.lit(1)).over(own))
+        .where("far OR place <= indexed")
+        .select("centre", "shingle", "id", "part", "excess", "far", (F.col("place") <= F.col("indexed")).alias("rare")),
+        "differences",
+    )
+    near, far = (
+        ranked.where(kind).select("centre", "shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "part", "excess")])
+        for kind, s in (("rare", "a"), ("far", "b"))
+    )
+    less = F.struct("excess_a", "id_a") < F.struct(F.col("excess_b").alias("excess_a"), F.col("id_b").alias("id_a"))
+    return (
+        near.join(far, ["centre", "shingle"])
+        .where(less & (F.col("part_a") != F.col("part_b")))
+        .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -199,52 +275,68 @@ def near_duplicates(
         F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     )
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        texts = pairs.join(near.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-            near.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
+    def with_texts(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(near.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(near.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", "text_a", "text_b")
         )
-        return texts.select("a", "b", "text_a", "text_b").mapInArrow(
-            _verified(shingle, percent), f"a {id_type}, b {id_type}"
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return with_texts(pairs).mapInArrow(_verified(shingle, percent), f"a {id_type}, b {id_type}")
+
+    def that_may_link(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(sides["a"].withColumnRenamed("id_a", "a"), "a")
+            .join(sides["b"].withColumnRenamed("id_b", "b"), "b")
+            .where(may_link)
+            .select("a", "b")
         )
 
     # The centre of a bucket is the document whose segments most others share.
     weight = buckets.groupBy("id").agg(F.sum("size").alias("weight"))
     centres = buckets.join(weight, "id").groupBy("key").agg(F.max(F.struct("weight", "id"))["id"].alias("b"))
-    spokes = (
-        buckets.join(centres, "key")
-        .where("id != b")
-        .select(F.col("id").alias("a"), "b")
-        .distinct()
-        .join(sides["a"].withColumnRenamed("id_a", "a"), "a")
-        .join(sides["b"].withColumnRenamed("id_b", "b"), "b")
-        .where(may_link)
-        .select("a", "b")
-    )
-    links = stored(verified(spokes), "links")
+    spokes = buckets.join(centres, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    links = stored(verified(that_may_link(spokes)), "links")
     joined = components(links)
 
-    # What is left: pairs of one bucket that are not yet connected.
-    open_ = (
+    # What is left: buckets with documents that are not yet connected.
+    bucket = Window.partitionBy("key")
+    open_ = stored(
         buckets.join(joined.withColumnRenamed("node", "id"), "id", "left")
-        .select("key", "id", F.coalesce("component", "id").alias("part"))
-        .withColumn("least", F.min("part").over(Window.partitionBy("key")))
-        .withColumn("most", F.max("part").over(Window.partitionBy("key")))
+        .select("key", "id", "size", F.coalesce("component", "id").alias("part"))
+        .withColumn("least", F.min("part").over(bucket))
+        .withColumn("most", F.max("part").over(bucket))
         .where("least != most")
-        .join(outline, "id")
-    )
-    open_ = stored(open_.select("key", "part", *outline.columns), "open")
-    left, right = (
-        open_.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("part", *outline.columns)]) for s in "ab"
+        .drop("least", "most"),
+        "open",
     )
-    rest = (
+    small, large = open_.where(F.col("size") <= SMALL_BUCKET), open_.where(F.col("size") > SMALL_BUCKET)
+
+    # Two documents share no more large buckets than either is in.
+    in_large = large.groupBy("id").agg(F.count(F.lit(1)).alias("large"))
+    small = stored(small.join(outline, "id").join(in_large, "id", "left").fillna(0, "large"), "small")
+    left, right = (small.select("key", *[F.col(c).alias(f"{c}_{s}") for c in small.columns if c != "key"]) for s in "ab")
+    close = (
         left.join(right, "key")
         .where((F.col("id_a") < F.col("id_b")) & (F.col("part_a") != F.col("part_b")) & may_link)
         .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("keys"), F.max(F.greatest("need_a", "need_b")).alias("need"))
+        .agg(
+            (F.count(F.lit(1)) + F.max(F.least("large_a", "large_b"))).alias("keys"),
+            F.max(F.greatest("need_a", "need_b")).alias("need"),
+        )
         .where("keys >= need")
         .select("a", "b")
     )
-    joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(verified(rest)))
+
+    around = large.join(centres, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    schema = f"id {id_type}, centre {id_type}, excess long, far boolean, indexed long, differ array<long>"
+    differences = stored(with_texts(around).mapInArrow(_differences(shingle, percent), schema), "differences")
+    parts = large.select("id", "part").distinct()
+    apart = that_may_link(_pairs_by_difference(differences.join(parts, "id")))
+
+    rest = stored(verified(close.unionByName(apart).distinct()), "links")
+    joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
 
     return (
         members.join(joined.withColumnRenamed("node", "first"), "first", "left")
