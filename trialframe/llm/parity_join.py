@@ -329,7 +329,15 @@ def near_duplicates(
         .select("a", "b")
     )
 
-    around = large.join(centres, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    # Who is in fewer large buckets than it shares with a similar document also meets that one in a small bucket.
+    only_large = in_large.join(outline.select("id", "need"), "id").where("large >= need").select("id")
+    around = (
+        large.join(only_large, "id", "left_semi")
+        .join(centres, "key")
+        .where("id != b")
+        .select(F.col("id").alias("a"), "b")
+        .distinct()
+    )
     schema = f"id {id_type}, centre {id_type}, excess long, far boolean, indexed long, differ array<long>"
     differences = stored(with_texts(around).mapInArrow(_differences(shingle, percent), schema), "differences")
     parts = large.select("id", "part").distinct()
