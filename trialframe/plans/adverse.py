@@ -146,17 +146,17 @@ def ae_summary_by_arm(ae: DataFrame, dm: DataFrame, ex: DataFrame) -> DataFrame:
     in ``AEBODSYS`` starting on or after their first dose; ``n_arm`` is the
     number of distinct DM subjects in the arm, the denominator of the usual
     percentage.  Only subjects present in DM with a non-null arm count.
-    Events are reduced to distinct (subject, body system) pairs before the
-    join to DM.
+    Events are reduced to the latest start per subject and body system before
+    the join to EX: if any event starts on or after the first dose, that one does.
     """
     first_dose = exposure_dates(ex).select(KEY, F.col("first_start").alias("TRTSDT"))
-    events = ae.where(qcol("AEBODSYS").isNotNull()).select(KEY, "AEBODSYS", parse_iso_date("AESTDTC").alias("ASTDT"))
-    emergent = (
-        events.join(first_dose, KEY, "inner")
-        .where(F.col("ASTDT") >= F.col("TRTSDT"))
-        .select(KEY, "AEBODSYS")
-        .distinct()
+    latest = (
+        ae.where(qcol(KEY).isNotNull() & qcol("AEBODSYS").isNotNull())
+        .select(KEY, "AEBODSYS", parse_iso_date("AESTDTC").alias("ASTDT"))
+        .groupBy(KEY, "AEBODSYS")
+        .agg(F.max("ASTDT").alias("ASTDT"))
     )
+    emergent = latest.join(first_dose, KEY, "inner").where(F.col("ASTDT") >= F.col("TRTSDT")).select(KEY, "AEBODSYS")
     arms = dm.where(qcol(KEY).isNotNull() & qcol("ACTARM").isNotNull()).select(KEY, "ACTARM").distinct()
     counts = (
         emergent.join(arms, KEY, "inner")
