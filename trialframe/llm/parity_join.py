@@ -176,7 +176,7 @@ def _differences(shingle: int, percent: int):
                 found.append(differ)
                 excess.append(over)
                 far.append(over > limit)
-                shared = -(-(over + max(over, limit)) // (2 * (100 + percent)))
+                shared = -(-(over + max(over, limit + 1)) // (2 * (100 + percent)))
                 indexed.append(len(differ) - max(1, shared) + 1)
             offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
