@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from trialframe.functions.dates import days_to_timestamp
 from trialframe.operators.names import qcol
+from trialframe.operators.quantiles import exact_quantiles
 from trialframe.operators.ranking import number_rows, value_counts
 
+QUARTILES = [0.25, 0.5, 0.75]
+
 
 class DuplicateKeyError(AssertionError):
     """Raised when a key that must be unique repeats."""
@@ -145,20 +148,23 @@ def column_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def _literals(values: Sequence[float | None]) -> Column:
+    return F.array(*[F.lit(x).cast("double") for x in values])
+
+
 def describe(df: DataFrame, column: str, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of a numeric column.
 
     ``exact=True`` interpolates quartiles between order statistics (position
-    ``(n - 1) p``); the exact aggregate keeps one counter per distinct value,
-    which suits columns such as ages.  ``exact=False`` uses the streaming
-    approximate percentile, which returns observed values and fixed memory.
+    ``(n - 1) p``), which small jobs find right away, in fixed memory however many
+    distinct values there are.  ``exact=False`` uses the streaming
+    approximate percentile, which returns observed values in the same single pass.
     """
     v = qcol(column).cast("double")
-    probs = [0.25, 0.5, 0.75]
     if exact:
-        q = F.percentile(v, probs)
+        q = _literals(exact_quantiles(df, v, QUARTILES))
     else:
-        q = F.percentile_approx(v, probs, accuracy)
+        q = F.percentile_approx(v, QUARTILES, accuracy)
     stats = df.where(v.isNotNull()).agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
@@ -191,7 +197,7 @@ def describe_dates(df: DataFrame, column: str) -> DataFrame:
         F.count(d).alias("count"),
         F.avg(days).alias("_mean"),
         F.min(d).alias("min"),
-        F.percentile(days, [0.25, 0.5, 0.75]).alias("_q"),
+        _literals(exact_quantiles(df, days, QUARTILES)).alias("_q"),
         F.max(d).alias("max"),
     )
     return stats.select(
