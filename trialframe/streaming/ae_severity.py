@@ -6,12 +6,10 @@ subject) and summed per ``AESEV`` in the streaming state store.  There is no
 watermark: an event extracted months late still counts.
 
 Progress and state live in the checkpoint folder, so a stopped query resumes
-from its last committed batch and no event is counted twice or lost.  Each
-batch appends the complete current counts, tagged with the batch id, a
-per-attempt id and the number of rows, to the output folder.  Appends never
-remove files.  An attempt that stopped half-way has fewer rows than it says and
-is ignored, so the current result is the latest batch with a complete attempt
-(any one, since a retried batch recomputes the same counts from the same state).
+from its last committed batch and no event is counted twice or lost.  The state
+store is also where the counts are read: it holds one row per severity as of the
+last committed batch, and Spark clears older versions away.  So the query writes
+no output of its own that would grow with every batch.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,18 +33,18 @@ def subject_counts(dm: DataFrame) -> DataFrame:
     return dm.groupBy(KEY).agg(F.count(F.lit(1)).alias("_k"))
 
 
-def _append_complete(df: DataFrame, path: str, batch: int = 0) -> None:
+def _append_complete(df: DataFrame, path: str) -> None:
     """Append ``df`` as one attempt that says how many rows it has."""
     df = df.persist()
     try:
-        tags = {"_batch": F.lit(batch).cast("long"), "_attempt": F.lit(uuid.uuid4().hex), "_rows": F.lit(df.count())}
+        tags = {"_attempt": F.lit(uuid.uuid4().hex), "_rows": F.lit(df.count())}
         df.withColumns(tags).write.mode("append").parquet(path)
     finally:
         df.unpersist()
 
 
-def _latest_complete(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows of the latest batch that has a complete attempt, or ``None``."""
+def _complete(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of an attempt that was written to its end, or ``None``."""
     try:
         rows = spark.read.parquet(path)
     except AnalysisException as err:
@@ -54,30 +52,26 @@ def _latest_complete(spark: SparkSession, path: str) -> DataFrame | None:
         if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
-    attempts = rows.groupBy("_batch", "_attempt").agg(F.count(F.lit(1)).alias("n"), F.max("_rows").alias("_rows"))
-    best = attempts.where("n = _rows").orderBy(F.desc("_batch"), "_attempt").first()
-    if best is None:
-        return None
-    return rows.where((F.col("_batch") == best["_batch"]) & (F.col("_attempt") == best["_attempt"])).drop(
-        "_batch", "_attempt", "_rows"
-    )
+    attempts = rows.groupBy("_attempt").agg(F.count(F.lit(1)).alias("n"), F.max("_rows").alias("_rows"))
+    best = attempts.where("n = _rows").orderBy("_attempt").first()
+    return None if best is None else rows.where(F.col("_attempt") == best["_attempt"]).drop("_attempt", "_rows")
 
 
 def subject_snapshot(dm: DataFrame, path: str) -> DataFrame:
     """Counts of the subjects that repeat in DM, written to ``path`` on first use and read back after.
 
     An event of any other subject counts once, so the table is tiny for a sound DM.
-    It always holds one row without a subject, which marks it as written.  The stream joins every micro-batch to this compact table instead of
-    re-aggregating DM, and a restarted query keeps counting against the same
-    snapshot.
+    It always holds one row without a subject, which marks it as written.  The stream
+    joins every micro-batch to this compact table instead of re-aggregating DM, and a
+    restarted query keeps counting against the same snapshot.
     """
     spark = dm.sparkSession
-    found = _latest_complete(spark, path)
+    found = _complete(spark, path)
     if found is None:
         marker = spark.range(1).select(F.lit(None).cast(dm.schema[KEY].dataType).alias(KEY), F.lit(1).cast("long").alias("_k"))
         repeated = subject_counts(dm).where(F.col(KEY).isNotNull() & (F.col("_k") > 1))
         _append_complete(repeated.unionByName(marker), path)
-        found = _latest_complete(spark, path)
+        found = _complete(spark, path)
     return found
 
 
@@ -94,24 +88,19 @@ def severity_stream(events: DataFrame, subjects: DataFrame) -> DataFrame:
     )
 
 
-def _append_batch(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _append_complete(batch, output, batch_id)
-
-    return write
-
-
 def start_severity_counts(
     spark: SparkSession,
     events_path: str,
     dm: DataFrame,
     checkpoint: str,
-    output: str,
+    subjects: str,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the counting query over the event files at ``events_path``.
 
-    DM's per-subject counts are snapshotted next to ``output`` the first time.
+    ``checkpoint`` is the folder of the query's progress and counts; read them with
+    :func:`current_counts`.  DM's per-subject counts are kept in the folder ``subjects``,
+    written the first time.
     """
     batch = spark.read.parquet(events_path)
     reader = spark.readStream.schema(batch.schema)
@@ -123,37 +112,44 @@ def start_severity_counts(
     else:
         events = reader.parquet(events_path)
     writer = (
-        severity_stream(events, subject_snapshot(dm, output.rstrip("/") + "_subjects"))
-        .writeStream.outputMode("complete")
-        .foreachBatch(_append_batch(output))
+        severity_stream(events, subject_snapshot(dm, subjects))
+        .writeStream.outputMode("update")
+        .format("noop")
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def current_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The latest complete counts written by the query."""
-    found = _latest_complete(spark, output)
-    if found is None:
+def current_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``AESEV, count`` as of the query's last committed batch, which may still be running.
+
+    Spark keeps the state of the last 100 batches by default; collect or write the result
+    before a running query has moved on that far.
+    """
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except SparkRuntimeException as err:
+        if err.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            raise
         return spark.createDataFrame([], "AESEV string, count long")
-    return found.select("AESEV", "count")
+    return state.select("key.AESEV", F.col("value.sum").alias("count"))
 
 
 def ae_severity_stream_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Run the counting query over AE until it has caught up, then return the counts.
 
-    ``run_dir`` holds the checkpoint and the counts.  Give the folder of an earlier run
+    ``run_dir`` holds the checkpoint, with the counts, and the subjects' snapshot.  Give the folder of an earlier run
     to go on from where it stopped; by default the run starts afresh.
     """
     study = StudyFolder(spark, folder)
     run = run_dir or new_run_dir(spark, "ae_severity_stream")
     events_path = study.path("ae")
-    query = start_severity_counts(spark, events_path, study.table("dm"), f"{run}/checkpoint", f"{run}/counts")
+    query = start_severity_counts(spark, events_path, study.table("dm"), f"{run}/checkpoint", f"{run}/subjects")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return current_counts(spark, f"{run}/counts")
+    return current_counts(spark, f"{run}/checkpoint")
 
 
 # --- reference SQL (DuckDB): once every event has arrived -------------------
