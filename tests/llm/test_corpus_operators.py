@@ -15,7 +15,7 @@ from corpus_pipeline import cut_repeated_passages, keep_known_languages, mix_sou
 from trialframe.llm.components import components
 from trialframe.llm.language_mix import fit_languages, identify_languages
 from trialframe.llm.mixing import training_mix
-from trialframe.llm.neural_lm import score_texts
+from trialframe.llm.neural_lm import score_texts, vocabulary
 from trialframe.llm.parity_join import near_duplicates
 from trialframe.llm.perspectives import rotate_perspectives
 from trialframe.llm.phrase_index import contamination, phrase_matches
@@ -314,6 +314,22 @@ def test_language_model_is_normalised_and_beats_single_words(spark):
     assert 0 < sum(single.values()) <= 1
 
 
+def test_word_model_learns_context_and_grows(spark):
+    rng = random.Random(9)
+    # Both words of a pair end alike, so only the context tells which second word follows.
+    pairs = [("coast", "mist"), ("forest", "rust"), ("feast", "toast"), ("artist", "dust")]
+    say = lambda: " ".join(x for _ in range(40) for x in rng.choice(pairs))
+    train = spark.createDataFrame([(i, say()) for i in range(400)], "id long, text string")
+    texts = spark.createDataFrame([(1, "coast mist forest rust"), (2, "coast rust forest mist")], "id long, text string")
+    found = {r["id"]: r["score"] for r in score_texts(texts, train).collect()}
+    assert found[1] > found[2] + 1
+    for kinds in (100, 10_000):
+        counts = spark.range(kinds).selectExpr("id AS word", "cast(id % 63 + 1 AS int) AS ending", "1 + id % 9 AS n")
+        words = vocabulary(counts, known=50)
+        assert words.alone[1:].sum() == 2 * kinds**0.5
+        assert words.sums.sum() == words.tokens and words.kinds.sum() == words.distinct == kinds
+
+
 def test_perspectives_mask_only_the_speaker(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi <|end|>"), (1, 2, "Bob", "Hello"), (1, 3, "Ann", None), (1, 4, None, "noise"), (None, 1, "Ann", "lost")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, speaker string, text string")

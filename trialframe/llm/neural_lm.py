@@ -1,11 +1,14 @@
 """Scoring text with a log-bilinear neural language model.
 
-The model predicts each word's class from the classes of the words before it:
-every context position maps a class to a vector, the vectors are summed, and
-their product with the vector of each possible next class gives its score.
-Frequent words are classes of their own; the others share a class by their last
-letters, and within it a word is as likely as its smoothed corpus count says.
-Together this is one normalised distribution over all words, seen or not.
+Frequent words have vectors of their own; their number grows with the square root
+of the number of distinct words, so the model keeps up with the corpus and stays
+small enough to send to every task.  Rarer words share a vector with others of the
+same ending.  The words before a token are mapped to vectors, one table for each
+position, and summed.  The product of the sum with the vector of each ending gives
+the chances of the next word's ending, and its product with the vectors of that
+ending's words those of the word itself.  Among words that share a vector each is as
+likely as its smoothed corpus count says.  Together this is one normalised
+distribution over all words, seen or not.
 
 Word counts cover the whole training text.  The network is trained in numpy with
 noise-contrastive estimation: every partition makes one pass over its own text
@@ -26,20 +29,25 @@ from trialframe.llm.tables import fold, one_row_per_id, read_table, stored
 from trialframe.llm.text import _LOWER, mix, pieces, signed, text_buffer, word_hashes, words
 
 ENDINGS = 64
-END = 0  # class and ending of the end-of-text token
+END = 0  # ending and vector of the end-of-text token
 END_WORD = np.uint64(0x5EED)
 
 
 @dataclass
-class WordClasses:
-    """The most frequent words with their counts and classes, and totals for every class."""
+class Vocabulary:
+    """The most frequent words with their counts and vectors, and totals for every vector.
+
+    Vectors are numbered by ending: first the one that the rarer words share, then
+    those of single words.
+    """
 
     words: np.ndarray  # sorted hashes
     counts: np.ndarray
-    classes: np.ndarray
-    sums: np.ndarray  # corpus count per class
-    kinds: np.ndarray  # distinct words per class
-    alone: np.ndarray  # whether the class is a single word
+    vectors: np.ndarray
+    first: np.ndarray  # first vector of each ending, and their number
+    sums: np.ndarray  # corpus count per vector
+    kinds: np.ndarray  # distinct words per vector
+    alone: np.ndarray  # whether the vector is that of a single word
     tokens: int
     distinct: int
 
@@ -74,122 +82,168 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def word_classes(counts: DataFrame, own: int = 128, known: int = 1 << 17) -> WordClasses:
-    """Give the ``own`` most frequent words a class each; keep the ``known`` most frequent at hand."""
-    top = counts.orderBy(F.desc("n"), "word").limit(known).toArrow()
+def vocabulary(counts: DataFrame, known: int = 1 << 17) -> Vocabulary:
+    """Give the most frequent words vectors of their own; keep the ``known`` most frequent at hand.
+
+    Twice the square root of the number of distinct words get one.
+    """
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).toArrow()
+    total, different = np.zeros(ENDINGS, np.int64), np.zeros(ENDINGS, np.int64)
+    total[by_ending["ending"].to_numpy()] = by_ending["n"].to_numpy()
+    different[by_ending["ending"].to_numpy()] = by_ending["kinds"].to_numpy()
+    own = int(2 * different.sum() ** 0.5)
+    top = counts.orderBy(F.desc("n"), "word").limit(max(known, own)).toArrow()
     hashes, ending, n = (top[c].to_numpy() for c in ("word", "ending", "n"))
-    classes = ending.astype(np.int64)
     single = np.flatnonzero(ending != END)[:own]
-    sums, kinds = np.zeros(ENDINGS + own), np.zeros(ENDINGS + own)
-    sums[by_ending["ending"].to_numpy()] = by_ending["n"].to_numpy()
-    kinds[by_ending["ending"].to_numpy()] = by_ending["kinds"].to_numpy()
-    tokens_, distinct = int(sums.sum()), int(kinds.sum())
-    np.subtract.at(sums, ending[single], n[single])
-    np.subtract.at(kinds, ending[single], 1)
-    classes[single] = ENDINGS + np.arange(len(single))
-    sums[classes[single]], kinds[classes[single]] = n[single], 1
-    alone = np.arange(ENDINGS + own) >= ENDINGS
-    alone[END] = True
+    single = single[np.argsort(ending[single], kind="stable")]
+    first = np.arange(ENDINGS + 1) + np.searchsorted(ending[single], np.arange(ENDINGS + 1))
+    vectors = first[ending]
+    vectors[single] = np.arange(len(single)) + ending[single] + 1
+    sums, kinds, alone = np.zeros(first[-1]), np.zeros(first[-1]), np.ones(first[-1], bool)
+    sums[first[:-1]], kinds[first[:-1]] = total, different
+    np.subtract.at(sums, first[ending[single]], n[single])
+    np.subtract.at(kinds, first[ending[single]], 1)
+    sums[vectors[single]], kinds[vectors[single]] = n[single], 1
+    alone[first[1:-1]] = False
     order = np.argsort(hashes.view(np.uint64))
-    return WordClasses(hashes.view(np.uint64)[order], n[order], classes[order], sums, kinds, alone, tokens_, distinct)
+    return Vocabulary(
+        hashes.view(np.uint64)[order], n[order], vectors[order], first, sums, kinds, alone, int(total.sum()), int(different.sum())
+    )
 
 
-def look_up(known: WordClasses, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each word and its count, 0 if it is not among the words at hand."""
+def look_up(known: Vocabulary, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vector of each word and its count, 0 if it is not among the words at hand."""
     if not len(known.words):
-        return endings, np.zeros(len(hashes), np.int64)
+        return known.first[endings], np.zeros(len(hashes), np.int64)
     at = np.minimum(np.searchsorted(known.words, hashes), len(known.words) - 1)
     hit = known.words[at] == hashes
-    return np.where(hit, known.classes[at], endings), np.where(hit, known.counts[at], 0)
+    return np.where(hit, known.vectors[at], known.first[endings]), np.where(hit, known.counts[at], 0)
+
+
+def _chances(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Normalised log-probability of the chosen column of each row; overwrites ``scores``."""
+    scores -= scores.max(axis=1, keepdims=True)
+    picked = scores[np.arange(len(scores)), chosen]
+    return picked - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 class LogBilinear:
-    """Context tables (position, class, axis), next-class vectors and biases."""
+    """Context tables (position, vector, axis) and output vectors of endings and words.
 
-    def __init__(self, class_sums: np.ndarray, context: int = 3, axes: int = 16):
+    The last axis of an output vector is its bias.
+    """
+
+    def __init__(self, known: Vocabulary, context: int = 5, axes: int = 16):
         random = np.random.default_rng(0)
-        n = len(class_sums)
-        self.noise = ((class_sums + 0.5) / (class_sums + 0.5).sum()).astype(np.float32)
-        self.context = random.normal(0, 0.1, (context, n, axes)).astype(np.float32)
-        self.next = random.normal(0, 0.1, (n, axes)).astype(np.float32)
-        self.bias = np.log(self.noise)
+        self.first = known.first
+        self.ending = np.repeat(np.arange(ENDINGS), np.diff(known.first))
+        share = (known.sums + 0.5) / (known.sums + 0.5).sum()
+        of_ending = np.add.reduceat(share, self.first[:-1])
+        # Log-probabilities without context, which are also those of the noise.
+        self.endings_alone = np.log(of_ending).astype(np.float32)
+        self.words_alone = np.log(share / of_ending[self.ending]).astype(np.float32)
+        self.context = random.normal(0, 0.1, (context, len(share), axes)).astype(np.float32)
+        self.endings, self.words = (
+            np.column_stack([random.normal(0, 0.1, (len(bias), axes)), bias]).astype(np.float32)
+            for bias in (self.endings_alone, self.words_alone)
+        )
+        self.steps = [np.full(len(t), 1e-6, np.float32) for t in (*self.context, self.endings, self.words)]
 
     def parameters(self) -> list[np.ndarray]:
-        return [self.context, self.next, self.bias]
+        return [self.context, self.endings, self.words]
 
-    def history(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Classes of the words before each token; before a text lies the end token."""
-        place = np.arange(len(classes)) - np.repeat(first[:-1], np.diff(first))
-        past = np.full((len(self.context), len(classes)), END)
+    def history(self, vectors: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Vectors of the words before each token; before a text lies the end token."""
+        place = np.arange(len(vectors)) - np.repeat(first[:-1], np.diff(first))
+        past = np.full((len(self.context), len(vectors)), END)
         for k in range(len(past)):
-            past[k, k + 1 :] = np.where(place[k + 1 :] > k, classes[: len(classes) - k - 1], END)
+            past[k, k + 1 :] = np.where(place[k + 1 :] > k, vectors[: max(0, len(vectors) - k - 1)], END)
         return past
 
-    def log_probabilities(self, past: np.ndarray, classes: np.ndarray, block: int = 1 << 14) -> np.ndarray:
-        """Normalised natural log-probabilities of the given classes."""
-        out = np.empty(len(classes), np.float32)
-        for a in range(0, len(classes), block):
-            now = slice(a, a + block)
-            scores = sum(t[p] for t, p in zip(self.context, past[:, now], strict=True)) @ self.next.T + self.bias
-            chosen = scores[np.arange(len(scores)), classes[now]]
-            top = scores.max(axis=1)
-            scores -= top[:, None]
-            out[now] = chosen - top - np.log(np.exp(scores, out=scores).sum(axis=1))
+    def _hidden(self, past: np.ndarray) -> np.ndarray:
+        out = np.ones((past.shape[1], self.context.shape[2] + 1), np.float32)
+        out[:, :-1] = sum(t[p] for t, p in zip(self.context, past, strict=True))
+        return out
+
+    def log_probabilities(self, past: np.ndarray, vectors: np.ndarray, block: int = 1 << 16) -> np.ndarray:
+        """Normalised natural log-probabilities of the given vectors."""
+        out = np.empty(len(vectors), np.float32)
+        for a in range(0, len(vectors), block):
+            hidden, now = self._hidden(past[:, a : a + block]), vectors[a : a + block]
+            ending = self.ending[now]
+            likely = _chances(hidden @ self.endings.T, ending)
+            order = np.argsort(ending, kind="stable")
+            bounds = np.searchsorted(ending[order], np.arange(ENDINGS + 1))
+            for e in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(self.first) > 1)):
+                rows, start = order[bounds[e] : bounds[e + 1]], self.first[e]
+                likely[rows] += _chances(hidden[rows] @ self.words[start : self.first[e + 1]].T, now[rows] - start)
+            out[a : a + block] = likely
         return out
 
-    def learn(self, past: np.ndarray, classes: np.ndarray, rate: float = 0.05, block: int = 2048, noise: int = 32) -> None:
-        """One pass of noise-contrastive estimation; a block shares its noise classes."""
-        random = np.random.default_rng(len(classes))
-        log_noise = np.log(noise * self.noise)
-        for a in range(0, len(classes), block):
-            before, real = past[:, a : a + block], classes[a : a + block]
-            made = random.choice(len(self.noise), noise, p=self.noise / self.noise.sum())
-            hidden = sum(t[p] for t, p in zip(self.context, before, strict=True))
-            wrong_real = 1 / (1 + np.exp((hidden * self.next[real]).sum(axis=1) + self.bias[real] - log_noise[real]))
-            wrong_made = -1 / (1 + np.exp(-(hidden @ self.next[made].T + self.bias[made] - log_noise[made])))
-            up = wrong_real[:, None] * self.next[real] + wrong_made @ self.next[made]
-            pick = np.zeros((len(self.noise), len(real)), np.float32)
-            pick[real, np.arange(len(real))] = wrong_real
-            step = np.float32(rate / np.sqrt(len(real)))
-            change = pick @ hidden
-            np.add.at(change, made, wrong_made.T @ hidden)
-            bias = pick.sum(axis=1)
-            np.add.at(bias, made, wrong_made.sum(axis=0))
-            self.next += step * change
-            self.bias += step * bias
-            for table, classes_before in zip(self.context, before, strict=True):
-                pick[:] = 0
-                pick[classes_before, np.arange(len(real))] = 1
-                table += step * (pick @ up)
-
-
-def train(documents: DataFrame, known: WordClasses) -> LogBilinear:
+    def _step(self, table: int, rows: np.ndarray, change: np.ndarray, rate: float) -> None:
+        """Add up the changes of each row and take a step that shrinks as the row is trained."""
+        values = [*self.context, self.endings, self.words][table]
+        order = np.argsort(rows, kind="stable")
+        begin = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        total, touched = np.add.reduceat(change[order], begin), rows[order[begin]]
+        self.steps[table][touched] += (total * total).mean(axis=1)
+        values[touched] += rate * total / np.sqrt(self.steps[table][touched])[:, None]
+
+    def learn(self, past: np.ndarray, vectors: np.ndarray, rate: float = 0.1, steps: int = 16, noise: int = 4) -> None:
+        """One pass of noise-contrastive estimation, in ``steps`` steps.
+
+        The noise for a token's ending is that of other tokens of the block, and the noise
+        for the word that of others with the same ending, so both follow the corpus.
+        """
+        random = np.random.default_rng(len(vectors))
+        block = max(256, -(-len(vectors) // steps))
+        for a in range(0, len(vectors), block):
+            before, real = past[:, a : a + block], vectors[a : a + block]
+            hidden = self._hidden(before)
+            ending = self.ending[real]
+            order = np.argsort(ending, kind="stable")
+            start = np.searchsorted(ending[order], ending[order])
+            size = np.searchsorted(ending[order], ending[order], side="right") - start
+            shifts = random.integers(1, 1 << 30, (noise, len(real)))
+            same = np.empty_like(shifts)
+            same[:, order] = order[start + shifts % size]
+            up = np.zeros_like(hidden)
+            choice = np.diff(self.first)[ending] > 1
+            for table, right, wrong, alone, counts in (
+                (-2, ending, ending[shifts % len(real)], self.endings_alone, None),
+                (-1, real, real[same], self.words_alone, choice),
+            ):
+                output = self.parameters()[table]
+                rows = np.concatenate([right[None], wrong])
+                weights = output[rows]
+                odds = np.einsum("kna,na->kn", weights, hidden) - alone[rows] - np.float32(np.log(noise))
+                push = -1 / (1 + np.exp(-odds))
+                push[0] += 1
+                if counts is not None:
+                    push *= counts
+                up += np.einsum("kn,kna->na", push, weights)
+                self._step(table, rows.ravel(), (push[:, :, None] * hidden).reshape(-1, hidden.shape[1]), rate)
+            for k, rows in enumerate(before):
+                self._step(k, rows, up[:, :-1], rate)
+
+
+def train(documents: DataFrame, known: Vocabulary) -> LogBilinear:
     """Train on all texts; the driver receives one set of parameters, whatever the corpus size."""
     shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen = LogBilinear(shared.value.sums), 0
+        model, seen = LogBilinear(shared.value), 0
         for batch in pieces(batches, "text"):
             hashes, endings, first = tokens(batch.column("text"))
-            classes, _ = look_up(shared.value, hashes, endings)
-            model.learn(model.history(classes, first), classes)
-            seen += len(classes)
+            vectors, _ = look_up(shared.value, hashes, endings)
+            model.learn(model.history(vectors, first), vectors)
+            seen += len(vectors)
         if seen:
-            flat = np.concatenate([p.ravel() for p in model.parameters()]).astype(np.float64) * seen
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat), pa.array(np.full(len(flat), seen))],
-                names=["at", "value", "seen"],
-            )
+            flat = np.concatenate([p.ravel() for p in model.parameters()]) * np.float32(seen / shared.value.tokens)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat)], names=["at", "value"])
 
-    found = (
-        documents.select("text")
-        .mapInArrow(run, "at int, value double, seen long")
-        .groupBy("at")
-        .agg((F.sum("value") / F.sum("seen")).alias("value"))
-        .toArrow()
-    )
-    model = LogBilinear(known.sums)
+    found = documents.select("text").mapInArrow(run, "at int, value float").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    model = LogBilinear(known)
     if found.num_rows:
         flat = np.empty(found.num_rows, np.float32)
         flat[found["at"].to_numpy()] = found["value"].to_numpy()
@@ -208,20 +262,20 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     text, which has ``train_tokens``.  Ids must be unique.
     """
     counts = stored(word_counts(training), "word-counts")
-    known = word_classes(counts)
+    known = vocabulary(counts)
     shared = documents.sparkSession.sparkContext.broadcast((known, train(training, known)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, model = shared.value
-        # Smoothed share of a class that is left once a word's own count is known.
-        of_class = np.where(known.alone, 0.0, np.log10(known.sums + 0.5 * (known.kinds + 1)))
+        # Smoothed share of a word among those of its vector, without the word's own count.
+        of_vector = np.where(known.alone, 0.0, np.log10(known.sums + 0.5 * (known.kinds + 1)))
         for batch in pieces(batches, "text"):
             hashes, endings, first = tokens(batch.column("text"))
-            classes, count = look_up(known, hashes, endings)
+            vectors, count = look_up(known, hashes, endings)
             own = np.where(count > 0, np.log10(count + 0.5), 0.0)
-            likely = model.log_probabilities(model.history(classes, first), classes) / np.log(10)
+            likely = model.log_probabilities(model.history(vectors, first), vectors) / np.log(10)
             rare = np.flatnonzero((count == 0) & (hashes != END_WORD))
-            score = likely - of_class[classes] + np.where(known.alone[classes], 0.0, own)
+            score = likely - of_vector[vectors] + np.where(known.alone[vectors], 0.0, own)
             own[(count == 0) & (hashes == END_WORD)] = np.log10(0.5)
             begin = first[:-1]
             yield pa.RecordBatch.from_arrays(
