@@ -17,7 +17,7 @@ from the same start, and the results are averaged by the number of words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -120,6 +120,11 @@ def look_up(known: Vocabulary, hashes: np.ndarray, endings: np.ndarray) -> tuple
     return np.where(hit, known.vectors[at], known.first[endings]), np.where(hit, known.counts[at], 0)
 
 
+def _grouped(numbers: np.ndarray, most: int) -> np.ndarray:
+    """The order that puts equal numbers together; numpy sorts short integers much faster."""
+    return np.argsort(numbers.astype(np.uint16) if most < 1 << 16 else numbers, kind="stable")
+
+
 def _chances(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Normalised log-probability of the chosen column of each row; overwrites ``scores``."""
     scores -= scores.max(axis=1, keepdims=True)
@@ -172,7 +177,7 @@ class LogBilinear:
             hidden, now = self._hidden(past[:, a : a + block]), vectors[a : a + block]
             ending = self.ending[now]
             likely = _chances(hidden @ self.endings.T, ending)
-            order = np.argsort(ending, kind="stable")
+            order = _grouped(ending, ENDINGS)
             bounds = np.searchsorted(ending[order], np.arange(ENDINGS + 1))
             for e in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(self.first) > 1)):
                 rows, start = order[bounds[e] : bounds[e + 1]], self.first[e]
@@ -180,12 +185,12 @@ class LogBilinear:
             out[a : a + block] = likely
         return out
 
-    def _step(self, table: int, rows: np.ndarray, change: np.ndarray, rate: float) -> None:
-        """Add up the changes of each row and take a step that shrinks as the row is trained."""
+    def _step(self, table: int, rows: np.ndarray, change: Iterable[np.ndarray], rate: float) -> None:
+        """Add up the changes of each row, given by axis, and take a step that shrinks as the row is trained."""
         values = [*self.context, self.endings, self.words][table]
-        order = np.argsort(rows, kind="stable")
-        begin = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        total, touched = np.add.reduceat(change[order], begin), rows[order[begin]]
+        total = np.array([np.bincount(rows, c, len(values)) for c in change]).T
+        touched = np.flatnonzero(np.bincount(rows, minlength=len(values)))
+        total = total[touched].astype(np.float32)
         self.steps[table][touched] += (total * total).mean(axis=1)
         values[touched] += rate * total / np.sqrt(self.steps[table][touched])[:, None]
 
@@ -200,17 +205,20 @@ class LogBilinear:
         for a in range(0, len(vectors), block):
             before, real = past[:, a : a + block], vectors[a : a + block]
             hidden = self._hidden(before)
+            by_axis = np.ascontiguousarray(hidden.T, np.float64)
             ending = self.ending[real]
-            order = np.argsort(ending, kind="stable")
-            start = np.searchsorted(ending[order], ending[order])
-            size = np.searchsorted(ending[order], ending[order], side="right") - start
-            shifts = random.integers(1, 1 << 30, (noise, len(real)))
-            same = np.empty_like(shifts)
-            same[:, order] = order[start + shifts % size]
+            order = _grouped(ending, ENDINGS)
+            often = np.bincount(ending, minlength=ENDINGS)
+            start, size = np.repeat(np.cumsum(often) - often, often), np.repeat(often, often)
+            place = np.arange(len(real))
+            other, same = np.empty((2, noise, len(real)), np.int64)
+            for k, shift in enumerate(random.integers(1, 1 << 30, noise)):
+                other[k] = np.roll(place, shift % len(real))
+                same[k, order] = order[start + (place - start + shift) % size]
             up = np.zeros_like(hidden)
             choice = np.diff(self.first)[ending] > 1
             for table, right, wrong, alone, counts in (
-                (-2, ending, ending[shifts % len(real)], self.endings_alone, None),
+                (-2, ending, ending[other], self.endings_alone, None),
                 (-1, real, real[same], self.words_alone, choice),
             ):
                 output = self.parameters()[table]
@@ -222,9 +230,10 @@ class LogBilinear:
                 if counts is not None:
                     push *= counts
                 up += np.einsum("kn,kna->na", push, weights)
-                self._step(table, rows.ravel(), (push[:, :, None] * hidden).reshape(-1, hidden.shape[1]), rate)
+                self._step(table, rows.ravel(), ((push * axis).ravel() for axis in by_axis), rate)
+            change = np.ascontiguousarray(up[:, :-1].T, np.float64)
             for k, rows in enumerate(before):
-                self._step(k, rows, up[:, :-1], rate)
+                self._step(k, rows, change, rate)
 
 
 def train(documents: DataFrame, known: Vocabulary) -> LogBilinear:
