@@ -86,11 +86,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Adds ``position`` and ``words``, which replace columns of these names.
     """
-    readings = training_mix(docs, fading_schedule(docs)).select("doc_id", F.inline("copies"))
     with workspace(spark, "mix"):
-        # Written before it is sorted: the sort reads its input twice, and the files of the join can go.
-        joined = stored(docs.drop("position", "words").join(broadcast_if_small(readings), "doc_id"), "readings")
-        return stored(joined.orderBy("position", "doc_id"), "mix", keep=True)
+        mixed = training_mix(docs, fading_schedule(docs)).select("doc_id", F.inline("copies"))
+        readings = stored(mixed, "readings", keep=True)
+    # Written before it is sorted: the sort reads its input twice, and the files of the join can go.
+    joined = stored(docs.drop("position", "words").join(broadcast_if_small(readings), "doc_id"), "mix")
+    return joined.orderBy("position", "doc_id")
 
 
 STAGES = [
@@ -105,5 +106,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with workspace(spark, name):
+            docs = stored(stage(spark, docs, sf_dir), name, keep=True)
     return docs

@@ -23,6 +23,7 @@ from trialframe.llm.quality_neighbours import fit_neighbours, score_quality
 from trialframe.llm.repeats import remove_repeats
 from trialframe.llm.revisits import canonical_url, resolve_revisits
 from trialframe.llm.topk_products import top_products
+from trialframe.sources.paths import OUTPUT_DIR_CONF
 
 DOCS = "doc_id long, text string, lang string, source string, id int, n long"
 
@@ -404,3 +405,22 @@ def test_matches_in_a_text_of_several_megabytes(spark):
     docs = spark.createDataFrame([(1, text), (2, "short")], "id long, text string")
     found = {tuple(r) for r in phrase_matches(docs, spark.createDataFrame([(1, " ".join(item))], "item long, text string")).collect()}
     assert found == {(1, 1, 300_000, 300_019, 20, "phrase"), (1, 1, 400_020, 400_039, 18, "proximity")}
+
+
+def test_scratch_tables_do_not_outlast_an_operator(spark, tmp_path):
+    texts = [" ".join(f"w{(i // 2) * 50 + k}" for k in range(40)) for i in range(20)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    before = spark.conf.get(OUTPUT_DIR_CONF, None)
+    left = {}
+    try:
+        for name, run in {
+            "near": lambda: near_duplicates(docs),
+            "repeats": lambda: remove_repeats(docs),
+            "mix": lambda: mix_sources(spark, docs, ""),
+        }.items():
+            spark.conf.set(OUTPUT_DIR_CONF, f"{tmp_path}/{name}")
+            assert run().count() >= len(texts)
+            left[name] = sorted(p.parent.parent.name for p in (tmp_path / name).rglob("_SUCCESS"))
+    finally:
+        spark.conf.unset(OUTPUT_DIR_CONF) if before is None else spark.conf.set(OUTPUT_DIR_CONF, before)
+    assert left == {"near": ["near_duplicates"], "repeats": ["spans"], "mix": ["mix", "readings"]}

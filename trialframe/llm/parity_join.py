@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialframe.llm.components import components
-from trialframe.llm.tables import one_row_per_id, read_table, stored
+from trialframe.llm.tables import broadcast_if_small, one_row_per_id, read_table, stored, workspace
 from trialframe.llm.text import mix, pieces, signed, text_buffer, word_hashes, words
 
 BAND_GROWTH = 1.5
@@ -224,22 +224,13 @@ def _pairs_by_difference(differences: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80
-) -> DataFrame:
-    """``id, n_shingles, component_id`` for every document.
+def _classes(sketches: DataFrame) -> DataFrame:
+    """``n, code, first``: the documents of equal sets, and the one that stands for them."""
+    return sketches.where("n > 0").groupBy("n", "code").agg(F.min("id").alias("first"))
 
-    Two documents link when their sets of ``shingle``-word shingles share at
-    least ``percent`` hundredths of their union; ``component_id`` is the
-    smallest id reachable over links.  Words are runs of characters other than
-    ASCII white space, with A-Z lower-cased.
 
-    Null, empty and blank texts have no shingles and are linked with nothing.
-    Rows with a null id are left out; of rows that repeat an id the one with
-    the greatest text counts.  Other columns are ignored.
-    """
-    docs = one_row_per_id(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text")
-    id_type = docs.schema["id"].dataType.simpleString()
+def _buckets(docs: DataFrame, id_type: str, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The sketches of all documents, and ``id, key, size`` for those that share a segment with another."""
     sketches = stored(
         docs.mapInArrow(
             _sketches(shingle, percent),
@@ -247,10 +238,9 @@ def near_duplicates(
         ),
         "sketches",
     )
-    classes = sketches.where("n > 0").groupBy("n", "code").agg(F.min("id").alias("first"))
-    members = sketches.select("id", "n", "code").join(classes, ["n", "code"], "left")
-    distinct = sketches.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-
+    # The keys take much room, so they are not shuffled to find the documents that stand for others.
+    firsts = broadcast_if_small(_classes(sketches).select(F.col("first").alias("id")))
+    distinct = sketches.join(firsts, "id", "left_semi")
     # Buckets of at least two documents with an equal segment.
     buckets = stored(
         distinct.select("id", F.explode("keys").alias("key"))
@@ -266,7 +256,38 @@ def near_duplicates(
         .where("keys >= need")
         .select("id")
     )
-    buckets = stored(buckets.join(able, "id", "left_semi"), "buckets")
+    return (
+        stored(sketches.drop("keys"), "sketches", keep=True),
+        stored(buckets.join(able, "id", "left_semi"), "buckets", keep=True),
+    )
+
+
+def near_duplicates(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80
+) -> DataFrame:
+    """``id, n_shingles, component_id`` for every document.
+
+    Two documents link when their sets of ``shingle``-word shingles share at
+    least ``percent`` hundredths of their union; ``component_id`` is the
+    smallest id reachable over links.  Words are runs of characters other than
+    ASCII white space, with A-Z lower-cased.
+
+    Null, empty and blank texts have no shingles and are linked with nothing.
+    Rows with a null id are left out; of rows that repeat an id the one with
+    the greatest text counts.  Other columns are ignored.
+    """
+    with workspace(documents.sparkSession, "near_duplicates"):
+        groups = _near_duplicates(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), shingle, percent)
+        return stored(groups.withColumnRenamed("id", id_col), "near_duplicates", keep=True)
+
+
+def _near_duplicates(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
+    docs = one_row_per_id(documents, "id", "text")
+    id_type = docs.schema["id"].dataType.simpleString()
+    with workspace(docs.sparkSession, "keys"):
+        sketches, buckets = _buckets(docs, id_type, shingle, percent)
+    classes = _classes(sketches)
+    members = sketches.select("id", "n", "code").join(classes, ["n", "code"], "left")
     near = stored(docs.join(buckets.select("id").distinct(), "id", "left_semi"), "near")
     outline = sketches.select("id", "n", "need", *SKETCH).join(buckets.select("id").distinct(), "id", "left_semi")
     sides = {s: outline.select([F.col(c).alias(f"{c}_{s}") for c in outline.columns]) for s in "ab"}
@@ -349,7 +370,6 @@ def near_duplicates(
     return (
         members.join(joined.withColumnRenamed("node", "first"), "first", "left")
         .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component_id"))
-        .withColumnRenamed("id", id_col)
     )
 
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialframe.llm.tables import one_row_per_id, read_table, stored
+from trialframe.llm.tables import one_row_per_id, read_table, stored, workspace
 from trialframe.llm.text import _CODES, mix, pieces, signed, text_buffer
 
 LENGTH = 100
@@ -148,6 +148,11 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     ``documents`` has ``id`` (unique) and ``text``.  ``spans`` is an array of
     ``at, n``: ``n`` starts from byte ``at`` on.  Texts without any are left out.
     """
+    with workspace(documents.sparkSession, "repeats"):
+        return stored(_repeated_spans(documents), "spans", keep=True)
+
+
+def _repeated_spans(documents: DataFrame) -> DataFrame:
     id_type = documents.schema["id"].dataType.simpleString()
     place = f"id {id_type}, at int, more array<struct<id: {id_type}, at: int>>"
     same = Window.partitionBy("trigger")
@@ -174,13 +179,12 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         .where("rows > 1 OR more IS NOT NULL")
     )
     later = _places(suffixes, ["suffix"]).where("later").select("id", "at", F.lit(1).alias("n"))
-    return stored(
+    return (
         marks.where("later")
         .select("id", "at", "n")
         .unionByName(later)
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "n"))).alias("spans")),
-        "spans",
+        .agg(F.sort_array(F.collect_list(F.struct("at", "n"))).alias("spans"))
     )
 
 

@@ -19,21 +19,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-_WORKSPACE: ContextVar[str | None] = ContextVar("workspace", default=None)
+_WORKSPACES: ContextVar[tuple[str, ...]] = ContextVar("workspaces", default=())
 
 
 @contextmanager
 def workspace(spark: SparkSession, name: str) -> Iterator[None]:
     """Tables that are :func:`stored` inside the ``with`` block are removed at its end.
 
-    Store what must outlast it with ``keep=True``.
+    Store what must outlast it with ``keep=True``; in a workspace within another one
+    such a table goes with the outer one.
     """
     with scratch_dir(spark, name) as path:
-        outer = _WORKSPACE.set(path)
+        outer = _WORKSPACES.set((*_WORKSPACES.get(), path))
         try:
             yield
         finally:
-            _WORKSPACE.reset(outer)
+            _WORKSPACES.reset(outer)
 
 
 def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
@@ -45,8 +46,8 @@ def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     goes with it, unless ``keep`` is set.
     """
     spark = df.sparkSession
-    work = None if keep else _WORKSPACE.get()
-    path = f"{work}/{name}-{uuid.uuid4().hex[:12]}" if work else new_run_dir(spark, name)
+    work = _WORKSPACES.get()[: -1 if keep else None]
+    path = f"{work[-1]}/{name}-{uuid.uuid4().hex[:12]}" if work else new_run_dir(spark, name)
     before = spark.conf.get(DROP_SHUFFLES, None)
     spark.conf.set(DROP_SHUFFLES, "true")
     try:
