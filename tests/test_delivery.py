@@ -52,6 +52,28 @@ def test_long_text_fails_and_leaves_the_earlier_file(spark, tmp_path):
     assert xpt.scan(xpt.read_transport_files(spark, target), [("TEXT", "char")]).count() == 0
 
 
+def test_a_delivered_file_is_never_read_whole(spark, tmp_path):
+    most = "spark.sql.sources.binaryFile.maxLength"
+    rows = [(f"naïve {i}", float(i) if i % 7 else None) for i in range(5000)]
+    spark.conf.set(most, "10000")
+    try:
+        back = adsl_to_transport(spark.createDataFrame(rows, "NAME string, SIZE double"), str(tmp_path / "adsl.xpt"))
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
+    finally:
+        spark.conf.unset(most)
+
+
+@pytest.mark.parametrize("n", [0, 1, 3, 8, 1001])
+def test_a_file_read_in_parts_equals_one_read_whole(spark, tmp_path, n):
+    path = str(tmp_path / "t.xpt")
+    df = spark.createDataFrame([(str(i), i) for i in range(n)], "NAME string, CODE int")
+    write_transport_file(df, path, "THINGS")
+    variables = [("NAME", "char"), ("CODE", "num")]
+    whole = xpt.scan(xpt.read_transport_files(spark, path), variables).drop("file_name")
+    parts = xpt.scan_file(spark, path, variables, block_bytes=100).drop("file_name")
+    assert sorted(parts.collect()) == sorted(whole.collect()) and parts.count() == n
+
+
 def test_publish_swaps_only_complete_output(spark, tmp_path):
     target = str(tmp_path / "out")
 

@@ -16,7 +16,7 @@ from trialframe.plans.adsl import ADSL_SQL, adsl
 from trialframe.sources.csv import read_csv_text, write_csv
 from trialframe.sources.paths import output_root, publish
 from trialframe.sources.study import StudyFolder
-from trialframe.sources.xpt import read_transport_files, scan
+from trialframe.sources.xpt import scan_file
 from trialframe.sources.xpt_writer import write_transport_file
 
 
@@ -81,7 +81,7 @@ def adsl_to_transport(subjects: DataFrame, target: str) -> DataFrame:
     spark = subjects.sparkSession
     publish(spark, target, lambda path: write_transport_file(subjects, path, "ADSL"))
     variables = [(name, "char" if kind == "string" else "num") for name, kind in subjects.dtypes]
-    return scan(read_transport_files(spark, target), variables).select(*subjects.columns)
+    return scan_file(spark, target, variables).select(*subjects.columns)
 
 
 def adsl_to_transport_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

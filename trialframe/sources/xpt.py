@@ -19,12 +19,14 @@ must hold one data set; a file with a second member is rejected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialframe.sources.paths import hadoop_path
+
 RECORD = 80
 NAMESTR_SIZE = 140
 # Observations are dealt to tasks in blocks of about this many bytes.
@@ -347,19 +349,94 @@ def scan(
     laid = with_layout(files.select(file_col, content), content)
     blocks = in_blocks(laid.where(F.col("xpt.valid") & (file_signature() == F.lit(signature(variables)))), file_col, content)
     if is_utf8(text):
-        checked = blocks.groupBy("file_name").agg(F.bool_and(text_is_valid()).alias("ok"))
-        broken = checked.where("NOT ok").select("file_name")
         # One name per file at most.
         few = files.select(file_col).limit(MOST_FILES + 1).count() <= MOST_FILES
-        blocks = blocks.join(F.broadcast(broken) if few else broken, "file_name", "left_anti")
+        blocks = _with_valid_text(blocks, few)
     return observations(blocks, variables, text)
 
 
+def _with_valid_text(blocks: DataFrame, few: bool) -> DataFrame:
+    """The blocks of files that hold only valid UTF-8; ``few`` says that the file names fit into every task."""
+    checked = blocks.groupBy("file_name").agg(F.bool_and(text_is_valid()).alias("ok"))
+    broken = checked.where("NOT ok").select("file_name")
+    return blocks.join(F.broadcast(broken) if few else broken, "file_name", "left_anti")
+
+
+def _cut(records: Iterable[tuple[int, bytes]], start: int, end: int, size: int) -> Iterator[tuple[int, int, bytes]]:
+    """``block, at, part``: what neighbouring records hold of each block of ``size`` bytes from ``start`` to ``end``."""
+    block, at, held = -1, 0, []
+    for position, record in records:
+        low, high = max(position, start), min(position + len(record), end)
+        while low < high:
+            found = (low - start) // size
+            upto = min(high, start + (found + 1) * size)
+            if found != block:
+                if held:
+                    yield block, at, b"".join(held)
+                block, at, held = found, low, []
+            held.append(record[low - position : upto - position])
+            low = upto
+    if held:
+        yield block, at, b"".join(held)
+
+
+def scan_file(
+    spark: SparkSession, path: str, variables: Sequence[tuple[str, str]], block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Observations of the single transport file ``path``, whatever its size, by the rules of :func:`scan`.
+
+    Many tasks read a part of the file each, so it is never held whole.  The file must
+    hold one data set; one with other headers or cut short is an error.
+    """
+    store, place = hadoop_path(spark, path)
+    size = store.getFileStatus(place).getLen()
+    if size % RECORD:
+        raise ValueError(f"{path}: {REASON_ALIGNMENT}")
+    stream = store.open(place)
+    try:
+        head = bytes(stream.readNBytes(8 * RECORD))
+        described = int(head[7 * RECORD + 54 : 7 * RECORD + 58] or 0) * NAMESTR_SIZE
+        head += bytes(stream.readNBytes(described + -described % RECORD + RECORD))
+        laid = with_layout(spark.createDataFrame([(path, head)], "file_name string, content binary")).drop("content")
+        layout = laid.select("xpt.valid", "xpt.reason", "xpt.width", "xpt.data_start").first()
+        if not layout["valid"]:
+            raise ValueError(f"{path}: {layout['reason']}")
+        width, start = layout["width"], layout["data_start"]
+        # Rows of blanks within the last record are padding.
+        n, sure = (size - start) // width, max(0, -((start + RECORD - 1 - size) // width))
+        stream.seek(start + sure * width)
+        n = sure + -(-len(bytes(stream.readNBytes((n - sure) * width)).rstrip(b" ")) // width)
+    finally:
+        stream.close()
+
+    # The file is read in pieces of equal size, as large as its number of records allows.
+    records = size // RECORD
+    piece = RECORD * max(k for k in range(1, BLOCK_BYTES // RECORD) if records % k == 0)
+    per_block = max(1, block_bytes // width)
+    parts = spark.sparkContext.newAPIHadoopFile(
+        path,
+        "org.apache.hadoop.mapreduce.lib.input.FixedLengthInputFormat",
+        "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.BytesWritable",
+        conf={"fixedlengthinputformat.record.length": str(piece)},
+    ).mapPartitions(lambda found: _cut(found, start, start + n * width, per_block * width))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "part")))
+    first = F.col("block") * per_block
+    blocks = (
+        spark.createDataFrame(parts, "block long, at long, part binary", verifySchema=False)
+        .groupBy("block")
+        .agg(F.array_join(F.transform(in_order, lambda p: p["part"].cast("string")), "").cast("binary").alias("data"))
+        .crossJoin(F.broadcast(laid.where(file_signature() == F.lit(signature(variables)))))
+        .select("file_name", "xpt", first.alias("first"), F.least(F.lit(per_block), n - first).cast("int").alias("rows"), "data")
+    )
+    return observations(_with_valid_text(blocks, few=True), variables)
+
+
 def read_transport_files(spark: SparkSession, path: str) -> DataFrame:
     """Transport files under ``path`` (a folder or glob) as ``file_name, content, size_bytes``.
 
     Each file is read whole into one row, as Spark's binary-file source does,
-    so a single file must stay below 2 GiB.
+    so a single file must stay below 2 GiB; :func:`scan_file` reads larger ones.
     """
     return spark.read.format("binaryFile").load(path).select(
         F.col("path").alias("file_name"), "content", F.col("length").alias("size_bytes")
