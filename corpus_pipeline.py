@@ -28,9 +28,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A missing ``lang`` is filled in with the main language of the text.
     """
     model = fit_languages(docs)
-    # All columns but the text travel in one, so that no name clashes with those added.
+    # The columns are kept in one, so that no name clashes with those added.
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    found = with_fit(identify_languages(rows, model), model, "fit")
+    # In this order Spark computes both in one pass over the texts.
+    found = identify_languages(with_fit(rows, model, "fit"), model)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("fit") >= LEAST_FIT)).select(
         *[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns]
     )

@@ -5,9 +5,11 @@ All texts are made up for the tests.
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from trialframe.llm.parity_join import near_duplicates
 from trialframe.llm.perspectives import rotate_perspectives
 from trialframe.llm.phrase_index import contamination, phrase_matches
 from trialframe.llm.quality_neighbours import fit_neighbours, score_quality
-from trialframe.llm.repeats import remove_repeats
+from trialframe.llm.repeats import _phrases, remove_repeats
 from trialframe.llm.revisits import canonical_url, resolve_revisits
 from trialframe.llm.topk_products import top_products
 from trialframe.sources.paths import OUTPUT_DIR_CONF
@@ -424,3 +426,24 @@ def test_scratch_tables_do_not_outlast_an_operator(spark, tmp_path):
     finally:
         spark.conf.unset(OUTPUT_DIR_CONF) if before is None else spark.conf.set(OUTPUT_DIR_CONF, before)
     assert left == {"near": ["near_duplicates"], "repeats": ["spans"], "mix": ["mix", "readings"]}
+
+
+def test_pipeline_sends_texts_to_python_once_to_name_their_language(spark):
+    docs = spark.createDataFrame([(1, "the cat sat on the mat", "en", "web", 22)], "doc_id long, text string, lang string, source string, n_chars long")
+    plan = keep_known_languages(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert "MapInArrow" not in plan
+
+
+def test_hashing_of_phrases_takes_bounded_memory():
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("abcdefghij ", k=2000)) for _ in range(2500)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    tracemalloc.start()
+    try:
+        rows = sum(found.num_rows for found in _phrases(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows > len(texts)
+    assert most < 150e6

@@ -9,14 +9,13 @@ added if it explains the words better by more than its cost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trialframe.llm.tables import fold, read_table
 from trialframe.llm.text import _LOWER, pieces, text_buffer, words
@@ -136,6 +135,23 @@ def infer_shares(model: LanguageModel, texts: pa.Array, steps: int = 8, cost: fl
     return out
 
 
+def _by_text(result: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+    """A column function of the text alone, so that other columns never leave Spark.
+
+    Several of them on one text column share a Python process and one copy of the text.
+    """
+
+    def run(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        parts = [result(piece.column("text")) for piece in pieces([batch], "text")]
+        return pa.concat_arrays(parts) if parts else result(texts)
+
+    return F.arrow_udf(run, returns)
+
+
+FOUND = "struct<lang_pred: string, score: double, languages: map<string, double>>"
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred, score, languages`` to every row.
 
@@ -145,32 +161,29 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str
     score 0 and no languages.  Existing columns of these names are replaced.
     """
     added = ["lang_pred", "score", "languages"]
-    rows = documents.drop(*added)
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    lettered = F.col(text_col).rlike(r"\p{L}")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def infer(texts: pa.Array) -> pa.Array:
         names = np.array(shared.value.names, object)
-        for batch in pieces(batches, "_text"):
-            shares = infer_shares(shared.value, batch.column("_text"))
-            found = shares.max(axis=1, initial=0.0)
-            best = [names[i] if s > 0 else UNKNOWN for i, s in zip(shares.argmax(axis=1), found, strict=True)] if len(names) else [UNKNOWN] * len(found)
-            maps = [[(str(names[j]), float(s[j])) for j in np.flatnonzero(s)] for s in shares]
-            kept = batch.schema.names[:-1]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *[batch.column(c) for c in range(len(kept))],
-                    pa.array(best, pa.string()),
-                    pa.array(np.minimum(found, 1.0).astype(np.float64)),
-                    pa.array(maps, pa.map_(pa.string(), pa.float64())),
-                ],
-                names=[*kept, *added],
-            )
-
-    new = T.StructType.fromDDL("lang_pred string, score double, languages map<string, double>")
-    schema = T.StructType([*rows.schema.fields, *new.fields])
-    text = F.when(lettered, F.col(text_col)).alias("_text")
-    return rows.select("*", text).mapInArrow(run, schema)
+        shares = infer_shares(shared.value, texts)
+        found = shares.max(axis=1, initial=0.0)
+        best = [names[i] if s > 0 else UNKNOWN for i, s in zip(shares.argmax(axis=1), found, strict=True)] if len(names) else [UNKNOWN] * len(found)
+        maps = [[(str(names[j]), float(s[j])) for j in np.flatnonzero(s)] for s in shares]
+        return pa.StructArray.from_arrays(
+            [
+                pa.array(best, pa.string()),
+                pa.array(np.minimum(found, 1.0).astype(np.float64)),
+                pa.array(maps, pa.map_(pa.string(), pa.float64())),
+            ],
+            names=added,
+        )
+
+    # Spark repeats a deterministic function in every filter on its result.
+    identify = _by_text(infer, FOUND).asNondeterministic()
+    nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.create_map().cast("map<string, double>").alias("languages"))
+    found = F.when(F.col(text_col).rlike(r"\p{L}"), F.col("_found")).otherwise(nothing)
+    rows = documents.drop(*added).select("*", identify(text_col).alias("_found"))
+    return rows.select("*", *[found[c].alias(c) for c in added]).drop("_found")
 
 
 def explained(model: LanguageModel, texts: pa.Array) -> np.ndarray:
@@ -201,13 +214,8 @@ def explained(model: LanguageModel, texts: pa.Array) -> np.ndarray:
 def with_fit(documents: DataFrame, model: LanguageModel, name: str, text_col: str = "text") -> DataFrame:
     """Add the column ``name``: how well the learned languages explain the text (see :func:`explained`)."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, text_col):
-            fit = pa.array(explained(shared.value, batch.column(text_col)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, fit], names=[*batch.schema.names, name])
-
-    return documents.mapInArrow(run, T.StructType([*documents.schema.fields, T.StructField(name, T.DoubleType())]))
+    fit = _by_text(lambda texts: pa.array(explained(shared.value, texts)), "double")
+    return documents.withColumn(name, fit(text_col))
 
 
 def languages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,8 @@ from trialframe.llm.tables import one_row_per_id, read_table, stored, workspace
 from trialframe.llm.text import _CODES, mix, pieces, signed, text_buffer
 
 LENGTH = 100
+# Each byte takes about 100 bytes of working memory while it is hashed.
+HASHED_BYTES = 1 << 20
 # Longer triggers are shared by chance less often, which leaves fewer suffixes to order,
 # but cut texts into more phrases.
 TRIGGER = 40
@@ -48,6 +50,8 @@ def rolling_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     h = {1: _CODES[:256][data]}
     for k in (1, 2, 4, 8, 16, 32):
         h[2 * k] = _pair(h[k], h[k], k)
+        if k not in (4, 8, 32):
+            del h[k]
     trigger = _pair(h[32], h[8], 32)
     return trigger, _pair(_pair(h[64], h[32], 64), h[4], 96)
 
@@ -94,7 +98,7 @@ def _grouped(keys: list[np.ndarray], ids: pa.Array, rows: np.ndarray, at: np.nda
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", HASHED_BYTES):
         data, offsets = text_buffer(batch.column("text"))
         starts = _starts(offsets)
         if not len(starts):
@@ -117,7 +121,7 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``LENGTH``-byte strings that start in the given phrases of each text."""
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", HASHED_BYTES):
         data, offsets = text_buffer(batch.column("text"))
         runs = batch.column("runs")
         row = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy(zero_copy_only=False))
