@@ -40,8 +40,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
     rows = one_row_per_id(docs, "doc_id", *[c for c in docs.columns if c != "doc_id"])
-    first = near_duplicates(rows).where("doc_id = component_id").select("doc_id")
-    return rows.join(first, "doc_id", "left_semi").select(*docs.columns)
+    # Fewer documents go than stay, and a short list of ids spares a shuffle of the texts.
+    copies = near_duplicates(rows).where("doc_id != component_id").select("doc_id")
+    return rows.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 # Read one sign per byte: the end of a character at the start, or its beginning at the end.
@@ -79,7 +80,8 @@ def drop_test_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents of which a twentieth or more is benchmark text."""
     # Only exact phrases count, so none with gaps are looked for.
     found = contamination(docs, read_table(spark, sf_dir, "benchmark"), gap=0)
-    return docs.join(found.where(contaminated()).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    drop = broadcast_if_small(found.where(contaminated()).select("doc_id"))
+    return docs.join(drop, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import cut_repeated_passages, keep_known_languages, mix_sources
+from corpus_pipeline import cut_repeated_passages, drop_test_text, keep_known_languages, keep_one_of_each_group, mix_sources
 from trialframe.llm.components import components
 from trialframe.llm.language_mix import fit_languages, identify_languages
 from trialframe.llm.mixing import training_mix
 from trialframe.llm.neural_lm import score_texts, vocabulary
-from trialframe.llm.parity_join import near_duplicates
+from trialframe.llm.parity_join import _differences, _pairs_by_difference, near_duplicates
 from trialframe.llm.perspectives import rotate_perspectives
 from trialframe.llm.phrase_index import contamination, phrase_matches
 from trialframe.llm.quality_neighbours import fit_neighbours, score_quality
@@ -118,6 +118,28 @@ def test_near_duplicates_in_large_groups_of_variants(spark, seed):
     assert 20 < len({group for _, group in expected.values()}) < len(texts) - 20
 
 
+def test_variants_that_share_a_few_edits_are_not_paired(spark):
+    """Each variant has 14 of the same 480 edits, so many have one in common; a few have a close copy."""
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(160)]
+    texts = [base]
+    for i in range(120):
+        edits = {k: f"x{k}-{rng.randrange(3)}" for k in rng.sample(range(160), 14)}
+        texts.append([edits.get(k, w) for k, w in enumerate(base)])
+        if i % 10 == 0:
+            texts.append([*texts[-1][:-1], f"end{i}"])
+    texts = [" ".join(t) for t in texts]
+    around = spark.createDataFrame([(i, 0, t, texts[0]) for i, t in enumerate(texts) if i], "a long, b long, text_a string, text_b string")
+    schema = "id long, centre long, excess long, far boolean, least_near long, least_far long, differ array<long>"
+    differences = around.mapInArrow(_differences(5, 80), schema)
+    pairs = {tuple(r) for r in _pairs_by_difference(differences, around.select(F.col("a").alias("id"), F.col("a").alias("part")), 80).collect()}
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(156)} for t in texts]
+    similar = {(a, b) for b in range(1, len(sets)) for a in range(1, b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(similar) >= 12
+    assert similar <= pairs
+    assert len(pairs) < len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = dict(tuple(r) for r in components(links).collect())
@@ -435,6 +457,23 @@ def test_pipeline_sends_texts_to_python_once_to_name_their_language(spark):
     assert "MapInArrow" not in plan
 
 
+def test_pipeline_drops_documents_without_a_shuffle_of_their_texts(spark, tmp_path):
+    """The list of documents to drop is short enough to be sent to where the texts are."""
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "something else"), (4, None)], "doc_id long, text string")
+    spark.createDataFrame([("t1", "something else")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        for stage, left in ((keep_one_of_each_group, [1, 3, 4]), (drop_test_text, [1, 2, 4])):
+            kept = stage(spark, docs, str(tmp_path))
+            assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+            assert sorted(r.doc_id for r in kept.collect()) == left
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_hashing_of_phrases_takes_bounded_memory():
     draw = random.Random(5)
     texts = ["".join(draw.choices("abcdefghij ", k=2000)) for _ in range(2500)]

@@ -154,7 +154,7 @@ def _verified(shingle: int, percent: int):
 
 
 def _differences(shingle: int, percent: int):
-    """The shingles that only one of a document and its centre has, and how many of them to index.
+    """The shingles that only one of a document and its centre has, and how many of them it shares.
 
     Write ``a`` for the number of shingles in which A differs from the centre O and
     ``r`` for ``(100 - percent) / (100 + percent)``.  A and B are similar if they differ
@@ -162,12 +162,14 @@ def _differences(shingle: int, percent: int):
     b - r|B|`` of their differences from O.  ``excess`` is ``a - r|A|``, times ``100 +
     percent``.  A document is ``far`` from O, not similar to it, if that exceeds ``r|O|``.
     Of two documents that O does not connect the one with more excess is far, which
-    bounds from below what the other shares with it.
+    bounds from below what the other shares with it: ``least_near``.  The far one, say B,
+    shares all but ``r * (|A| + |B|)`` of its differences, and A has at most ``100 /
+    percent`` times the shingles of B: ``least_far``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(pieces(batches, "text_a"), "text_b"):
-            found, excess, far, indexed = [], [], [], []
+            found, excess, far, least_near, least_far = [], [], [], [], []
             for x, centre in zip(
                 shingle_sets(batch.column("text_a"), shingle), shingle_sets(batch.column("text_b"), shingle), strict=True
             ):
@@ -176,8 +178,8 @@ def _differences(shingle: int, percent: int):
                 found.append(differ)
                 excess.append(over)
                 far.append(over > limit)
-                shared = -(-(over + max(over, limit + 1)) // (2 * (100 + percent)))
-                indexed.append(len(differ) - max(1, shared) + 1)
+                least_near.append(max(1, -(-(over + max(over, limit + 1)) // (2 * (100 + percent)))))
+                least_far.append(max(1, len(differ) - len(x) * (100 - percent) // percent))
             offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -185,40 +187,47 @@ def _differences(shingle: int, percent: int):
                     batch.column("b"),
                     pa.array(excess, pa.int64()),
                     pa.array(far, pa.bool_()),
-                    pa.array(indexed, pa.int64()),
+                    pa.array(least_near, pa.int64()),
+                    pa.array(least_far, pa.int64()),
                     pa.ListArray.from_arrays(offsets, pa.array(signed(np.concatenate(found)), pa.int64())),
                 ],
-                names=["id", "centre", "excess", "far", "indexed", "differ"],
+                names=["id", "centre", "excess", "far", "least_near", "least_far", "differ"],
             )
 
     return run
 
 
-def _pairs_by_difference(differences: DataFrame) -> DataFrame:
+def _pairs_by_difference(differences: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """``a, b``: documents that may be similar though their common centre does not connect them.
 
-    The document with less excess is looked up by its ``indexed`` rarest differences;
-    one of them is among all differences of any similar document.
+    The differences around a centre are put in order of rarity.  The first that two similar
+    documents share has, in either of them, at least as many from there on as they share in
+    all.  So each document is looked up by its rarest differences only, and a match counts
+    if enough is left behind it in both.  ``parts`` has ``id, part``; documents of one part
+    are connected already.
     """
-    each = differences.select("centre", "id", "part", "excess", "far", "indexed", F.size("differ").alias("all"), F.explode("differ").alias("shingle"))
+    each = differences.select("centre", "id", F.explode("differ").alias("shingle"))
     # What only one document has comes first in the order of rarity, and can match nothing.
-    common = each.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
-    own = Window.partitionBy("centre", "id")
+    common = each.withColumn("often", F.count(F.lit(1)).over(Window.partitionBy("centre", "shingle"))).where("often > 1")
+    from_last = Window.partitionBy("centre", "id").orderBy(F.desc("often"), F.desc("shingle"))
     ranked = stored(
-        each.join(common, ["centre", "shingle"])
-        .withColumn("place", F.row_number().over(own.orderBy("often", "shingle")) + F.col("all") - F.count(F.lit(1)).over(own))
-        .where("far OR place <= indexed")
-        .select("centre", "shingle", "id", "part", "excess", "far", (F.col("place") <= F.col("indexed")).alias("rare")),
+        common.withColumn("left", F.row_number().over(from_last))
+        .join(differences.drop("differ").join(parts, "id"), ["centre", "id"])
+        .withColumn("near", F.col("left") >= F.col("least_near"))
+        .withColumn("far", F.col("far") & (F.col("left") >= F.col("least_far")))
+        .where("near OR far")
+        .select("centre", "shingle", "id", "part", "excess", "left", "near", "far"),
         "differences",
     )
     near, far = (
-        ranked.where(kind).select("centre", "shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "part", "excess")])
-        for kind, s in (("rare", "a"), ("far", "b"))
+        ranked.where(kind).select("centre", "shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "part", "excess", "left")])
+        for kind, s in (("near", "a"), ("far", "b"))
     )
     less = F.struct("excess_a", "id_a") < F.struct(F.col("excess_b").alias("excess_a"), F.col("id_b").alias("id_a"))
+    enough = F.least("left_a", "left_b") * (2 * (100 + percent)) >= F.col("excess_a") + F.col("excess_b")
     return (
         near.join(far, ["centre", "shingle"])
-        .where(less & (F.col("part_a") != F.col("part_b")))
+        .where(less & enough & (F.col("part_a") != F.col("part_b")))
         .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
         .distinct()
     )
@@ -359,10 +368,10 @@ def _near_duplicates(documents: DataFrame, shingle: int, percent: int) -> DataFr
         .select(F.col("id").alias("a"), "b")
         .distinct()
     )
-    schema = f"id {id_type}, centre {id_type}, excess long, far boolean, indexed long, differ array<long>"
+    schema = f"id {id_type}, centre {id_type}, excess long, far boolean, least_near long, least_far long, differ array<long>"
     differences = stored(with_texts(around).mapInArrow(_differences(shingle, percent), schema), "differences")
     parts = large.select("id", "part").distinct()
-    apart = that_may_link(_pairs_by_difference(differences.join(parts, "id")))
+    apart = that_may_link(_pairs_by_difference(differences, parts, percent))
 
     rest = stored(verified(close.unionByName(apart).distinct()), "links")
     joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
